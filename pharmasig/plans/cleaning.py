@@ -165,3 +165,183 @@ def combine_clean(mentions_clean: DataFrame, safety_clean: DataFrame) -> DataFra
 def combined_clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     combined = combine_clean(clean_view(spark, data_dir, NOTEBOOK), clean_view(spark, data_dir, MODULE))
     return store(combined, workspace(spark, data_dir).path("clean_combined"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+# Tests compare the Spark jobs with these independent formulations.
+# ---------------------------------------------------------------------------
+
+# Unicode white space plus the ASCII separators, as an RE2 character class.
+_WS = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+
+def _norm_sql(col: str) -> str:
+    return f"nullif(trim(regexp_replace(upper({col}), '{_WS}', ' ', 'g')), 'NAN')"
+
+
+def _date_sql(col: str) -> str:
+    return (
+        f"CAST(CASE WHEN regexp_full_match({col}, '[0-9]{{8}}') THEN try_strptime({col}, '%Y%m%d') "
+        f"WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime({col}, '%Y-%m-%d') "
+        f"END AS TIMESTAMP)"
+    )
+
+
+_OUTCOME_LABEL_SQL = (
+    "CASE outcome WHEN 'DE' THEN 'Death' WHEN 'LT' THEN 'Life-threatening' WHEN 'HO' THEN 'Hospitalised' "
+    "WHEN 'DS' THEN 'Disabled' WHEN 'OT' THEN 'Other' ELSE outcome END"
+)
+
+PREPARED_MENTIONS_SQL = f"""
+SELECT line_no, report_id, receive_date,
+  {_norm_sql('suspect_drug')} AS drug, {_norm_sql('primary_reaction')} AS reaction,
+  {_date_sql('receive_date')} AS report_date,
+  CASE WHEN isnan(patient_age_years) THEN NULL ELSE patient_age_years END AS age,
+  patient_weight_kg, patient_sex AS sex, age_group, manufacturer, country, drug_route AS route, serious, load_ts,
+  CASE WHEN coalesce(is_fatal = 1, false) THEN 'DE' WHEN coalesce(is_life_threat = 1, false) THEN 'LT'
+       WHEN coalesce(is_hospitalized = 1, false) THEN 'HO' WHEN coalesce(is_disabling = 1, false) THEN 'DS'
+       ELSE 'OT' END AS outcome
+FROM report_mentions
+"""
+
+_BIO_SQL = (
+    "coalesce((SELECT bool_or(contains(p.drug, k.keyword)) FROM biologic_keywords k "
+    "WHERE k.list_name IN ({lists})), false)"
+)
+
+PREPARED_MENTIONS_FULL_SQL = f"""
+SELECT p.*, CAST(year(report_date) AS INTEGER) AS year,
+  CAST(year(report_date) AS VARCHAR) || 'Q' || CAST(quarter(report_date) AS VARCHAR) AS quarter,
+  {_OUTCOME_LABEL_SQL} AS outcome_label, outcome <> 'OT' AS is_serious,
+  {_BIO_SQL.format(lists="'core'")} AS is_biologic
+FROM ({PREPARED_MENTIONS_SQL}) p
+"""
+
+CLEAN_REPORTS_NOTEBOOK_SQL = f"""
+SELECT line_no, report_id, nullif(drug, '') AS drug, nullif(reaction, '') AS reaction, report_date, year, quarter,
+  age, patient_weight_kg, sex, age_group, manufacturer, country, route, serious, load_ts, outcome, outcome_label,
+  is_serious, is_biologic
+FROM ({PREPARED_MENTIONS_FULL_SQL}) x
+WHERE drug IS NOT NULL AND reaction IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY report_id, drug, reaction ORDER BY line_no) = 1
+"""
+
+SERIOUS_REPORTS_NOTEBOOK_SQL = f"SELECT * FROM ({CLEAN_REPORTS_NOTEBOOK_SQL}) c WHERE is_serious"
+
+
+def _flag_sql(col: str) -> str:
+    return f"coalesce(regexp_replace({col}, '^{_WS}|{_WS}$', '', 'g') IN ('1', '1.0', 'True', 'Y'), false)"
+
+
+PREPARED_SAFETY_SQL = f"""
+SELECT p.*, CAST(year(report_date) AS INTEGER) AS year,
+  CAST(year(report_date) AS VARCHAR) || 'Q' || CAST(quarter(report_date) AS VARCHAR) AS quarter,
+  {_OUTCOME_LABEL_SQL} AS outcome_label, outcome <> 'OT' AS is_serious,
+  {_BIO_SQL.format(lists="'core', 'extended'")} AS is_biologic
+FROM (
+  SELECT line_no, CAST(safetyreportid AS VARCHAR) AS report_id,
+    nullif({_norm_sql('drugname')}, '') AS drug, nullif({_norm_sql('reactionmeddrapt')}, '') AS reaction,
+    {_date_sql('receivedate')} AS report_date,
+    CASE try_cast(patientagegroup AS DOUBLE) WHEN 1 THEN '<2' WHEN 2 THEN '2-11' WHEN 3 THEN '12-17'
+      WHEN 4 THEN '18-64' WHEN 5 THEN '65-85' WHEN 6 THEN '>85' ELSE 'Unknown' END AS age_group,
+    patientsex AS sex,
+    nullif({_norm_sql('primarysourcecountry')}, '') AS country,
+    nullif({_norm_sql('manufacturername')}, '') AS manufacturer,
+    nullif({_norm_sql('drugadministrationroute')}, '') AS route,
+    nullif({_norm_sql('drugindication')}, '') AS indication,
+    CASE WHEN {_flag_sql('seriousnessdeath')} THEN 'DE' WHEN {_flag_sql('seriousnesslifethreatening')} THEN 'LT'
+         WHEN {_flag_sql('seriousnesshospitalization')} THEN 'HO' WHEN {_flag_sql('seriousnessdisabling')} THEN 'DS'
+         ELSE 'OT' END AS outcome
+  FROM safety_reports
+) p
+"""
+
+CLEAN_REPORTS_MODULE_SQL = f"""
+SELECT line_no, report_id, drug, reaction, report_date, year, quarter, age_group, sex, country, manufacturer, route,
+  indication, outcome, outcome_label, is_serious, is_biologic
+FROM ({PREPARED_SAFETY_SQL}) x
+QUALIFY row_number() OVER (PARTITION BY report_id, drug, reaction ORDER BY line_no) = 1
+"""
+
+SERIOUS_REPORTS_MODULE_SQL = f"SELECT * FROM ({CLEAN_REPORTS_MODULE_SQL}) c WHERE is_serious"
+
+CLEANING_AUDIT_NOTEBOOK_SQL = f"""
+WITH p AS ({PREPARED_MENTIONS_FULL_SQL}),
+k AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY report_id, drug, reaction ORDER BY line_no) = 1),
+s AS (
+  SELECT (SELECT count(*) FROM p) AS i, (SELECT count(*) FROM k) AS d,
+         (SELECT count(*) FROM k WHERE drug IS NOT NULL AND reaction IS NOT NULL) AS c,
+         (SELECT count(*) FROM k WHERE drug IS NOT NULL AND reaction IS NOT NULL AND is_serious) AS r)
+SELECT 'input' AS stage, i AS rows, 0 AS removed FROM s
+UNION ALL SELECT 'deduplicated', d, i - d FROM s
+UNION ALL SELECT 'complete', c, d - c FROM s
+UNION ALL SELECT 'serious', r, c - r FROM s
+"""
+
+CLEANING_AUDIT_MODULE_SQL = f"""
+WITH s AS (
+  SELECT (SELECT count(*) FROM safety_reports) AS i, (SELECT count(*) FROM ({CLEAN_REPORTS_MODULE_SQL}) a) AS d,
+         (SELECT count(*) FROM ({SERIOUS_REPORTS_MODULE_SQL}) b) AS r)
+SELECT 'input' AS stage, i AS rows, 0 AS removed FROM s
+UNION ALL SELECT 'deduplicated', d, i - d FROM s
+UNION ALL SELECT 'serious', r, d - r FROM s
+"""
+
+NULL_PROFILE_SQL = """
+UNPIVOT (
+  SELECT
+    count(*) FILTER (WHERE line_no IS NULL) AS line_no,
+    count(*) FILTER (WHERE report_id IS NULL) AS report_id,
+    count(*) FILTER (WHERE receive_date IS NULL) AS receive_date,
+    count(*) FILTER (WHERE suspect_drug IS NULL) AS suspect_drug,
+    count(*) FILTER (WHERE primary_reaction IS NULL) AS primary_reaction,
+    count(*) FILTER (WHERE is_fatal IS NULL) AS is_fatal,
+    count(*) FILTER (WHERE is_life_threat IS NULL) AS is_life_threat,
+    count(*) FILTER (WHERE is_hospitalized IS NULL) AS is_hospitalized,
+    count(*) FILTER (WHERE is_disabling IS NULL) AS is_disabling,
+    count(*) FILTER (WHERE patient_age_years IS NULL OR isnan(patient_age_years)) AS patient_age_years,
+    count(*) FILTER (WHERE patient_weight_kg IS NULL OR isnan(patient_weight_kg)) AS patient_weight_kg,
+    count(*) FILTER (WHERE patient_sex IS NULL) AS patient_sex,
+    count(*) FILTER (WHERE age_group IS NULL) AS age_group,
+    count(*) FILTER (WHERE manufacturer IS NULL) AS manufacturer,
+    count(*) FILTER (WHERE country IS NULL) AS country,
+    count(*) FILTER (WHERE drug_route IS NULL) AS drug_route,
+    count(*) FILTER (WHERE serious IS NULL) AS serious,
+    count(*) FILTER (WHERE load_ts IS NULL) AS load_ts
+  FROM report_mentions
+) ON COLUMNS(*) INTO NAME column_name VALUE missing
+"""
+
+FIELD_PROFILE_SQL = f"""
+SELECT min(report_date) AS date_min, max(report_date) AS date_max,
+  count(*) FILTER (WHERE report_date IS NULL) AS missing_dates, count(*) FILTER (WHERE age IS NULL) AS missing_age,
+  median(age) AS median_age, count(*) FILTER (WHERE is_biologic) AS biologic_rows
+FROM ({PREPARED_MENTIONS_FULL_SQL}) p
+"""
+
+UNPARSED_DATES_SQL = f"""
+SELECT DISTINCT line_no, report_id, receive_date FROM ({PREPARED_MENTIONS_SQL}) p
+WHERE receive_date IS NOT NULL AND report_date IS NULL
+"""
+
+LOST_SERIOUS_FOLLOWUPS_SQL = f"""
+WITH p AS ({PREPARED_MENTIONS_SQL}),
+g AS (
+  SELECT report_id, drug, reaction, min(line_no) AS kept_line_no, arg_min(outcome, line_no) AS kept_outcome,
+    min(line_no) FILTER (WHERE outcome <> 'OT') AS serious_line_no
+  FROM p GROUP BY ALL)
+SELECT g.report_id, nullif(g.drug, '') AS drug, nullif(g.reaction, '') AS reaction, kept_line_no, kept_outcome,
+  serious_line_no,
+  (SELECT any_value(outcome) FROM p q WHERE q.line_no = g.serious_line_no) AS serious_outcome
+FROM g
+WHERE kept_outcome = 'OT' AND serious_line_no IS NOT NULL AND g.drug IS NOT NULL AND g.reaction IS NOT NULL
+"""
+
+COMBINED_CLEAN_REPORTS_SQL = f"""
+SELECT 'mentions' AS source, line_no, CAST(report_id AS VARCHAR) AS report_id, drug, reaction, report_date, outcome,
+  is_serious, is_biologic FROM ({CLEAN_REPORTS_NOTEBOOK_SQL}) a
+UNION ALL
+SELECT 'safety', line_no, report_id, drug, reaction, report_date, outcome, is_serious, is_biologic
+FROM ({CLEAN_REPORTS_MODULE_SQL}) b
+"""

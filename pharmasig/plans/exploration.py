@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pharmasig.operators import approx, explore
 from pharmasig.options import NOTEBOOK
-from pharmasig.plans.cleaning import clean_view, serious_view
+from pharmasig.plans.cleaning import (
+    CLEAN_REPORTS_NOTEBOOK_SQL,
+    SERIOUS_REPORTS_NOTEBOOK_SQL,
+    clean_view,
+    serious_view,
+)
 
 
 def _clean(spark, data_dir):
@@ -83,3 +88,78 @@ def approx_median_age_by_outcome(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_top_drugs(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return approx.approx_top_drugs(_clean(spark, data_dir), n)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+# ---------------------------------------------------------------------------
+_CLEAN = f"({CLEAN_REPORTS_NOTEBOOK_SQL})"
+_SERIOUS = f"({SERIOUS_REPORTS_NOTEBOOK_SQL})"
+_LABEL = (
+    "CASE outcome_code WHEN 'DE' THEN 'Death' WHEN 'LT' THEN 'Life-threatening' WHEN 'HO' THEN 'Hospitalised' "
+    "WHEN 'DS' THEN 'Disabled' WHEN 'OT' THEN 'Other' ELSE outcome_code END"
+)
+
+
+def _summary_sql(src: str) -> str:
+    return f"""
+SELECT count(*) AS total_reports, count(DISTINCT drug) AS unique_drugs, count(DISTINCT reaction) AS unique_reactions,
+  min(report_date) AS date_min, max(report_date) AS date_max,
+  round_even(avg(CASE WHEN age IS NULL THEN 1.0 ELSE 0.0 END) * 100, 1) AS pct_missing_age,
+  round_even(avg(CASE WHEN patient_weight_kg IS NULL OR isnan(patient_weight_kg) THEN 1.0 ELSE 0.0 END) * 100, 1)
+    AS pct_missing_weight
+FROM {src} c
+"""
+
+
+def _top_sql(col: str, out: str, n: int) -> str:
+    return f"""
+SELECT {col} AS {out}, count(*) AS reports FROM {_CLEAN} c WHERE {col} IS NOT NULL
+GROUP BY 1 ORDER BY reports DESC, 1 LIMIT {n}
+"""
+
+
+def _with_label(inner: str) -> str:
+    return f"SELECT *, {_LABEL} AS outcome_label FROM ({inner}) q"
+
+
+DATASET_SUMMARY_SQL = _summary_sql(_CLEAN)
+DATASET_SUMMARY_SERIOUS_SQL = _summary_sql(_SERIOUS)
+TOP_DRUGS_SQL = _top_sql("drug", "drug", 10)
+TOP_REACTIONS_SQL = _top_sql("reaction", "reaction", 10)
+TOP_MANUFACTURERS_SQL = _top_sql("manufacturer", "manufacturer", 10)
+TOP_COUNTRIES_SQL = _top_sql("country", "country", 15)
+TOP_ROUTES_SQL = _top_sql("route", "route", 10)
+OUTCOME_DISTRIBUTION_SQL = _with_label(
+    f"SELECT outcome AS outcome_code, count(*) AS reports FROM {_CLEAN} c GROUP BY 1"
+)
+OUTCOME_DISTRIBUTION_SERIOUS_SQL = _with_label(
+    f"SELECT outcome AS outcome_code, count(*) AS reports FROM {_SERIOUS} c GROUP BY 1"
+)
+OUTCOME_BY_AGE_GROUP_SQL = _with_label(f"""
+WITH c AS (SELECT *, CASE WHEN age IS NULL OR age <= -1 THEN 'Unknown' WHEN age <= 2 THEN '<2'
+    WHEN age <= 11 THEN '2-11' WHEN age <= 17 THEN '12-17' WHEN age <= 64 THEN '18-64' WHEN age <= 85 THEN '65-85'
+    ELSE '>85' END AS band FROM {_CLEAN} x),
+bands AS (SELECT unnest(['<2', '2-11', '12-17', '18-64', '65-85', '>85', 'Unknown']) AS age_group),
+outs AS (SELECT DISTINCT outcome AS outcome_code FROM c)
+SELECT age_group, outcome_code,
+  (SELECT count(*) FROM c WHERE c.band = bands.age_group AND c.outcome = outs.outcome_code) AS reports
+FROM bands, outs
+""")
+ANNUAL_TREND_SQL = _with_label(f"""
+SELECT year, outcome AS outcome_code, count(*) AS reports FROM {_CLEAN} c
+WHERE year BETWEEN 2015 AND 2025 GROUP BY 1, 2
+""")
+QUARTERLY_TREND_SQL = f"SELECT coalesce(quarter, 'NaT') AS quarter, count(*) AS reports FROM {_CLEAN} c GROUP BY 1"
+OUTCOME_BY_DRUG_CLASS_SQL = f"""
+SELECT is_biologic, outcome AS outcome_code, count(*) AS reports,
+  CASE WHEN is_biologic THEN 'Biologic' ELSE 'Small Molecule' END AS drug_class,
+  CASE outcome WHEN 'DE' THEN 'Death' WHEN 'LT' THEN 'Life-threatening' WHEN 'HO' THEN 'Hospitalised'
+    WHEN 'DS' THEN 'Disabled' WHEN 'OT' THEN 'Other' ELSE outcome END AS outcome_label
+FROM {_CLEAN} c GROUP BY is_biologic, outcome
+"""
+_SEX = "CASE WHEN sex IN ('1', 'Male') THEN 'Male' WHEN sex IN ('2', 'Female') THEN 'Female' ELSE 'Unknown' END"
+SEX_DISTRIBUTION_SQL = f"SELECT {_SEX} AS sex, count(*) AS reports FROM {_CLEAN} c GROUP BY 1"
+OUTCOME_BY_SEX_SQL = _with_label(
+    f"SELECT {_SEX} AS sex_label, outcome AS outcome_code, count(*) AS reports FROM {_CLEAN} c GROUP BY 1, 2"
+)

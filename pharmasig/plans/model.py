@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pharmasig.operators import model as M
 from pharmasig.options import MODULE, NOTEBOOK, Preset, preset
-from pharmasig.plans.cleaning import clean_tables, clean_view
+from pharmasig.plans.cleaning import (
+    CLEAN_REPORTS_MODULE_SQL,
+    CLEAN_REPORTS_NOTEBOOK_SQL,
+    clean_tables,
+    clean_view,
+)
 from pharmasig.plans.inputs import workspace
 from pharmasig.sources.stored import store, write_table
 
@@ -49,3 +54,53 @@ def top_predictors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 
 def bottom_predictors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return M.extreme_predictors(outcome_model_notebook(spark, data_dir), n, "bottom")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+# ---------------------------------------------------------------------------
+ORDINAL_ENCODINGS_SQL = f"""
+WITH c AS ({CLEAN_REPORTS_NOTEBOOK_SQL}),
+v AS (
+  SELECT 'sex' AS column_name, coalesce(sex, 'UNKNOWN') AS value, count(*) AS rows FROM c GROUP BY 1, 2
+  UNION ALL
+  SELECT 'age_group', coalesce(age_group, 'Unknown'), count(*) FROM c GROUP BY 1, 2)
+SELECT column_name, value,
+  CAST(dense_rank() OVER (PARTITION BY column_name ORDER BY value COLLATE "C" ) - 1 AS INTEGER) AS code, rows
+FROM v
+"""
+
+
+def _vocabulary_sql(clean_sql: str, style: str) -> str:
+    if style == "notebook":
+        name = "regexp_replace(translate(value, ' -/', '___'), '[()]', '', 'g')"
+        drug, rxn = "coalesce(drug, 'UNKNOWN')", "coalesce(reaction, 'UNKNOWN')"
+    else:
+        name = "regexp_replace(value, '[^\\pL\\p{Nd}_]', '_', 'g')"
+        drug, rxn = "drug", "reaction"
+    return f"""
+WITH c AS ({clean_sql}),
+d AS (SELECT {drug} AS value, count(*) AS n FROM c WHERE {drug} IS NOT NULL GROUP BY 1
+      ORDER BY n DESC, value COLLATE "C" LIMIT 20),
+r AS (SELECT {rxn} AS value, count(*) AS n FROM c WHERE {rxn} IS NOT NULL GROUP BY 1
+      ORDER BY n DESC, value COLLATE "C" LIMIT 20),
+ind AS (
+  SELECT 1000 + row_number() OVER (ORDER BY n DESC, value COLLATE "C") AS o, 'drug_' || {name} AS feature,
+    'drug' AS source_column, value AS source_value FROM d
+  UNION ALL
+  SELECT 2000 + row_number() OVER (ORDER BY n DESC, value COLLATE "C"), 'rxn_' || {name}, 'reaction', value FROM r),
+allf AS (
+  SELECT 0 AS position, 'sex_enc' AS feature, 'sex' AS source_column, CAST(NULL AS VARCHAR) AS source_value
+  UNION ALL SELECT 1, 'age_enc', 'age_group', NULL
+  UNION ALL SELECT 2, 'bio_enc', 'is_biologic', NULL
+  UNION ALL SELECT CAST(2 + row_number() OVER (ORDER BY o) AS INTEGER), feature, source_column, source_value FROM ind)
+SELECT CAST(position AS INTEGER) AS position,
+  CASE WHEN row_number() OVER (PARTITION BY feature ORDER BY position) > 1
+    THEN feature || '_' || CAST(row_number() OVER (PARTITION BY feature ORDER BY position) AS VARCHAR)
+    ELSE feature END AS feature, source_column, source_value
+FROM allf
+"""
+
+
+FEATURE_VOCABULARY_NOTEBOOK_SQL = _vocabulary_sql(CLEAN_REPORTS_NOTEBOOK_SQL, "notebook")
+FEATURE_VOCABULARY_MODULE_SQL = _vocabulary_sql(CLEAN_REPORTS_MODULE_SQL, "module")

@@ -7,9 +7,9 @@ from pyspark.sql import types as T
 
 from pharmasig.operators import review
 from pharmasig.options import NOTEBOOK
-from pharmasig.plans.cleaning import clean_view
+from pharmasig.plans.cleaning import CLEAN_REPORTS_NOTEBOOK_SQL, clean_view
 from pharmasig.plans.inputs import keywords_for
-from pharmasig.plans.signals import signal_job, signal_table_path
+from pharmasig.plans.signals import DETECT_SIGNALS_NOTEBOOK_SQL, signal_job, signal_table_path
 from pharmasig.sources.stored import read_table
 
 SIGNAL_SCHEMA = T.StructType(
@@ -67,3 +67,45 @@ def signal_headline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signals_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.signals_by_class(signals_with_biologic_flag(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+# ---------------------------------------------------------------------------
+SIGNALS_WITH_BIOLOGIC_FLAG_SQL = f"""
+SELECT s.*, coalesce((SELECT bool_or(contains(s.drug, k.keyword)) FROM biologic_keywords k
+  WHERE k.list_name = 'core'), false) AS is_biologic
+FROM ({DETECT_SIGNALS_NOTEBOOK_SQL}) s
+"""
+FILTER_SIGNALS_SQL = f"""
+SELECT * FROM ({SIGNALS_WITH_BIOLOGIC_FLAG_SQL}) v
+WHERE prr >= 2 AND coalesce(ror, 0) >= 1 AND priority IN ('High', 'Medium')
+"""
+VIEW_METRICS_SQL = f"""
+SELECT count(*) AS signals, count(*) FILTER (WHERE priority = 'High') AS high_signals,
+  count(DISTINCT drug) AS drugs, count(DISTINCT reaction) AS reactions FROM ({FILTER_SIGNALS_SQL}) v
+"""
+DRUG_TOP_REACTIONS_SQL = f"""
+SELECT drug, reaction, prr, prr_upper, prr_upper - prr AS error_width, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY drug ORDER BY prr DESC, reaction) AS rank FROM ({FILTER_SIGNALS_SQL}) v
+) r WHERE rank <= 15
+"""
+RATIO_COMPARISON_SQL = f"""
+SELECT drug, reaction, prr, ror, priority FROM ({FILTER_SIGNALS_SQL}) v
+WHERE prr IS NOT NULL AND ror IS NOT NULL ORDER BY prr DESC, drug, reaction LIMIT 2000
+"""
+DATASET_HEADLINE_SQL = f"""
+SELECT count(*) AS rows, CAST(sum(coalesce(try_cast(serious AS DOUBLE), 0)) AS BIGINT) AS serious_total,
+  count(*) FILTER (WHERE is_serious) AS serious_rows, count(DISTINCT drug) AS unique_drugs,
+  count(DISTINCT reaction) AS unique_reactions
+FROM ({CLEAN_REPORTS_NOTEBOOK_SQL}) c
+"""
+SIGNAL_HEADLINE_SQL = f"""
+SELECT count(*) AS total, count(*) FILTER (WHERE priority = 'High') AS high,
+  count(*) FILTER (WHERE is_biologic) AS biologic FROM ({SIGNALS_WITH_BIOLOGIC_FLAG_SQL}) v
+"""
+SIGNALS_BY_CLASS_SQL = f"""
+SELECT is_biologic, priority, count(*) AS signals,
+  CASE WHEN is_biologic THEN 'Biologic' ELSE 'Small Molecule' END AS drug_class
+FROM ({SIGNALS_WITH_BIOLOGIC_FLAG_SQL}) v GROUP BY is_biologic, priority
+"""

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pharmasig.operators import disproportion as D
 from pharmasig.operators import trends as T
 from pharmasig.options import MODULE, NOTEBOOK, Preset, preset
-from pharmasig.plans.cleaning import clean_tables, serious_view
+from pharmasig.plans.cleaning import (
+    SERIOUS_REPORTS_MODULE_SQL,
+    SERIOUS_REPORTS_NOTEBOOK_SQL,
+    clean_tables,
+    serious_view,
+)
+from pharmasig.plans.signals import DETECT_SIGNALS_MODULE_SQL, DETECT_SIGNALS_NOTEBOOK_SQL
 from pharmasig.plans.inputs import workspace
 from pharmasig.sources.stored import store
 
@@ -65,3 +71,50 @@ def series_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarter_over_quarter_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.quarter_over_quarter_change(series_view(spark, data_dir, NOTEBOOK))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+# ---------------------------------------------------------------------------
+TRACKED_SIGNALS_NOTEBOOK_SQL = f"""
+SELECT drug, reaction, prr, cases FROM ({DETECT_SIGNALS_NOTEBOOK_SQL}) s WHERE priority = 'High'
+ORDER BY drug, reaction LIMIT 50
+"""
+TRACKED_SIGNALS_MODULE_SQL = f"""
+SELECT drug, reaction, prr, cases FROM ({DETECT_SIGNALS_MODULE_SQL}) s WHERE priority = 'High'
+ORDER BY prr DESC, drug, reaction LIMIT 50
+"""
+SIGNAL_TIMESERIES_NOTEBOOK_SQL = f"""
+SELECT s.drug, s.reaction, s.quarter, count(*) AS cases
+FROM ({SERIOUS_REPORTS_NOTEBOOK_SQL}) s JOIN ({TRACKED_SIGNALS_NOTEBOOK_SQL}) t
+  ON s.drug = t.drug AND s.reaction = t.reaction
+WHERE s.report_date IS NOT NULL GROUP BY 1, 2, 3
+"""
+SIGNAL_TIMESERIES_MODULE_SQL = f"""
+WITH s AS ({SERIOUS_REPORTS_MODULE_SQL})
+SELECT s.drug, s.reaction, coalesce(s.quarter, 'NaT') AS quarter, count(*) AS cases
+FROM s JOIN ({TRACKED_SIGNALS_MODULE_SQL}) t ON s.drug = t.drug AND s.reaction = t.reaction
+WHERE (SELECT count(report_date) FROM s) > 0 GROUP BY 1, 2, 3
+"""
+PAIR_SERIES_SQL = f"""
+SELECT quarter, cases FROM ({SIGNAL_TIMESERIES_NOTEBOOK_SQL}) ts
+WHERE (drug, reaction) = (SELECT (drug, reaction) FROM ({TRACKED_SIGNALS_NOTEBOOK_SQL}) t ORDER BY drug, reaction
+  LIMIT 1)
+ORDER BY quarter
+"""
+ROLLING_CASES_SQL = f"""
+SELECT drug, reaction, quarter, cases,
+  avg(cases) OVER (PARTITION BY drug, reaction ORDER BY quarter ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+    AS rolling_avg
+FROM ({SIGNAL_TIMESERIES_NOTEBOOK_SQL}) ts
+"""
+SERIES_PEAK_SQL = f"""
+SELECT drug, reaction, CAST(sum(cases) AS BIGINT) AS total_cases, max(cases) AS peak_cases,
+  arg_min(quarter, (-cases, quarter)) AS peak_quarter
+FROM ({SIGNAL_TIMESERIES_NOTEBOOK_SQL}) ts GROUP BY 1, 2
+"""
+QUARTER_OVER_QUARTER_CHANGE_SQL = f"""
+SELECT drug, reaction, quarter, cases, lag(quarter) OVER w AS previous_quarter, lag(cases) OVER w AS previous_cases,
+  cases - lag(cases) OVER w AS change
+FROM ({SIGNAL_TIMESERIES_NOTEBOOK_SQL}) ts WINDOW w AS (PARTITION BY drug, reaction ORDER BY quarter)
+"""
