@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted receipt-date layouts: compact yyyyMMdd, then ISO-like yyyy-M-d
-# (one- or two-digit month and day).  Anything else, including days that do
-# not exist, gives null.
-DATE_FORMATS = ("yyyyMMdd", "yyyy-M-d")
-
-
-def parse_report_date(col: "Column | str", formats=DATE_FORMATS) -> Column:
-    """Parse a receipt date into a ``timestamp_ntz`` at midnight, else null."""
-    c = F.col(col) if isinstance(col, str) else col
-    parsed = F.coalesce(*[F.try_to_date(c, f) for f in formats]) if len(formats) > 1 else F.try_to_date(c, formats[0])
-    return parsed.cast("timestamp_ntz")
+def parse_report_date(col: "Column | str") -> Column:
+    """Parse a receipt date into a ``timestamp_ntz`` at midnight, else null.
+
+    Accepted: compact ``yyyyMMdd`` and ``yyyy-M-d`` (one- or two-digit month
+    and day) naming a real calendar day.  The text's shape is checked first
+    and the parts go to ``try_make_timestamp_ntz``, which is null for days
+    that do not exist; this avoids a failing formatter parse per row.
+    """
+    s = F.col(col) if isinstance(col, str) else col
+    compact = s.rlike("^[0-9]{8}$")
+    dashed = s.rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
+    parts = F.split(s, "-")
+    year = F.when(compact, F.substring(s, 1, 4)).when(dashed, parts[0]).cast("int")
+    month = F.when(compact, F.substring(s, 5, 2)).when(dashed, parts[1]).cast("int")
+    day = F.when(compact, F.substring(s, 7, 2)).when(dashed, parts[2]).cast("int")
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
 
 
 def quarter_label(col: "Column | str") -> Column:

@@ -7,9 +7,17 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any run of white space, Unicode-aware (tab, newline, no-break space, the
-# ideographic space) plus the ASCII file/group/record/unit separators.
-WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
+# Every Unicode white-space character (tab, newline, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space, the
+# en-quad..hair spaces, line and paragraph separators, narrow no-break,
+# medium mathematical and ideographic spaces) plus the ASCII file, group,
+# record and unit separators.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+WHITESPACE_RUN = "[" + "".join(f"\\u{ord(c):04x}" for c in WHITESPACE_CHARS) + "]+"
 
 # Text tokens that mean "no value" once upper-cased.
 MISSING_TOKENS = ("NAN",)
@@ -18,7 +26,10 @@ MISSING_TOKENS = ("NAN",)
 def normalize_name(col: "Column | str") -> Column:
     """Upper-case, collapse white space to one space, trim; 'NAN' becomes null."""
     c = F.col(col) if isinstance(col, str) else col
-    cleaned = F.trim(F.regexp_replace(F.upper(c), WHITESPACE_RUN, " "))
+    # translate() maps every white-space character to a blank (a per-character
+    # table lookup); only values that then hold a double blank pay for a regex.
+    spaced = F.trim(F.translate(F.upper(c), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS)))
+    cleaned = F.when(spaced.contains("  "), F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
     return F.when(cleaned.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(cleaned)
 
 
@@ -31,7 +42,7 @@ def blank_to_null(col: "Column | str") -> Column:
 def strip_all(col: "Column | str") -> Column:
     """Trim every kind of leading and trailing white space, not only blanks."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^(?U)[\s\x1c-\x1f]+|(?U)[\s\x1c-\x1f]+$", "")
+    return F.regexp_replace(c, f"^{WHITESPACE_RUN}|{WHITESPACE_RUN}$", "")
 
 
 def contains_any(col: "Column | str", keywords: Iterable[str]) -> Column:
