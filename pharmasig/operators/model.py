@@ -147,7 +147,7 @@ def model_frame(clean: DataFrame, vocabulary: list, encodings: DataFrame) -> Dat
 
 
 def fit_weighted_logistic(design: DataFrame, feature_cols: list[str], penalize_intercept: bool,
-                          max_iter: int = 1000, tol: float = 1e-12) -> tuple[list[float], float]:
+                          max_iter: int = 500, tol: float = 1e-9) -> tuple[list[float], float]:
     """Minimise 1/2|w|^2 (+ 1/2 b^2 if penalised) + sum(weight * log-loss); returns (w, b)."""
     stats = design.agg(F.sum("weight").alias("n"), F.countDistinct("label").alias("classes")).first()
     if stats is None or not stats.n or stats.classes < 2:
