@@ -27,7 +27,7 @@ def parse_report_date(col: "Column | str") -> Column:
 def quarter_label(col: "Column | str") -> Column:
     """'2015Q1' style label of a date or timestamp; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_format(c, "yyyy'Q'Q")
+    return F.concat(F.lpad(F.year(c).cast("string"), 4, "0"), F.lit("Q"), F.quarter(c).cast("string"))
 
 
 def quarter_or_nat(label: "Column | str") -> Column:

@@ -19,12 +19,27 @@ from pharmasig.sources.tables import (
 from pharmasig.sources.workspace import Workspace
 
 
+def spread_by_report(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition rows by report id when the scan has fewer splits than task slots.
+
+    Inputs of a few large unsplittable files (a single Parquet row group is one
+    split) would otherwise run all row-level cleaning in one task.  Partitioning
+    by the report id is free for deduplication: rows of one (report, drug,
+    reaction) triple share a report id, so the dedup window needs no second
+    exchange.  Large inputs already have enough splits and are left alone.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, key)
+    return df
+
+
 def raw_reports(spark: SparkSession, data_dir: str, p: "Preset | str | None" = None) -> DataFrame:
-    """The raw extract of the preset's layout."""
+    """The raw extract of the preset's layout, spread over the task slots."""
     p = preset(p)
     if p.layout == "mentions":
-        return read_mentions(spark, table_path(data_dir, MENTIONS))
-    return read_safety_reports(spark, table_path(data_dir, SAFETY))
+        return spread_by_report(read_mentions(spark, table_path(data_dir, MENTIONS)), "report_id")
+    return spread_by_report(read_safety_reports(spark, table_path(data_dir, SAFETY)), "safetyreportid")
 
 
 def keywords_for(spark: SparkSession, data_dir: str, p: "Preset | str | None" = None) -> list[str]:
