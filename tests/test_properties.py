@@ -45,4 +45,7 @@ def test_dedup_idempotent_and_partition_independent(spark, rows):
     spread = deduplicate(df.repartition(5))
     key = F.struct("report_id", "drug", "reaction")
     assert once.count() == df.select(key).distinct().count()
-    assert sorted(once.collect()) == sorted(twice.collect()) == sorted(spread.collect())
+    def rows_of(d):
+        return sorted(map(tuple, d.collect()), key=repr)
+
+    assert rows_of(once) == rows_of(twice) == rows_of(spread)
