@@ -88,11 +88,17 @@ class VersionedCleanTables:
         return latest_version(self.spark, self.serious_path)
 
 
+def utc_instant(text: str) -> F.Column:
+    """The instant named by ``yyyy-MM-dd HH:mm:ss`` read as UTC, whatever the session time zone."""
+    return F.to_timestamp(F.lit(text.strip().replace(" ", "T") + "Z"))
+
+
 def append_batches(spark: SparkSession, raw: DataFrame, cut: str, keywords, tables: VersionedCleanTables) -> DataFrame:
     """Build the clean table from rows loaded before ``cut``, then merge the rest."""
     p = tables.p
-    first = raw.filter(F.col("load_ts") < F.to_timestamp(F.lit(cut)))
-    second = raw.filter(~(F.col("load_ts") < F.to_timestamp(F.lit(cut))) | F.col("load_ts").isNull())
+    cut_ts = utc_instant(cut)
+    first = raw.filter(F.col("load_ts") < cut_ts)
+    second = raw.filter(~(F.col("load_ts") < cut_ts) | F.col("load_ts").isNull())
     v0 = tables.write(clean_reports(first, keywords, p), 0)
     return tables.write(merge_clean(v0, second, keywords, p), 1)
 

@@ -20,12 +20,22 @@ from pharmasig.streaming.pipeline import (
 )
 
 
-def run_mentions_stream(spark: SparkSession, data_dir: str, file_glob: str = f"{MENTIONS}*.parquet",
+def run_mentions_stream(spark: SparkSession, data_dir: str, source: str | None = None,
                         max_files_per_trigger: int | None = None) -> StreamTables:
-    """Process every mention file in ``data_dir`` not yet seen, resuming from the checkpoint."""
-    tables = StreamTables(workspace(spark, data_dir).path("stream_notebook"))
+    """Process every mention file not yet seen, resuming from the checkpoint.
+
+    ``source`` is the landing folder (or glob) new mention files arrive in; by
+    default the ``report_mentions`` files of ``data_dir``.  The biologic
+    keywords come from ``data_dir``.  Progress and state live in the shared
+    workspace of the source, so a stopped run resumes where it ended.
+    """
+    if source is None:
+        source, file_glob = data_dir, f"{MENTIONS}*.parquet"
+    else:
+        file_glob = None
+    tables = StreamTables(workspace(spark, source).path("stream_notebook"))
     query = start_mentions_stream(
-        spark, data_dir, keywords_for(spark, data_dir, NOTEBOOK), tables, file_glob, max_files_per_trigger
+        spark, source, keywords_for(spark, data_dir, NOTEBOOK), tables, file_glob, max_files_per_trigger
     )
     query.awaitTermination()
     if query.exception() is not None:
@@ -33,31 +43,31 @@ def run_mentions_stream(spark: SparkSession, data_dir: str, file_glob: str = f"{
     return tables
 
 
-def stream_clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_reports(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Clean table kept current by the stream, compacted from its change log."""
-    return compact_clean(spark, run_mentions_stream(spark, data_dir))
+    return compact_clean(spark, run_mentions_stream(spark, data_dir, source))
 
 
-def stream_serious_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_serious_pair_counts(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Running serious cases per non-null (drug, reaction)."""
-    t = run_mentions_stream(spark, data_dir)
+    t = run_mentions_stream(spark, data_dir, source)
     counts = latest_table(spark, t.pair_counts, PAIR_SCHEMA)
     return counts.filter(F.col("drug").isNotNull() & F.col("reaction").isNotNull()).select(
         "drug", "reaction", F.col("n").alias("cases")
     )
 
 
-def stream_outcome_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outcome_by_quarter(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Running clean rows per (receipt quarter, outcome), late rows in their own quarter."""
-    t = run_mentions_stream(spark, data_dir)
+    t = run_mentions_stream(spark, data_dir, source)
     return latest_table(spark, t.quarter_counts, QUARTER_SCHEMA).select(
         "quarter", "outcome", F.col("n").alias("reports")
     )
 
 
-def stream_signal_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_signal_detection(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """The signal table as rewritten after the latest micro-batch."""
-    t = run_mentions_stream(spark, data_dir)
+    t = run_mentions_stream(spark, data_dir, source)
     return latest_table(spark, t.signals, SIGNAL_SCHEMA)
 
 

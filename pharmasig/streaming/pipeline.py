@@ -49,6 +49,9 @@ from pharmasig.sources.versions import latest_version, version_path
 # reads only the buckets it needs.
 LOG_BUCKETS = 64
 
+STATE_STORE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 PAIR_SCHEMA = T.StructType(
     [T.StructField("drug", T.StringType()), T.StructField("reaction", T.StringType()), T.StructField("n", T.LongType())]
 )
@@ -109,7 +112,8 @@ def apply_changes(updates: DataFrame, batch_id: int, tables: StreamTables, p=NOT
         *CLEAN_COLUMNS_MENTIONS, replaced.alias("replaced"), _bucket().alias("bucket")
     )
     batch_path = f"{tables.changes}/batch_id={batch_id}"
-    changes.write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
+    # One task per bucket, so a batch adds one file per bucket to the log.
+    changes.repartition(LOG_BUCKETS, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
     ch = spark.read.parquet(batch_path)
 
     drug, rxn = blank_to_null("drug").alias("drug"), blank_to_null("reaction").alias("reaction")
@@ -156,6 +160,9 @@ def start_mentions_stream(spark: SparkSession, source: str, keywords, tables: St
     ``file_glob`` limits the files taken from the folder (new files matching
     it are picked up as they land); returns the StreamingQuery.
     """
+    if not spark.conf.get(STATE_STORE_PROVIDER_KEY, None):
+        # One state entry per triple ever seen: keep it in RocksDB, off the JVM heap.
+        spark.conf.set(STATE_STORE_PROVIDER_KEY, ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(MENTIONS_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
