@@ -24,13 +24,17 @@ MISSING_TOKENS = ("NAN",)
 
 
 def normalize_name(col: "Column | str") -> Column:
-    """Upper-case, collapse white space to one space, trim; 'NAN' becomes null."""
+    """Upper-case, collapse white space to one space, trim; 'NAN' becomes null.
+
+    Each step takes the previous one once, so the expression tree does not
+    repeat the input: a filter on the result (which has no subexpression
+    elimination) evaluates the translation once per row.  translate() maps
+    every white-space character to a blank by table lookup before one regex
+    collapses blank runs.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    # translate() maps every white-space character to a blank (a per-character
-    # table lookup); only values that then hold a double blank pay for a regex.
     spaced = F.trim(F.translate(F.upper(c), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS)))
-    cleaned = F.when(spaced.contains("  "), F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
-    return F.when(cleaned.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(cleaned)
+    return F.nullif(F.regexp_replace(spaced, " {2,}", " "), F.lit(MISSING_TOKENS[0]))
 
 
 def blank_to_null(col: "Column | str") -> Column:

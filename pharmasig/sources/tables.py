@@ -90,14 +90,25 @@ def read_keywords(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(KEYWORD_SCHEMA).parquet(path)
 
 
+# Most keywords the biologic tag inlines as one expression.  The lookup is a
+# fixed reference list of a few dozen stems; a list past this bound is refused
+# rather than pulled whole to the driver.
+MAX_KEYWORDS = 2000
+
+
 def keyword_list(keywords: DataFrame, lists=("core",)) -> list[str]:
-    """Collect the keywords of the given lists.
+    """Collect the keywords of the given lists (at most ``MAX_KEYWORDS``).
 
-    The lookup is a fixed-size reference table (a few dozen stems, it does not
-    grow with the report volume), so bringing it to the driver to build one
-    column expression is bounded.
+    The lookup is a fixed-size reference table that does not grow with the
+    report volume, so bringing it to the driver to build one column
+    expression is bounded; the bound is checked, not assumed.
     """
-    rows = keywords.filter(keywords.list_name.isin(*lists)).select("keyword").distinct().collect()
+    rows = (
+        keywords.filter(keywords.list_name.isin(*lists)).select("keyword").distinct()
+        .limit(MAX_KEYWORDS + 1).collect()
+    )
+    if len(rows) > MAX_KEYWORDS:
+        raise ValueError(f"more than {MAX_KEYWORDS} biologic keywords; the tag inlines them as one expression")
     return sorted(r.keyword for r in rows if r.keyword)
 
 
