@@ -51,6 +51,38 @@ def field_profile(prepared: DataFrame) -> DataFrame:
     )
 
 
+# Delay bands of whole calendar months from receipt to load: (label, first, last).
+DELAY_BANDS = (("0-5", 0, 5), ("6-11", 6, 11), ("12-23", 12, 23), ("24+", 24, None))
+
+
+def utc_day(col: str) -> F.Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(col)) / 86400).cast("int"))
+
+
+def load_delay_profile(prepared: DataFrame) -> DataFrame:
+    """Delivered rows per load quarter (UTC) and delay band from receipt to load.
+
+    Every delivered line counts, re-deliveries and follow-up copies included:
+    this sizes what arrives late, not the clean table.  Rows with no readable
+    receipt date fall in ``undated``; a load dated before its receipt falls in
+    ``before receipt``.  One aggregation with map-side partial counts; the
+    result is bounded by quarters x bands.
+    """
+    load_day = utc_day("load_ts")
+    months = (F.year(load_day) * 12 + F.month(load_day)) - (
+        F.year("report_date") * 12 + F.month("report_date")
+    )
+    band = F.when(F.col("report_date").isNull(), F.lit("undated")).when(months < 0, F.lit("before receipt"))
+    for label, _first, last in DELAY_BANDS:
+        band = band.when(months <= last, F.lit(label)) if last is not None else band.otherwise(F.lit(label))
+    return (
+        prepared.filter(F.col("load_ts").isNotNull())
+        .groupBy(quarter_label(load_day).alias("load_quarter"), band.alias("delay_band"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
 def dataset_summary(df: DataFrame) -> DataFrame:
     """Rows, distinct drugs and reactions, date range, % missing age and weight (1 dp)."""
     age = F.col("age") if "age" in df.columns else None

@@ -108,6 +108,11 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.field_profile(prepared_reports(spark, data_dir, NOTEBOOK))
 
 
+def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered mention rows per load quarter and receipt-to-load delay band."""
+    return explore.load_delay_profile(prepared_reports(spark, data_dir, NOTEBOOK))
+
+
 def find_unparsed_dates(prepared: DataFrame) -> DataFrame:
     """Distinct rows whose receipt date is present but unreadable."""
     return (
@@ -320,6 +325,22 @@ SELECT min(report_date) AS date_min, max(report_date) AS date_max,
 FROM ({PREPARED_MENTIONS_FULL_SQL}) p
 """
 
+LOAD_DELAY_PROFILE_SQL = f"""
+WITH p AS (
+  SELECT CAST(load_ts AS DATE) AS load_day, CAST({_date_sql('receive_date')} AS DATE) AS report_date
+  FROM report_mentions WHERE load_ts IS NOT NULL),
+m AS (
+  SELECT load_day, report_date,
+    (year(load_day) * 12 + month(load_day)) - (year(report_date) * 12 + month(report_date)) AS months
+  FROM p)
+SELECT year(load_day) || 'Q' || quarter(load_day) AS load_quarter,
+  CASE WHEN report_date IS NULL THEN 'undated' WHEN months < 0 THEN 'before receipt'
+       WHEN months <= 5 THEN '0-5' WHEN months <= 11 THEN '6-11' WHEN months <= 23 THEN '12-23' ELSE '24+' END
+    AS delay_band,
+  count(*) AS rows
+FROM m GROUP BY ALL
+"""
+
 UNPARSED_DATES_SQL = f"""
 SELECT DISTINCT line_no, report_id, receive_date FROM ({PREPARED_MENTIONS_SQL}) p
 WHERE receive_date IS NOT NULL AND report_date IS NULL
