@@ -155,6 +155,68 @@ def lost_serious_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(rows, workspace(spark, data_dir).path("audit_lost_serious_followups"))
 
 
+# Outcome flags compared between a kept first row and its follow-up copies,
+# as (reported name, canonical column).
+FOLLOWUP_FLAGS = (
+    ("death", "flag_death"),
+    ("life_threatening", "flag_lt"),
+    ("hospitalised", "flag_hosp"),
+    ("disabling", "flag_disabled"),
+)
+
+
+def find_followup_flag_changes(prepared: DataFrame) -> DataFrame:
+    """Per outcome flag: triples with follow-up copies and those whose copies change the flag.
+
+    A follow-up copy is a row of a (report, drug, reaction) triple with a
+    larger line number than the kept first row; exact re-deliveries share the
+    kept line number and are not follow-ups.  A flag is set when it equals 1.
+    Plan: one window over the triple (the report id is part of the key, so a
+    dominant product is no hot partition) marks each row against the kept
+    row, a per-triple aggregation on the same partitioning folds the rows, and
+    a global aggregation of that gives one row per flag.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*TRIPLE).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flags = {name: F.coalesce(F.col(c).cast("double") == 1.0, F.lit(False)) for name, c in FOLLOWUP_FLAGS}
+    rows = prepared.select(*TRIPLE, "line_no", *[v.alias(k) for k, v in flags.items()])
+    kept_line = F.first("line_no").over(w)
+    marked = rows.select(
+        *TRIPLE,
+        (F.col("line_no") > kept_line).alias("followup"),
+        *[(F.col(k) != F.first(k).over(w)).alias(f"ch_{k}") for k in flags],
+    )
+    per_triple = marked.groupBy(*TRIPLE).agg(
+        F.max("followup").alias("has_followup"),
+        F.count_if("followup").alias("followups"),
+        *[F.max(F.col("followup") & F.col(f"ch_{k}")).alias(f"t_{k}") for k in flags],
+        *[F.count_if(F.col("followup") & F.col(f"ch_{k}")).alias(f"r_{k}") for k in flags],
+    )
+    totals = per_triple.agg(
+        F.count_if("has_followup").cast("long").alias("triples_with_followups"),
+        F.sum("followups").cast("long").alias("followup_rows"),
+        *[F.count_if(f"t_{k}").cast("long").alias(f"t_{k}") for k in flags],
+        *[F.sum(f"r_{k}").cast("long").alias(f"r_{k}") for k in flags],
+    )
+    per_flag = [
+        F.struct(
+            F.lit(k).alias("flag"),
+            F.col("triples_with_followups"),
+            F.col(f"t_{k}").alias("triples_changed"),
+            F.coalesce(F.col("followup_rows"), F.lit(0).cast("long")).alias("followup_rows"),
+            F.coalesce(F.col(f"r_{k}"), F.lit(0).cast("long")).alias("rows_changed"),
+        )
+        for k in flags
+    ]
+    return totals.select(F.inline(F.array(*per_flag)))
+
+
+def followup_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often follow-up copies of the flattened extract change an outcome flag of the kept row."""
+    return find_followup_flag_changes(prepared_reports(spark, data_dir, NOTEBOOK))
+
+
 def combine_clean(mentions_clean: DataFrame, safety_clean: DataFrame) -> DataFrame:
     """Both layouts' clean rows in one canonical table, tagged by source."""
     cols = ["line_no", "report_id", "drug", "reaction", "report_date", "outcome", "is_serious", "is_biologic"]
@@ -341,6 +403,46 @@ SELECT year(load_day) || 'Q' || quarter(load_day) AS load_quarter,
 FROM m GROUP BY ALL
 """
 
+_FLAG_SQL = "coalesce(CAST({c} AS DOUBLE) = 1, false)"
+
+FOLLOWUP_FLAG_CHANGES_SQL = f"""
+WITH p AS (
+  SELECT line_no, report_id, {_norm_sql('suspect_drug')} AS drug, {_norm_sql('primary_reaction')} AS reaction,
+    {_FLAG_SQL.format(c='is_fatal')} AS death, {_FLAG_SQL.format(c='is_life_threat')} AS life_threatening,
+    {_FLAG_SQL.format(c='is_hospitalized')} AS hospitalised, {_FLAG_SQL.format(c='is_disabling')} AS disabling
+  FROM report_mentions),
+k AS (
+  SELECT report_id, drug, reaction, min(line_no) AS kept_line,
+    arg_min(death, line_no) AS k_death, arg_min(life_threatening, line_no) AS k_lt,
+    arg_min(hospitalised, line_no) AS k_hosp, arg_min(disabling, line_no) AS k_dis
+  FROM p GROUP BY ALL),
+f AS (
+  SELECT p.report_id, p.drug, p.reaction,
+    p.death <> k.k_death AS c_death, p.life_threatening <> k.k_lt AS c_lt,
+    p.hospitalised <> k.k_hosp AS c_hosp, p.disabling <> k.k_dis AS c_dis
+  FROM p JOIN k ON p.report_id = k.report_id AND p.drug IS NOT DISTINCT FROM k.drug
+    AND p.reaction IS NOT DISTINCT FROM k.reaction
+  WHERE p.line_no > k.kept_line),
+t AS (
+  SELECT report_id, drug, reaction, count(*) AS n, bool_or(c_death) AS t_death, bool_or(c_lt) AS t_lt,
+    bool_or(c_hosp) AS t_hosp, bool_or(c_dis) AS t_dis,
+    count(*) FILTER (WHERE c_death) AS r_death, count(*) FILTER (WHERE c_lt) AS r_lt,
+    count(*) FILTER (WHERE c_hosp) AS r_hosp, count(*) FILTER (WHERE c_dis) AS r_dis
+  FROM f GROUP BY ALL),
+s AS (
+  SELECT count(*) AS triples, coalesce(sum(n), 0) AS rows_n,
+    count(*) FILTER (WHERE t_death) AS t_death, count(*) FILTER (WHERE t_lt) AS t_lt,
+    count(*) FILTER (WHERE t_hosp) AS t_hosp, count(*) FILTER (WHERE t_dis) AS t_dis,
+    coalesce(sum(r_death), 0) AS r_death, coalesce(sum(r_lt), 0) AS r_lt,
+    coalesce(sum(r_hosp), 0) AS r_hosp, coalesce(sum(r_dis), 0) AS r_dis
+  FROM t)
+SELECT 'death' AS flag, triples AS triples_with_followups, t_death AS triples_changed, rows_n AS followup_rows,
+  r_death AS rows_changed FROM s
+UNION ALL SELECT 'life_threatening', triples, t_lt, rows_n, r_lt FROM s
+UNION ALL SELECT 'hospitalised', triples, t_hosp, rows_n, r_hosp FROM s
+UNION ALL SELECT 'disabling', triples, t_dis, rows_n, r_dis FROM s
+"""
+
 UNPARSED_DATES_SQL = f"""
 SELECT DISTINCT line_no, report_id, receive_date FROM ({PREPARED_MENTIONS_SQL}) p
 WHERE receive_date IS NOT NULL AND report_date IS NULL
