@@ -3,26 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from pharmasig.operators import review
 from pharmasig.options import NOTEBOOK
 from pharmasig.plans.cleaning import CLEAN_REPORTS_NOTEBOOK_SQL, clean_view
 from pharmasig.plans.inputs import keywords_for
 from pharmasig.plans.signals import DETECT_SIGNALS_NOTEBOOK_SQL, signal_job, signal_table_path
+from pharmasig.sources.results import SIGNAL_SCHEMA
 from pharmasig.sources.stored import read_table
 
-SIGNAL_SCHEMA = T.StructType(
-    [
-        T.StructField("drug", T.StringType()),
-        T.StructField("reaction", T.StringType()),
-        T.StructField("cases", T.LongType()),
-    ]
-    + [T.StructField(c, T.DoubleType()) for c in ("prr", "prr_lower", "prr_upper", "ror", "ror_lower", "ror_upper")]
-    + [T.StructField("priority", T.StringType())]
-)
-
-
 def load_signals(spark: SparkSession, path: str, keywords) -> DataFrame:
     """Read a stored signal table (missing: empty) and tag biologic drugs."""
     stored = read_table(spark, path, SIGNAL_SCHEMA, missing_ok=True)

@@ -41,6 +41,7 @@ from pharmasig.operators.cleaning import (
 )
 from pharmasig.operators.disproportion import contingency_from_pairs, signals_from_cells
 from pharmasig.options import NOTEBOOK
+from pharmasig.sources.results import CLEAN_MENTIONS_SCHEMA as MENTIONS_CLEAN_SCHEMA
 from pharmasig.sources.stored import read_table, store, write_table
 from pharmasig.sources.tables import MENTIONS_SCHEMA
 from pharmasig.sources.versions import latest_version, version_path
@@ -198,29 +199,3 @@ def latest_table(spark: SparkSession, path: str, schema) -> DataFrame:
     if n is None:
         return spark.createDataFrame([], schema)
     return read_table(spark, version_path(path, n), schema)
-
-
-MENTIONS_CLEAN_SCHEMA = T.StructType(
-    [
-        T.StructField("line_no", T.LongType()),
-        T.StructField("report_id", T.LongType()),
-        T.StructField("drug", T.StringType()),
-        T.StructField("reaction", T.StringType()),
-        T.StructField("report_date", T.TimestampNTZType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("quarter", T.StringType()),
-        T.StructField("age", T.DoubleType()),
-        T.StructField("patient_weight_kg", T.DoubleType()),
-        T.StructField("sex", T.StringType()),
-        T.StructField("age_group", T.StringType()),
-        T.StructField("manufacturer", T.StringType()),
-        T.StructField("country", T.StringType()),
-        T.StructField("route", T.StringType()),
-        T.StructField("serious", T.StringType()),
-        T.StructField("load_ts", T.TimestampType()),
-        T.StructField("outcome", T.StringType()),
-        T.StructField("outcome_label", T.StringType()),
-        T.StructField("is_serious", T.BooleanType()),
-        T.StructField("is_biologic", T.BooleanType()),
-    ]
-)
