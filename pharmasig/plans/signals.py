@@ -8,9 +8,12 @@ from pharmasig.operators import disproportion as D
 from pharmasig.operators import review
 from pharmasig.options import MODULE, NOTEBOOK, Preset, preset
 from pharmasig.plans.cleaning import (
+    COMBINED_CLEAN_REPORTS_SQL,
     SERIOUS_REPORTS_MODULE_SQL,
     SERIOUS_REPORTS_NOTEBOOK_SQL,
     clean_tables,
+    clean_view,
+    combine_clean,
     serious_view,
 )
 from pharmasig.plans.inputs import workspace
@@ -66,6 +69,17 @@ def signals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.signals_by_year(serious_view(spark, data_dir, NOTEBOOK), NOTEBOOK)
 
 
+def combined_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals found separately within each layout of the combined clean table.
+
+    Both extracts are cleaned by their own preset and put in one canonical
+    table; detection then runs with the layout (``source``) as a stratum, so
+    each layout has its own N, totals and cells, under the notebook rules.
+    """
+    combined = combine_clean(clean_view(spark, data_dir, NOTEBOOK), clean_view(spark, data_dir, MODULE))
+    return D.detect_signals(combined.filter("is_serious"), NOTEBOOK, strata=("source",))
+
+
 def top_reactions_per_drug(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return review.top_reactions_per_drug(serious_view(spark, data_dir, NOTEBOOK), n)
 
@@ -148,6 +162,9 @@ DETECT_SIGNALS_MODULE_SQL = signals_sql(SERIOUS_REPORTS_MODULE_SQL, "module")
 SIGNALS_BY_YEAR_SQL = signals_sql(
     f"SELECT * FROM ({SERIOUS_REPORTS_NOTEBOOK_SQL}) y WHERE year IS NOT NULL", "notebook", strata="year"
 )
+COMBINED_SIGNALS_SQL = signals_sql(
+    f"SELECT * FROM ({COMBINED_CLEAN_REPORTS_SQL}) c WHERE is_serious", "notebook", strata="source"
+)
 PAIR_COUNTS_SQL = f"""
 SELECT drug, reaction, count(*) AS cases FROM ({SERIOUS_REPORTS_NOTEBOOK_SQL}) s
 WHERE drug IS NOT NULL AND reaction IS NOT NULL GROUP BY ALL HAVING count(*) >= 3

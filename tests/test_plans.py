@@ -14,6 +14,7 @@ JOBS = {
     "clean_module": lambda s, d: cleaning.clean_view(s, d, "module"),
     "signals": lambda s, d: signals.signals_view(s, d),
     "signals_by_year": signals.signals_by_year,
+    "combined_signals": signals.combined_signals,
     "pair_ratios": signals.pair_ratios,
     "top_reactions_per_drug": signals.top_reactions_per_drug,
     "series": lambda s, d: trends.series_view(s, d),
