@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from pharmasig.options import NOTEBOOK
 from pharmasig.plans.cleaning import CLEAN_REPORTS_NOTEBOOK_SQL, SERIOUS_REPORTS_NOTEBOOK_SQL
@@ -71,6 +73,46 @@ def stream_signal_detection(spark: SparkSession, data_dir: str, source: str | No
     return latest_table(spark, t.signals, SIGNAL_SCHEMA)
 
 
+def signal_changes(spark: SparkSession, signals_root: str) -> DataFrame:
+    """Pairs that entered or left the signal table at each micro-batch.
+
+    Batch ``n`` rewrites the signal table as version ``n`` (every batch writes
+    one, so versions are consecutive).  A pair entered at ``n`` when it is in
+    version ``n`` but not ``n - 1`` (all pairs of the first version entered);
+    it left at ``n`` when it is in ``n - 1`` but not ``n``.  Two anti joins on
+    (drug, reaction, batch); the values shown are those of the version the
+    pair is in.
+    """
+    with_version = T.StructType(SIGNAL_SCHEMA.fields + [T.StructField("v", T.LongType())])
+    try:
+        versions = spark.read.schema(with_version).parquet(signals_root)
+    except AnalysisException:
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    cur = versions.select("drug", "reaction", "cases", "prr", "priority", F.col("v").alias("batch_id"))
+    prev = cur.withColumn("batch_id", F.col("batch_id") + 1)
+    keys = ["drug", "reaction", "batch_id"]
+    last = versions.agg(F.max("v")).scalar()
+    entered = cur.join(prev.select(*keys), keys, "left_anti").withColumn("change", F.lit("entered"))
+    left = prev.filter(F.col("batch_id") <= last).join(cur.select(*keys), keys, "left_anti").withColumn(
+        "change", F.lit("left")
+    )
+    return entered.unionByName(left).select("batch_id", "change", "drug", "reaction", "cases", "prr", "priority")
+
+
+def signal_changes_by_batch(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Run the stream over what has arrived, then list the signal table's changes per batch."""
+    t = run_mentions_stream(spark, data_dir, source)
+    return signal_changes(spark, t.signals)
+
+
+CHANGE_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("change", T.StringType()),
+     T.StructField("drug", T.StringType()), T.StructField("reaction", T.StringType()),
+     T.StructField("cases", T.LongType()), T.StructField("prr", T.DoubleType()),
+     T.StructField("priority", T.StringType())]
+)
+
+
 # Reference SQL (DuckDB dialect): the final state once every row has arrived.
 STREAM_SERIOUS_PAIR_COUNTS_SQL = f"""
 SELECT drug, reaction, count(*) AS cases FROM ({SERIOUS_REPORTS_NOTEBOOK_SQL}) s

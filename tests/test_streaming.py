@@ -80,3 +80,35 @@ def test_stream_equals_batch_run_and_restart_does_not_repeat(spark, scratch_dir)
     before = _sorted(latest_table(spark, tables.pair_counts, PAIR_SCHEMA))
     _run(spark, os.path.join(landing, "*"), tables)
     assert _sorted(latest_table(spark, tables.pair_counts, PAIR_SCHEMA)) == before
+
+
+def test_signal_changes_follow_the_batch_signal_tables(spark, scratch_dir):
+    from pharmasig.operators.disproportion import detect_signals
+    from pharmasig.streaming import signal_changes
+
+    # Made-up drops: one pair turns into a signal in the second drop, and a
+    # pair that is a signal after the first drop is diluted away by the third.
+    def rows(start, drug, rxn, n, serious=1):
+        return [_row(start + i, start + i, drug, rxn, serious) for i in range(n)]
+
+    drops = [
+        rows(100, "KAPPA", "RASH", 12) + rows(200, "LAMBDA", "COUGH", 30) + rows(300, "MU", "FEVER", 30),
+        rows(400, "OMEGA", "GOUT", 12) + rows(500, "LAMBDA", "FEVER", 6),
+        rows(600, "KAPPA", "COUGH", 40) + rows(700, "NU", "RASH", 60),
+    ]
+    landing = os.path.join(scratch_dir, "landing")
+    tables = StreamTables(os.path.join(scratch_dir, "stream"))
+    seen, expected = [], []
+    previous = set()
+    for i, drop in enumerate(drops):
+        _land(spark, landing, i, drop)
+        _run(spark, os.path.join(landing, "*"), tables)
+        seen += drop
+        serious = _expected(spark, seen).filter("is_serious")
+        now = {(r.drug, r.reaction) for r in detect_signals(serious, NOTEBOOK).collect()}
+        expected += [(i, "entered", *k) for k in now - previous] + [(i, "left", *k) for k in previous - now]
+        previous = now
+    got = [(r.batch_id, r.change, r.drug, r.reaction) for r in signal_changes(spark, tables.signals).collect()]
+    assert sorted(got) == sorted(expected)
+    assert any(c == "left" for _, c, _, _ in expected) and any(b > 0 and c == "entered" for b, c, _, _ in expected)
+    assert signal_changes(spark, os.path.join(scratch_dir, "nothing")).count() == 0
