@@ -86,15 +86,18 @@ def test_signal_changes_follow_the_batch_signal_tables(spark, scratch_dir):
     from pharmasig.operators.disproportion import detect_signals
     from pharmasig.streaming import signal_changes
 
-    # Made-up drops: one pair turns into a signal in the second drop, and a
-    # pair that is a signal after the first drop is diluted away by the third.
+    # Made-up drops: MU/FEVER turns into a signal in the second drop, and KAPPA/RASH,
+    # a signal after the first drop, is diluted away by the third.
     def rows(start, drug, rxn, n, serious=1):
         return [_row(start + i, start + i, drug, rxn, serious) for i in range(n)]
 
+    # Every drug has a second reaction and every reaction a second drug, so no
+    # cell is zero and the pairs can be scored.
     drops = [
-        rows(100, "KAPPA", "RASH", 12) + rows(200, "LAMBDA", "COUGH", 30) + rows(300, "MU", "FEVER", 30),
-        rows(400, "OMEGA", "GOUT", 12) + rows(500, "LAMBDA", "FEVER", 6),
-        rows(600, "KAPPA", "COUGH", 40) + rows(700, "NU", "RASH", 60),
+        rows(100, "KAPPA", "RASH", 12) + rows(120, "KAPPA", "COUGH", 3) + rows(200, "LAMBDA", "COUGH", 30)
+        + rows(240, "LAMBDA", "RASH", 3) + rows(300, "MU", "FEVER", 30) + rows(340, "MU", "RASH", 3),
+        rows(400, "OMEGA", "GOUT", 12) + rows(420, "OMEGA", "FEVER", 3) + rows(500, "LAMBDA", "FEVER", 6),
+        rows(600, "KAPPA", "COUGH", 40) + rows(700, "NU", "RASH", 60) + rows(780, "NU", "COUGH", 3),
     ]
     landing = os.path.join(scratch_dir, "landing")
     tables = StreamTables(os.path.join(scratch_dir, "stream"))
