@@ -11,6 +11,12 @@ and ``N`` are re-aggregations of that pair table, whose size is bounded by the
 vocabulary, not by the row count; ``N`` enters as a scalar subquery rather
 than a cross join.  Adaptive execution picks broadcast or sort-merge for the
 two total joins from their measured size.
+
+Starting from serious rows, the pair table is written once to the shared
+checkpoint folder before the cells are built.  Each of its four readers gets
+different filters pushed below the aggregation, so Spark cannot reuse one
+exchange for them; without the checkpoint every reader would rescan and
+re-deduplicate the serious rows.
 """
 
 from __future__ import annotations
@@ -22,6 +28,7 @@ from pyspark.sql import functions as F
 
 from pharmasig.functions.numeric import round_half_even
 from pharmasig.options import Preset, preset
+from pharmasig.sources.workspace import shared_root
 
 Z95 = 1.96  # two-sided 95% normal quantile, as used for the bounds
 
@@ -83,9 +90,19 @@ def contingency_from_pairs(pairs: DataFrame, min_cases: int = 3, strata: Sequenc
     )
 
 
+def stored_pair_table(serious: DataFrame, strata: Sequence[str] = ()) -> DataFrame:
+    """The pair table computed once and checkpointed to the shared folder.
+
+    One row per (strata..., drug, reaction): its size follows the vocabulary,
+    not the row count, so the write is small next to the scan it saves.
+    """
+    shared_root(serious.sparkSession)
+    return pair_table(serious, strata).checkpoint()
+
+
 def contingency(serious: DataFrame, min_cases: int = 3, strata: Sequence[str] = ()) -> DataFrame:
     """Cells (a, b, c, d) of every non-null pair with ``a >= min_cases``."""
-    return contingency_from_pairs(pair_table(serious, strata), min_cases, strata)
+    return contingency_from_pairs(stored_pair_table(serious, strata), min_cases, strata)
 
 
 def positive_cells(cells: DataFrame) -> DataFrame:

@@ -80,3 +80,12 @@ def test_top_drugs_reads_only_the_dedup_columns(spark, small_dir):
     assert schemas, plan
     mentions = [s for s in schemas if "suspect_drug" in s]
     assert mentions and all("patient_weight_kg" not in s and "manufacturer" not in s for s in mentions), mentions
+
+
+def test_cells_read_the_stored_pair_table_not_the_rows(spark, small_dir):
+    # Candidates, drug totals, reaction totals and N all read the checkpointed
+    # pair table, so the raw extract is scanned once, while it is stored.
+    df = signals.pair_ratios(spark, small_dir)
+    scans = [n for n in _nodes(df) if n.nodeName().startswith("Scan") and "parquet" in n.toString().lower()]
+    assert not scans, [n.toString() for n in scans]
+    assert df.count() > 0
