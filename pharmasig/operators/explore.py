@@ -148,22 +148,29 @@ def outcome_distribution(df: DataFrame) -> DataFrame:
 def outcome_by_age_group(df: DataFrame, age_col: str = "age") -> DataFrame:
     """Every age band x every observed outcome, zero-filled.
 
-    The band grid is generated per observed outcome with ``explode`` of the
-    seven band literals (no join with a generated table); the counts then
-    left-join onto the grid.
+    One aggregation per outcome holds a conditional count per band (partial
+    counts map-side, so a dominant outcome is no hot partition); ``inline``
+    then turns the seven counts into seven rows.  The grid therefore needs
+    no second pass over the rows for the distinct outcomes, and no join.
+    A null outcome matches no cell, so its counts are zero.
     """
-    banded = df.withColumn("age_group", age_band_from_years(nan_to_null(age_col)))
-    counts = banded.groupBy("age_group", F.col("outcome").alias("outcome_code")).agg(
-        F.count(F.lit(1)).alias("reports")
+    band = age_band_from_years(nan_to_null(age_col))
+    per_outcome = df.groupBy(F.col("outcome").alias("outcome_code")).agg(
+        *[F.count_if(band == F.lit(b)).alias(f"band_{i}") for i, b in enumerate(AGE_BANDS)]
     )
-    grid = (
-        df.select(F.col("outcome").alias("outcome_code"))
-        .distinct()
-        .select(F.explode(F.array(*[F.lit(b) for b in AGE_BANDS])).alias("age_group"), "outcome_code")
+    cells = F.array(
+        *[
+            F.struct(F.lit(b).alias("age_group"), F.col(f"band_{i}").alias("reports"))
+            for i, b in enumerate(AGE_BANDS)
+        ]
     )
     return (
-        grid.join(counts, ["age_group", "outcome_code"], "left")
-        .select("age_group", "outcome_code", F.coalesce("reports", F.lit(0)).cast("long").alias("reports"))
+        per_outcome.select("outcome_code", F.inline(cells))
+        .select(
+            "age_group",
+            "outcome_code",
+            F.when(F.col("outcome_code").isNull(), F.lit(0)).otherwise(F.col("reports")).cast("long").alias("reports"),
+        )
         .withColumn("outcome_label", outcome_label("outcome_code"))
     )
 
