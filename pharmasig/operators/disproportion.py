@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from pharmasig.functions.numeric import round_half_even
 from pharmasig.options import Preset, preset
-from pharmasig.sources.workspace import shared_root
+from pharmasig.sources.workspace import checkpointed
 
 Z95 = 1.96  # two-sided 95% normal quantile, as used for the bounds
 
@@ -96,8 +96,7 @@ def stored_pair_table(serious: DataFrame, strata: Sequence[str] = ()) -> DataFra
     One row per (strata..., drug, reaction): its size follows the vocabulary,
     not the row count, so the write is small next to the scan it saves.
     """
-    shared_root(serious.sparkSession)
-    return pair_table(serious, strata).checkpoint()
+    return checkpointed(pair_table(serious, strata))
 
 
 def contingency(serious: DataFrame, min_cases: int = 3, strata: Sequence[str] = ()) -> DataFrame:

@@ -4,6 +4,11 @@ The tracked pairs are a top-n list (n = 50 by default), so their size is
 bounded by ``n`` whatever the data volume; they are broadcast into a
 left-semi join with the serious rows.  All windows partition by the pair, so
 no window runs over unpartitioned report-level rows.
+
+Detection and the series can share one pass over the serious rows: a
+(drug, reaction, quarter) count table, checkpointed once, gives the pair
+table (summed over quarters) and the tracked series (semi-joined).  Its size
+follows the pair vocabulary times the quarters, not the row count.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pharmasig.functions.dates import quarter_label, quarter_or_nat
 from pharmasig.options import Preset, preset
+from pharmasig.sources.workspace import checkpointed
 
 PAIR = ("drug", "reaction")
 
@@ -43,6 +49,36 @@ def signal_timeseries(serious: DataFrame, tracked: DataFrame, p: "Preset | str |
     return rows.groupBy(*PAIR, q.alias("quarter")).agg(F.count(F.lit(1)).alias("cases"))
 
 
+def quarterly_pairs(serious: DataFrame) -> DataFrame:
+    """Rows per (drug, reaction, quarter), checkpointed; undated rows under a null quarter.
+
+    Null drugs and reactions stay, since they count in the totals of the
+    2x2 cells.
+    """
+    return checkpointed(
+        serious.groupBy(*PAIR, quarter_label("report_date").alias("quarter")).agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def pairs_over_quarters(by_quarter: DataFrame) -> DataFrame:
+    """The pair table (drug, reaction, n) of a quarterly count table."""
+    return by_quarter.groupBy(*PAIR).agg(F.sum("n").alias("n"))
+
+
+def series_from_quarterly(by_quarter: DataFrame, tracked: DataFrame, p: "Preset | str | None" = None) -> DataFrame:
+    """``signal_timeseries`` read from a quarterly count table instead of the rows."""
+    p = preset(p)
+    rows = by_quarter.join(F.broadcast(tracked.select(*PAIR)), list(PAIR), "left_semi")
+    q = F.col("quarter")
+    if p.nat_quarter_in_series:
+        any_dated = by_quarter.agg(F.count("quarter")).scalar() > 0
+        rows = rows.filter(any_dated)
+        q = quarter_or_nat(q)
+    else:
+        rows = rows.filter(q.isNotNull())
+    return rows.groupBy(*PAIR, q.alias("quarter")).agg(F.sum("n").cast("long").alias("cases"))
+
+
 def pair_series(ts: DataFrame, drug: str, reaction: str) -> DataFrame:
     """One pair's series in quarter order (exact text match)."""
     return ts.filter((F.col("drug") == drug) & (F.col("reaction") == reaction)).orderBy("quarter").select("quarter", "cases")

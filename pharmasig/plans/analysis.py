@@ -17,13 +17,17 @@ def run_analysis(clean: DataFrame, serious: DataFrame, out: Workspace, p: "Prese
                  n_tracked: int = 50) -> DataFrame:
     """Signals, tracked series and coefficients from stored clean and serious tables.
 
-    The signal table is written and read back once, so the tracked-pair branch
-    does not recompute the contingency.  An empty series or coefficient table
+    One checkpointed (drug, reaction, quarter) count table feeds both the
+    cells and the series, so the serious rows are read once; the signal table
+    is written and read back once, so the tracked-pair branch does not
+    recompute the contingency.  An empty series or coefficient table
     is not written; the signal table is always written, empty or not.
     """
     p = preset(p)
-    signals = store(D.detect_signals(serious, p), out.path("signals"))
-    ts = T.signal_timeseries(serious, T.tracked_signals(signals, p, n_tracked), p)
+    by_quarter = T.quarterly_pairs(serious)
+    cells = D.contingency_from_pairs(T.pairs_over_quarters(by_quarter))
+    signals = store(D.signals_from_cells(cells, p), out.path("signals"))
+    ts = T.series_from_quarterly(by_quarter, T.tracked_signals(signals, p, n_tracked), p)
     write_table(ts, out.path("timeseries"), skip_empty=True)
     try:
         coefs = M.outcome_model(clean, p)

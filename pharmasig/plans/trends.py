@@ -18,12 +18,19 @@ from pharmasig.plans.inputs import workspace
 from pharmasig.sources.stored import store
 
 
+def signals_and_series(serious: DataFrame, p: "Preset | str | None" = None, n: int = 50) -> tuple[DataFrame, DataFrame]:
+    """Signal table and tracked quarterly series from one pass over the serious rows."""
+    p = preset(p)
+    by_quarter = T.quarterly_pairs(serious)
+    signals = D.signals_from_cells(D.contingency_from_pairs(T.pairs_over_quarters(by_quarter)), p)
+    return signals, T.series_from_quarterly(by_quarter, T.tracked_signals(signals, p, n), p)
+
+
 def timeseries_job(spark: SparkSession, data_dir: str, p: "Preset | str | None" = None, n: int = 50) -> DataFrame:
     """Signals from the stored serious table, tracked pairs, stored quarterly series."""
     p = preset(p)
     _, serious = clean_tables(spark, data_dir, p)
-    tracked = T.tracked_signals(D.detect_signals(serious, p), p, n)
-    ts = T.signal_timeseries(serious, tracked, p)
+    _, ts = signals_and_series(serious, p, n)
     return store(ts, workspace(spark, data_dir).path(f"timeseries_{p.name}"))
 
 
@@ -36,10 +43,8 @@ def signal_timeseries_module(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_view(spark: SparkSession, data_dir: str, p: "Preset | str | None" = None, n: int = 50) -> DataFrame:
-    """The tracked series as a lazy plan (nothing written)."""
-    p = preset(p)
-    serious = serious_view(spark, data_dir, p)
-    return T.signal_timeseries(serious, T.tracked_signals(D.detect_signals(serious, p), p, n), p)
+    """The tracked series from the raw extract, storing no table (the quarterly counts are checkpointed)."""
+    return signals_and_series(serious_view(spark, data_dir, p), p, n)[1]
 
 
 def tracked_signals_notebook(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:

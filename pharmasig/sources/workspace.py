@@ -11,7 +11,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PACKAGE_FOLDER = "pharmasig"
 
@@ -41,6 +41,16 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder.
+
+    Meant for small aggregates that several branches of one plan read: the
+    branches then scan the written copy instead of recomputing the input.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 class Workspace:
     """A folder of named tables belonging to one input data set."""
 

@@ -191,3 +191,22 @@ def test_review_filter_hides_null_ror_and_low(spark):
     assert [r.drug for r in review.filter_signals(sig).collect()] == ["C"]
     assert review.filter_signals(sig, priorities=()).count() == 0
     assert review.filter_signals(sig, drugs=["A"], min_ror=0).count() == 1
+
+
+def test_series_from_quarterly_counts_equals_series_from_rows(spark):
+    T = trends
+    day = dt.date
+    rows = [
+        ("A", "X", day(2016, 1, 5)), ("A", "X", day(2016, 2, 5)), ("A", "X", day(2017, 7, 1)),
+        ("A", "X", None), ("A", "Y", day(2016, 1, 5)), ("B", "X", None), (None, "X", day(2016, 1, 5)),
+        ("B", "Y", day(2018, 12, 31)),
+    ]
+    serious = spark.createDataFrame(rows, "drug string, reaction string, report_date date")
+    tracked = spark.createDataFrame([("A", "X"), ("B", "X"), ("C", "Z")], "drug string, reaction string")
+    for p in (NOTEBOOK, MODULE):
+        want = sorted(tuple(r) for r in T.signal_timeseries(serious, tracked, p).collect())
+        got = sorted(tuple(r) for r in T.series_from_quarterly(T.quarterly_pairs(serious), tracked, p).collect())
+        assert got == want, p.name
+    # the module keeps undated rows under 'NaT'; the notebook drops them
+    module = {(r.drug, r.quarter): r.cases for r in T.series_from_quarterly(T.quarterly_pairs(serious), tracked, MODULE).collect()}
+    assert module[("A", "NaT")] == 1 and module[("B", "NaT")] == 1 and module[("A", "2016Q1")] == 2
