@@ -29,6 +29,10 @@ from pharmasig.options import Preset, preset
 
 ENCODED = (("sex_enc", "sex", "UNKNOWN"), ("age_enc", "age_group", "Unknown"))
 TOP_K = 20
+# Design rows per partition during the fit: the design table is bounded by the
+# feature combinations, so its partitions follow its size, not the shuffle
+# setting, and each optimiser iteration runs as few tasks as that size needs.
+FIT_ROWS_PER_PARTITION = 1_000_000
 
 VOCAB_SCHEMA = T.StructType(
     [
@@ -190,7 +194,9 @@ def outcome_model(clean: DataFrame, p: "Preset | str | None" = None, k: int = TO
     vocabulary = [(r.position, r.feature, r.source_column, r.source_value) for r in vocab_rows]
     design = model_frame(clean, vocabulary, ordinal_encodings(clean)).persist()
     try:
-        w, _ = fit_weighted_logistic(design, [f"f{v[0]}" for v in vocabulary], p.penalize_intercept)
+        rows = design.count()  # fills the cache with the aggregation's full parallelism
+        fit_input = design.coalesce(max(1, math.ceil(rows / FIT_ROWS_PER_PARTITION)))
+        w, _ = fit_weighted_logistic(fit_input, [f"f{v[0]}" for v in vocabulary], p.penalize_intercept)
     finally:
         design.unpersist()
     rows = [(v[1], float(c), math.exp(c)) for v, c in zip(vocabulary, w)]
