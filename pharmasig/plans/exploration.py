@@ -62,6 +62,15 @@ def annual_trend(spark: SparkSession, data_dir: str, lo: int = 2015, hi: int = 2
     return explore.annual_trend(_clean(spark, data_dir), lo, hi)
 
 
+def annual_trend_pivot(spark: SparkSession, data_dir: str, lo: int = 2015, hi: int = 2025) -> DataFrame:
+    """Receipt year x outcome label matrix of clean rows; absent cells are null.
+
+    The label list is given to ``pivot``, so Spark needs no extra pass to
+    find the distinct labels.
+    """
+    return explore.annual_trend_pivot(explore.annual_trend(_clean(spark, data_dir), lo, hi))
+
+
 def quarterly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.quarterly_trend(_clean(spark, data_dir))
 
@@ -150,6 +159,15 @@ ANNUAL_TREND_SQL = _with_label(f"""
 SELECT year, outcome AS outcome_code, count(*) AS reports FROM {_CLEAN} c
 WHERE year BETWEEN 2015 AND 2025 GROUP BY 1, 2
 """)
+ANNUAL_TREND_PIVOT_SQL = f"""
+SELECT year,
+  sum(reports) FILTER (WHERE outcome_label = 'Death') AS "Death",
+  sum(reports) FILTER (WHERE outcome_label = 'Life-threatening') AS "Life-threatening",
+  sum(reports) FILTER (WHERE outcome_label = 'Hospitalised') AS "Hospitalised",
+  sum(reports) FILTER (WHERE outcome_label = 'Disabled') AS "Disabled",
+  sum(reports) FILTER (WHERE outcome_label = 'Other') AS "Other"
+FROM ({ANNUAL_TREND_SQL}) t GROUP BY year
+"""
 QUARTERLY_TREND_SQL = f"SELECT coalesce(quarter, 'NaT') AS quarter, count(*) AS reports FROM {_CLEAN} c GROUP BY 1"
 OUTCOME_BY_DRUG_CLASS_SQL = f"""
 SELECT is_biologic, outcome AS outcome_code, count(*) AS reports,

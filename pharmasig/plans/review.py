@@ -34,6 +34,11 @@ def filter_signals(spark: SparkSession, data_dir: str, drugs=(), min_prr: float
                                  priorities, biologic_only)
 
 
+def signal_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review view's display columns, strongest PRR first."""
+    return review.signal_table(_view(spark, data_dir))
+
+
 def view_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.view_metrics(_view(spark, data_dir))
 
@@ -70,6 +75,10 @@ FILTER_SIGNALS_SQL = f"""
 SELECT * FROM ({SIGNALS_WITH_BIOLOGIC_FLAG_SQL}) v
 WHERE prr >= 2 AND coalesce(ror, 0) >= 1 AND priority IN ('High', 'Medium')
 """
+SIGNAL_TABLE_SQL = f"""
+SELECT drug, reaction, cases, prr, prr_lower, prr_upper, ror, ror_lower, ror_upper, priority, is_biologic
+FROM ({FILTER_SIGNALS_SQL}) v
+"""
 VIEW_METRICS_SQL = f"""
 SELECT count(*) AS signals, count(*) FILTER (WHERE priority = 'High') AS high_signals,
   count(DISTINCT drug) AS drugs, count(DISTINCT reaction) AS reactions FROM ({FILTER_SIGNALS_SQL}) v

@@ -31,6 +31,7 @@ CASES = {
         exploration.outcome_distribution_serious, exploration.OUTCOME_DISTRIBUTION_SERIOUS_SQL),
     "outcome_by_age_group": (exploration.outcome_by_age_group, exploration.OUTCOME_BY_AGE_GROUP_SQL),
     "annual_trend": (exploration.annual_trend, exploration.ANNUAL_TREND_SQL),
+    "annual_trend_pivot": (exploration.annual_trend_pivot, exploration.ANNUAL_TREND_PIVOT_SQL),
     "quarterly_trend": (exploration.quarterly_trend, exploration.QUARTERLY_TREND_SQL),
     "outcome_by_drug_class": (exploration.outcome_by_drug_class, exploration.OUTCOME_BY_DRUG_CLASS_SQL),
     "sex_distribution": (exploration.sex_distribution, exploration.SEX_DISTRIBUTION_SQL),
@@ -56,6 +57,7 @@ CASES = {
     "series_peak": (trends.series_peak, trends.SERIES_PEAK_SQL),
     "quarter_over_quarter_change": (trends.quarter_over_quarter_change, trends.QUARTER_OVER_QUARTER_CHANGE_SQL),
     "signals_with_biologic_flag": (review.signals_with_biologic_flag, review.SIGNALS_WITH_BIOLOGIC_FLAG_SQL),
+    "signal_table": (review.signal_table, review.SIGNAL_TABLE_SQL),
     "filter_signals": (review.filter_signals, review.FILTER_SIGNALS_SQL),
     "view_metrics": (review.view_metrics, review.VIEW_METRICS_SQL),
     "drug_top_reactions": (review.drug_top_reactions, review.DRUG_TOP_REACTIONS_SQL),
@@ -101,7 +103,8 @@ def duck_odd(odd_dir):
 
 ODD_CASES = ["clean_reports_notebook", "clean_reports_module", "detect_signals_notebook", "detect_signals_module",
              "unparsed_dates", "null_profile", "field_profile", "lost_serious_followups", "cleaning_audit_notebook",
-             "outcome_by_age_group", "dataset_summary", "signals_by_year", "append_clean_batch"]
+             "outcome_by_age_group", "dataset_summary", "signals_by_year", "append_clean_batch", "annual_trend_pivot",
+             "signal_table", "pair_ratios", "series_peak"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
