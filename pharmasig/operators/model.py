@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pharmasig.options import Preset, preset
+from pharmasig.sources.workspace import checkpointed
 
 ENCODED = (("sex_enc", "sex", "UNKNOWN"), ("age_enc", "age_group", "Unknown"))
 TOP_K = 20
@@ -51,20 +52,44 @@ COEF_SCHEMA = T.StructType(
 )
 
 
+def value_counts(clean: DataFrame, specs: "list[tuple[str, F.Column]]") -> DataFrame:
+    """Rows per (column_name, value) for several columns in one aggregation.
+
+    Each row is expanded into one (column, value) entry per spec and counted
+    with a partial aggregation, so one scan serves every column and a value
+    that fills a third of the table costs one partial count per task.  The
+    result is bounded by the columns' vocabularies, not by the row count.
+    """
+    entries = F.array(
+        *[F.struct(F.lit(name).alias("column_name"), v.cast("string").alias("value")) for name, v in specs]
+    )
+    return clean.select(F.inline(entries)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _encoding_specs() -> "list[tuple[str, F.Column]]":
+    return [(col, F.coalesce(F.col(col).cast("string"), F.lit(fill))) for _, col, fill in ENCODED]
+
+
+def _vocabulary_specs(p: Preset) -> "list[tuple[str, F.Column]]":
+    if p.unknown_in_vocabulary:
+        return [(col, F.coalesce(F.col(col), F.lit("UNKNOWN"))) for col in ("drug", "reaction")]
+    return [(col, F.col(col)) for col in ("drug", "reaction")]
+
+
+def ordinal_encodings_from_counts(counts: DataFrame) -> DataFrame:
+    """Codes of sex and age-group texts from a :func:`value_counts` table."""
+    parts = counts.filter(F.col("column_name").isin([col for _, col, _ in ENCODED]))
+    w = Window.partitionBy("column_name").orderBy("value")
+    return parts.select("column_name", "value", (F.dense_rank().over(w) - 1).cast("int").alias("code"), "rows")
+
+
 def ordinal_encodings(clean: DataFrame) -> DataFrame:
     """Codes of sex and age-group texts: 0-based rank in ascending byte order.
 
     Nulls become 'UNKNOWN' (sex) or 'Unknown' (age group) first; ``rows``
     counts clean rows per value.  Ranking runs over the aggregated values.
     """
-    parts = None
-    for _, col, fill in ENCODED:
-        part = clean.groupBy(F.coalesce(F.col(col).cast("string"), F.lit(fill)).alias("value")).agg(
-            F.count(F.lit(1)).alias("rows")
-        ).withColumn("column_name", F.lit(col))
-        parts = part if parts is None else parts.unionByName(part)
-    w = Window.partitionBy("column_name").orderBy("value")
-    return parts.select("column_name", "value", (F.dense_rank().over(w) - 1).cast("int").alias("code"), "rows")
+    return ordinal_encodings_from_counts(value_counts(clean, _encoding_specs()))
 
 
 def _safe_name(prefix: str, value: F.Column, style: str) -> F.Column:
@@ -75,27 +100,22 @@ def _safe_name(prefix: str, value: F.Column, style: str) -> F.Column:
     return F.concat(F.lit(prefix), body)
 
 
-def _top_values(clean: DataFrame, col: str, k: int, unknown: bool) -> DataFrame:
-    v = F.coalesce(F.col(col), F.lit("UNKNOWN")) if unknown else F.col(col)
-    counted = clean.select(v.alias("value")).filter(F.col("value").isNotNull()).groupBy("value").count()
-    return counted.orderBy(F.desc("count"), F.asc("value")).limit(k)
-
+def _top_values(counts: DataFrame, col: str, k: int) -> DataFrame:
+    counted = counts.filter((F.col("column_name") == col) & F.col("value").isNotNull())
+    return counted.select("value", F.col("rows").alias("count")).orderBy(F.desc("count"), F.asc("value")).limit(k)
 
-def feature_vocabulary(clean: DataFrame, p: "Preset | str | None" = None, k: int = TOP_K) -> DataFrame:
-    """Feature names in model order: encodings, ``drug_*`` then ``rxn_*`` indicators.
 
-    Names are made safe per the preset; a name equal to an earlier one gets
-    the suffix ``_2``, ``_3`` and so on.
-    """
+def feature_vocabulary_from_counts(counts: DataFrame, p: "Preset | str | None" = None, k: int = TOP_K) -> DataFrame:
+    """:func:`feature_vocabulary` from a :func:`value_counts` table of drug and reaction."""
     p = preset(p)
-    spark = clean.sparkSession
+    spark = counts.sparkSession
     fixed = spark.createDataFrame(
         [(0, "sex_enc", "sex", None), (1, "age_enc", "age_group", None), (2, "bio_enc", "is_biologic", None)],
         VOCAB_SCHEMA,
     )
     blocks = []
     for offset, (col, prefix) in enumerate((("drug", "drug_"), ("reaction", "rxn_"))):
-        top = _top_values(clean, col, k, p.unknown_in_vocabulary)
+        top = _top_values(counts, col, k)
         w = Window.orderBy(F.desc("count"), F.asc("value"))  # over at most k aggregated rows
         blocks.append(
             top.select(
@@ -121,6 +141,17 @@ def feature_vocabulary(clean: DataFrame, p: "Preset | str | None" = None, k: int
     )
 
 
+def feature_vocabulary(clean: DataFrame, p: "Preset | str | None" = None, k: int = TOP_K) -> DataFrame:
+    """Feature names in model order: encodings, ``drug_*`` then ``rxn_*`` indicators.
+
+    Names are made safe per the preset; a name equal to an earlier one gets
+    the suffix ``_2``, ``_3`` and so on.  Drug and reaction counts come from
+    one aggregation.
+    """
+    p = preset(p)
+    return feature_vocabulary_from_counts(value_counts(clean, _vocabulary_specs(p)), p, k)
+
+
 def model_frame(clean: DataFrame, vocabulary: list, encodings: DataFrame) -> DataFrame:
     """Weighted design table: one row per distinct (features, target) with its row count.
 
@@ -190,9 +221,12 @@ def outcome_model(clean: DataFrame, p: "Preset | str | None" = None, k: int = TO
     """Coefficient and odds ratio per feature, in vocabulary order (no intercept row)."""
     p = preset(p)
     spark: SparkSession = clean.sparkSession
-    vocab_rows = feature_vocabulary(clean, p, k).orderBy("position").collect()
+    # One scan counts drugs, reactions, sexes and age groups; the vocabulary
+    # and the encodings both read the checkpointed counts.
+    counts = checkpointed(value_counts(clean, _vocabulary_specs(p) + _encoding_specs()))
+    vocab_rows = feature_vocabulary_from_counts(counts, p, k).orderBy("position").collect()
     vocabulary = [(r.position, r.feature, r.source_column, r.source_value) for r in vocab_rows]
-    design = model_frame(clean, vocabulary, ordinal_encodings(clean)).persist()
+    design = model_frame(clean, vocabulary, ordinal_encodings_from_counts(counts)).persist()
     try:
         rows = design.count()  # fills the cache with the aggregation's full parallelism
         fit_input = design.coalesce(max(1, math.ceil(rows / FIT_ROWS_PER_PARTITION)))
