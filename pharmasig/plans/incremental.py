@@ -27,8 +27,12 @@ from pharmasig.options import NOTEBOOK, Preset, preset
 from pharmasig.plans.inputs import keywords_for, raw_reports, workspace
 from pharmasig.sources.stored import read_table, write_table
 from pharmasig.sources.versions import latest_version, version_path
+from pharmasig.sources.workspace import checkpointed
 
 MERGE_KEYS = ("_k_report", "_k_drug", "_k_reaction")
+# Most distinct report ids of a batch that are broadcast to split the stored
+# table (8-byte ids: about 16 MB before hashing).
+MAX_BROADCAST_REPORTS = 2_000_000
 
 
 def _keyed(df: DataFrame) -> DataFrame:
@@ -50,12 +54,31 @@ def clean_batch(raw_batch: DataFrame, keywords, p: "Preset | str | None" = None)
     return finish_clean(deduplicate(prepared), p)
 
 
-def merge_clean(stored: DataFrame, raw_batch: DataFrame, keywords, p: "Preset | str | None" = None) -> DataFrame:
-    """Upsert a raw batch into clean rows: smallest line number per triple wins."""
+def merge_clean(stored: DataFrame, raw_batch: DataFrame, keywords, p: "Preset | str | None" = None,
+                max_broadcast_reports: int = MAX_BROADCAST_REPORTS) -> DataFrame:
+    """Upsert a raw batch into clean rows: smallest line number per triple wins.
+
+    Only stored rows of reports that occur in the batch can change, so when
+    the batch's distinct report ids are few enough (counted, at most
+    ``max_broadcast_reports``) they are broadcast: the stored table is split
+    by a map-side semi and anti join, and only the matched rows are shuffled
+    with the batch for deduplication.  The rest is written back untouched,
+    not shuffled.  A batch with more reports falls back to deduplicating the
+    whole union.  The stored table holds one row per key, as every clean and
+    merge run leaves it, so unmatched rows need no deduplication.
+    """
     p = preset(p)
-    incoming = clean_batch(raw_batch, keywords, p)
-    both = _keyed(stored.select(*clean_columns(p))).unionByName(_keyed(incoming))
-    return deduplicate(both, MERGE_KEYS, "line_no").drop(*MERGE_KEYS)
+    incoming = _keyed(checkpointed(clean_batch(raw_batch, keywords, p)))
+    current = _keyed(stored.select(*clean_columns(p)))
+    reports = incoming.select(F.col("report_id").alias("_batch_report")).distinct()
+    if reports.count() > max_broadcast_reports:
+        return deduplicate(current.unionByName(incoming), MERGE_KEYS, "line_no").drop(*MERGE_KEYS)
+    hit = F.col("report_id").eqNullSafe(F.col("_batch_report"))
+    reports = F.broadcast(reports)
+    untouched = current.join(reports, hit, "left_anti")
+    touched = current.join(reports, hit, "left_semi")
+    merged = deduplicate(touched.unionByName(incoming), MERGE_KEYS, "line_no")
+    return untouched.unionByName(merged).drop(*MERGE_KEYS)
 
 
 class VersionedCleanTables:

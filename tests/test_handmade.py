@@ -210,3 +210,28 @@ def test_series_from_quarterly_counts_equals_series_from_rows(spark):
     # the module keeps undated rows under 'NaT'; the notebook drops them
     module = {(r.drug, r.quarter): r.cases for r in T.series_from_quarterly(T.quarterly_pairs(serious), tracked, MODULE).collect()}
     assert module[("A", "NaT")] == 1 and module[("B", "NaT")] == 1 and module[("A", "2016Q1")] == 2
+
+
+def test_merge_of_a_batch_equals_a_full_clean_on_both_paths(spark):
+    from pharmasig.plans.incremental import merge_clean
+
+    def row(line, report, drug, rxn, fatal, month=1):
+        return (line, report, "2016-02-01", drug, rxn, fatal, 0, 0, 0, 40.0, 70.0, "2", "Adult", "m", "US", "ORAL",
+                "1", dt.datetime(2020, month, 1))
+
+    # Made-up loads. The second one brings an earlier line of report 1's triple,
+    # a copy of report 2's row, an empty drug matching report 3's blank one and
+    # a new report; report 4 is not in it.
+    first = [row(5, 1, "ALPHA", "RASH", 0), row(6, 2, "BETA", "COUGH", 1), row(7, 3, "  ", "RASH", 1),
+             row(8, 4, "GAMMA", "GOUT", 0)]
+    second = [row(1, 1, "ALPHA", "RASH", 1, 2), row(6, 2, "BETA", "COUGH", 1, 2), row(10, 3, "", "RASH", 0, 2),
+              row(9, 5, "DELTA", "FEVER", 1, 2)]
+    raw1 = spark.createDataFrame(first, MENTIONS_SCHEMA)
+    raw2 = spark.createDataFrame(second, MENTIONS_SCHEMA)
+    stored = clean_reports(raw1, ["ZZZ"], NOTEBOOK)
+    want = sorted((tuple(r) for r in clean_reports(raw1.unionByName(raw2), ["ZZZ"], NOTEBOOK).collect()), key=repr)
+    for limit in (0, 100):  # 0 forces the whole-table deduplication
+        merged = merge_clean(stored, raw2, ["ZZZ"], NOTEBOOK, max_broadcast_reports=limit)
+        assert sorted((tuple(r) for r in merged.collect()), key=repr) == want, limit
+    kept = {r.report_id: r.line_no for r in merge_clean(stored, raw2, ["ZZZ"], NOTEBOOK).collect()}
+    assert kept == {1: 1, 2: 6, 3: 7, 4: 8, 5: 9}
