@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution (runtime
 # join choice, partition coalescing, skew splitting) and Arrow transfer.
+# Spark deletes the checkpoint files of count tables once nothing refers to
+# them, so a long-lived session does not fill the shared checkpoint folder.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -14,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
