@@ -100,35 +100,34 @@ def _safe_name(prefix: str, value: F.Column, style: str) -> F.Column:
     return F.concat(F.lit(prefix), body)
 
 
-def _top_values(counts: DataFrame, col: str, k: int) -> DataFrame:
-    counted = counts.filter((F.col("column_name") == col) & F.col("value").isNotNull())
-    return counted.select("value", F.col("rows").alias("count")).orderBy(F.desc("count"), F.asc("value")).limit(k)
-
-
 def feature_vocabulary_from_counts(counts: DataFrame, p: "Preset | str | None" = None, k: int = TOP_K) -> DataFrame:
-    """:func:`feature_vocabulary` from a :func:`value_counts` table of drug and reaction."""
+    """:func:`feature_vocabulary` from a :func:`value_counts` table of drug and reaction.
+
+    The k most frequent values of each column come from one ranking window
+    partitioned by column (ties by value); drug indicators take positions
+    3 onwards, reaction indicators follow the last drug.
+    """
     p = preset(p)
     spark = counts.sparkSession
     fixed = spark.createDataFrame(
         [(0, "sex_enc", "sex", None), (1, "age_enc", "age_group", None), (2, "bio_enc", "is_biologic", None)],
         VOCAB_SCHEMA,
     )
-    blocks = []
-    for offset, (col, prefix) in enumerate((("drug", "drug_"), ("reaction", "rxn_"))):
-        top = _top_values(counts, col, k)
-        w = Window.orderBy(F.desc("count"), F.asc("value"))  # over at most k aggregated rows
-        blocks.append(
-            top.select(
-                (F.lit(3 + offset * 1000) + F.row_number().over(w) - 1).alias("_order"),
-                _safe_name(prefix, F.col("value"), p.feature_names).alias("feature"),
-                F.lit(col).alias("source_column"),
-                F.col("value").alias("source_value"),
-            )
-        )
-    ind = blocks[0].unionByName(blocks[1])
-    pos = Window.orderBy("_order")  # at most 2k rows
-    ind = ind.select(
-        (F.row_number().over(pos) + 2).cast("int").alias("position"), "feature", "source_column", "source_value"
+    by_count = Window.partitionBy("column_name").orderBy(F.desc("rows"), F.asc("value"))
+    top = (
+        counts.filter(F.col("column_name").isin("drug", "reaction") & F.col("value").isNotNull())
+        .withColumn("rank", F.row_number().over(by_count))
+        .filter(F.col("rank") <= k)
+    )
+    is_drug = F.col("column_name") == "drug"
+    drugs = top.filter(is_drug).agg(F.count(F.lit(1))).scalar()
+    ind = top.select(
+        (F.col("rank") + 2 + F.when(is_drug, F.lit(0)).otherwise(drugs)).cast("int").alias("position"),
+        F.when(is_drug, _safe_name("drug_", F.col("value"), p.feature_names))
+        .otherwise(_safe_name("rxn_", F.col("value"), p.feature_names))
+        .alias("feature"),
+        F.col("column_name").alias("source_column"),
+        F.col("value").alias("source_value"),
     )
     allf = fixed.unionByName(ind)
     dup = Window.partitionBy("feature").orderBy("position")

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from pharmasig.plans import cleaning, exploration, review, signals, trends
+from pharmasig.plans import cleaning, exploration, model, review, signals, trends
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -28,6 +28,9 @@ JOBS = {
     "cleaning_audit": cleaning.cleaning_audit_notebook,
     "followup_flag_changes": cleaning.followup_flag_changes,
     "load_delay_profile": cleaning.load_delay_profile,
+    "feature_vocabulary": model.feature_vocabulary_notebook,
+    "feature_vocabulary_module": model.feature_vocabulary_module,
+    "ordinal_encodings": model.ordinal_encodings,
 }
 
 

@@ -104,7 +104,8 @@ def duck_odd(odd_dir):
 ODD_CASES = ["clean_reports_notebook", "clean_reports_module", "detect_signals_notebook", "detect_signals_module",
              "unparsed_dates", "null_profile", "field_profile", "lost_serious_followups", "cleaning_audit_notebook",
              "outcome_by_age_group", "dataset_summary", "signals_by_year", "append_clean_batch", "annual_trend_pivot",
-             "signal_table", "pair_ratios", "series_peak"]
+             "signal_table", "pair_ratios", "series_peak", "feature_vocabulary_notebook", "feature_vocabulary_module",
+             "ordinal_encodings"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
