@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pharmasig.operators import disproportion as D
 from pharmasig.operators import trends as T
@@ -56,14 +57,16 @@ def tracked_signals_module(spark: SparkSession, data_dir: str, n: int = 50) -> D
 
 
 def pair_series(spark: SparkSession, data_dir: str, drug: str | None = None, reaction: str | None = None) -> DataFrame:
-    """One pair's series; by default the first tracked pair."""
-    ts = series_view(spark, data_dir, NOTEBOOK)
-    if drug is None or reaction is None:
-        first = tracked_signals_notebook(spark, data_dir).orderBy("drug", "reaction").first()
-        if first is None:
-            return ts.limit(0).select("quarter", "cases")
-        drug, reaction = first.drug, first.reaction
-    return T.pair_series(ts, drug, reaction)
+    """One pair's series; by default the first tracked pair by drug, then reaction.
+
+    The default pair is picked inside the plan (a one-row broadcast semi
+    join), so detection runs once and nothing waits on the driver.
+    """
+    signals, ts = signals_and_series(serious_view(spark, data_dir, NOTEBOOK), NOTEBOOK)
+    if drug is not None and reaction is not None:
+        return T.pair_series(ts, drug, reaction)
+    first = T.tracked_signals(signals, NOTEBOOK).orderBy("drug", "reaction").limit(1).select(*T.PAIR)
+    return ts.join(F.broadcast(first), list(T.PAIR), "left_semi").orderBy("quarter").select("quarter", "cases")
 
 
 def rolling_cases(spark: SparkSession, data_dir: str) -> DataFrame:
