@@ -92,3 +92,26 @@ def test_cells_read_the_stored_pair_table_not_the_rows(spark, small_dir):
     scans = [n for n in _nodes(df) if n.nodeName().startswith("Scan") and "parquet" in n.toString().lower()]
     assert not scans, [n.toString() for n in scans]
     assert df.count() > 0
+
+
+def test_merge_does_not_shuffle_stored_rows_outside_the_batch(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from pharmasig.operators.cleaning import clean_reports
+    from pharmasig.options import NOTEBOOK
+    from pharmasig.plans import incremental
+    from pharmasig.plans.inputs import keywords_for, raw_reports
+
+    raw = raw_reports(spark, small_dir, NOTEBOOK)
+    keywords = keywords_for(spark, small_dir, NOTEBOOK)
+    cut = incremental.utc_instant("2021-01-01 00:00:00")
+    path = os.path.join(scratch_dir, "stored")
+    clean_reports(raw.filter(F.col("load_ts") < cut), keywords, NOTEBOOK).write.parquet(path)
+    merged = incremental.merge_clean(spark.read.parquet(path), raw.filter(~(F.col("load_ts") < cut)), keywords,
+                                     NOTEBOOK)
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    # the anti join that passes untouched rows through sits right on the stored scan
+    anti = [line for line in plan.splitlines() if "LeftAnti" in line]
+    assert anti and all("BroadcastHashJoin" in line for line in anti), plan
+    below = plan.split("LeftAnti", 1)[1].splitlines()[1]
+    assert "FileScan parquet" in below and "stored" in below, plan
