@@ -115,3 +115,12 @@ def test_merge_does_not_shuffle_stored_rows_outside_the_batch(spark, small_dir,
     assert anti and all("BroadcastHashJoin" in line for line in anti), plan
     below = plan.split("LeftAnti", 1)[1].splitlines()[1]
     assert "FileScan parquet" in below and "stored" in below, plan
+
+
+@pytest.mark.parametrize("job", [trends.rolling_cases, trends.series_peak, trends.pair_series])
+def test_series_read_the_quarterly_counts_not_the_rows(spark, small_dir, job):
+    # Detection and the series share one checkpointed (drug, reaction, quarter)
+    # table, so the raw extract is scanned once, while that table is built.
+    df = job(spark, small_dir)
+    scans = [n for n in _nodes(df) if n.nodeName().startswith("Scan") and "parquet" in n.toString().lower()]
+    assert not scans, [n.toString() for n in scans]
