@@ -221,22 +221,3 @@ def outcome_by_sex(df: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("reports"))
         .withColumn("outcome_label", outcome_label("outcome_code"))
     )
-
-
-def cleaning_audit(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Row counts of named stages with rows removed relative to the previous stage.
-
-    ``stages`` is a list of (name, one-row DataFrame with a ``rows`` column).
-    """
-    rows = None
-    for i, (name, counted) in enumerate(stages):
-        r = counted.select(F.lit(i).alias("_pos"), F.lit(name).alias("stage"), F.col("rows").cast("long"))
-        rows = r if rows is None else rows.unionByName(r)
-    from pyspark.sql import Window
-
-    w = Window.orderBy("_pos")  # a handful of one-row stages
-    return rows.select(
-        "stage",
-        "rows",
-        F.coalesce(F.lag("rows").over(w) - F.col("rows"), F.lit(0)).cast("long").alias("removed"),
-    )
