@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pharmasig.sources.workspace import checkpointed
+from pharmasig.llm.tables import stored
 
 
 def _star(links: DataFrame, larger: bool) -> DataFrame:
@@ -26,10 +26,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of node numbers. Links of a node to itself and
     null ends don't count. Each round shortens the paths to the smallest node,
     so the rounds grow with the logarithm of the longest path; every round is
-    checkpointed and reads only the links left by the one before.
+    stored and reads only the links left by the one before.
     """
     a, b = links.columns[:2]
-    now = checkpointed(links.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a <> b").distinct())
+    now = stored(links.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a <> b").distinct())
     total = F.struct(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
     before = None
     while True:
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             break
         before = state
-        now = checkpointed(_star(_star(now, larger=True), larger=False))
+        now = stored(_star(_star(now, larger=True), larger=False))
     nodes = now.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
     tops = nodes.select(F.col("component").alias("node"), "component").distinct()
     return nodes.union(tops)

@@ -15,14 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pharmasig.llm.tables import build_screen, passes, stored
 from pharmasig.llm.words import ALPHANUMERIC, Words, grams, slices, split_words
-from pharmasig.sources.workspace import checkpointed
 
 # Words of a fingerprint's run; shorter windows are their own run.
 RUN_WORDS = 5
-# Bits of the table that screens document windows. Its size is fixed; more items
-# let more windows through to the join, which decides.
-SCREEN_BITS = 23
 
 _FOUND = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("mark", pa.int64()), ("passage", pa.int64())])
 
@@ -44,10 +41,6 @@ def _windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return rows, inside, least, whole
 
 
-def _slot(marks: np.ndarray) -> np.ndarray:
-    return (marks >> np.uint64(64 - SCREEN_BITS)).astype(np.int64)
-
-
 def _item_windows(items: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -57,11 +50,11 @@ def _item_windows(items: DataFrame, length: int) -> DataFrame:
                 mine = np.ones(len(rows), bool) if n == length else words.counts[rows] == n
                 ids = batch.column("item_id").take(pa.array(rows[mine]))
                 yield pa.record_batch({
-                    "item_id": ids, "length": pa.array(np.full(len(ids), n)), "slot": pa.array(_slot(marks[mine]) + 1),
+                    "item_id": ids, "length": pa.array(np.full(len(ids), n)),
                     "mark": pa.array(marks[mine].view(np.int64)), "passage": pa.array(passages[mine].view(np.int64)),
                 })
 
-    return items.select(F.col("item_id").cast("string"), "text").mapInArrow(run, "item_id string, length long, slot long, mark long, passage long")
+    return items.select(F.col("item_id").cast("string"), "text").mapInArrow(run, "item_id string, length long, mark long, passage long")
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
@@ -75,22 +68,17 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, length: int = 10) -> Da
     an empty ``items`` table, give no hits. Items without an id are found but not named.
     Other columns are ignored.
     """
-    tests = checkpointed(_item_windows(items, length))
-    blocks = tests.groupBy(F.bitmap_bucket_number("slot").alias("block"), "length").agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-    screens: dict[int, np.ndarray] = {}
-    for row in blocks.collect():  # 4 kB for each block of the screens at most
-        bits = screens.setdefault(row.length, np.zeros((1 << SCREEN_BITS) // 8, np.uint8))
-        start = (row.block - 1) * 4096
-        bits[start : start + 4096] = np.frombuffer(row.bits, np.uint8)
+    tests = stored(_item_windows(items, length))
+    lengths = sorted(r.length for r in tests.select("length").distinct().collect())  # ``length`` of them at most
+    screen = docs.sparkSession.sparkContext.broadcast(build_screen(tests.select("mark")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch.column("text"), ALPHANUMERIC)
             found = [np.zeros((5, 0), np.int64)]
-            for n, bits in screens.items():
+            for n in lengths:
                 rows, start, marks, passages = _windows(words, n)
-                slot = _slot(marks)
-                at = np.flatnonzero((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1)
+                at = np.flatnonzero(passes(screen.value, marks))
                 found.append(np.stack([rows[at], start[at], np.full(len(at), n), marks[at].view(np.int64), passages[at].view(np.int64)]))
             every = np.concatenate(found, axis=1)
             every = every[:, np.argsort(every[0], kind="stable")]
@@ -99,9 +87,9 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, length: int = 10) -> Da
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_words": pa.array(words.counts, pa.int64()), "found": pa.ListArray.from_arrays(pa.array(offsets), hits)})
 
     schema = "doc_id long, n_words long, found array<struct<start: long, length: long, mark: long, passage: long>>"
-    rows = checkpointed(docs.select("doc_id", "text").mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()))
+    rows = stored(docs.select("doc_id", "text").mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()))
     passages = tests.groupBy("mark", "passage", "length").agg(F.collect_set("item_id").alias("ids"))
-    hits = checkpointed(rows.select("row", F.inline("found")).join(passages, ["mark", "passage", "length"]).select("row", "start", (F.col("start") + F.col("length")).alias("end"), "ids"))
+    hits = stored(rows.select("row", F.inline("found")).join(passages, ["mark", "passage", "length"]).select("row", "start", (F.col("start") + F.col("length")).alias("end"), "ids"))
     before = F.max("end").over(Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1))
     fresh = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(before, F.lit(0))))
     words = hits.withColumn("fresh", fresh).groupBy("row").agg(F.sum("fresh").alias("n_hit"), F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))

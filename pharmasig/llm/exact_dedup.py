@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pharmasig.llm.tables import stored
 from pharmasig.llm.words import mix
-from pharmasig.sources.workspace import checkpointed
 
 # Digests in a bucket, about; one bucket and its filter are in memory at once.
 BUCKET_ROWS = 5_000
@@ -124,13 +124,13 @@ def deduplicate(archive: DataFrame, arriving: DataFrame) -> DataFrame:
     doc_id that stays, each with the group's longest text is marked kept. Other columns
     are ignored.
     """
-    old, new = checkpointed(text_digests(archive)), checkpointed(text_digests(arriving))
+    old, new = stored(text_digests(archive)), stored(text_digests(arriving))
     buckets = max(1, old.count() // BUCKET_ROWS)
-    snapshot, batch = checkpointed(_groups(old, buckets)), checkpointed(_groups(new, buckets))
+    snapshot, batch = stored(_groups(old, buckets)), stored(_groups(new, buckets))
     known = screen(batch, snapshot_filters(snapshot))
     # The exact digests decide; what isn't in the archive forms groups of its own.
     seen = batch.join(known, "text_sha256", "left_semi").join(snapshot.select("text_sha256"), "text_sha256", "left_semi")
-    seen = checkpointed(seen.select("text_sha256", F.col("rows").alias("more"), F.col("best").alias("other")))
+    seen = stored(seen.select("text_sha256", F.col("rows").alias("more"), F.col("best").alias("other")))
     grown = snapshot.join(seen, "text_sha256", "left").select("text_sha256", (F.col("rows") + F.coalesce("more", F.lit(0))).alias("rows"), F.least("best", "other").alias("best"))
     groups = grown.union(batch.join(seen, "text_sha256", "left_anti").select("text_sha256", "rows", "best"))
     return old.union(new).join(groups, "text_sha256").select(

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pharmasig.sources.workspace import checkpointed
+from pharmasig.llm.tables import stored
 
 # Steps of the rank in which words are first added up, so that no task sorts a whole source.
 STEPS = 1024
@@ -63,7 +63,7 @@ def _fill(rows: DataFrame, sources: DataFrame, k: int) -> DataFrame:
     fits = rows.join(sources.select("place", gap), "place").filter(~_taken(k) & (F.col("size") <= gap))
     fits = fits.withColumn("step", F.floor(F.col("rank") * STEPS))
     steps = fits.groupBy("place", "step", gap).agg(F.sum("size").alias("words"), F.max("rank").alias("top"))
-    steps = checkpointed(steps.withColumn("sum", F.sum("words").over(Window.partitionBy("place").orderBy("step"))))
+    steps = stored(steps.withColumn("sum", F.sum("words").over(Window.partitionBy("place").orderBy("step"))))
     whole = steps.filter(F.col("sum") <= gap).select("place", F.col("top").alias("upto"), "sum")
     # The first step that doesn't fit as a whole is taken up to the last document that does.
     edge = steps.filter(F.col("sum") > gap).groupBy("place").agg(F.min(F.struct("step", (F.col("sum") - F.col("words")).alias("before"))).alias("edge")).select("place", "edge.*")
@@ -97,7 +97,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: i
     sources = source_targets(sources, weights, most)
     whole = F.coalesce(F.floor(F.col("target") / F.col("source_size") + 1e-9), F.lit(0))
     sources = sources.withColumn("whole", whole).withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size")))
-    sources = checkpointed(sources.withColumn("gap0", F.col("rest")))
+    sources = stored(sources.withColumn("gap0", F.col("rest")))
     few = sources.count() <= BROADCAST_SOURCES
 
     def with_source(table: DataFrame, columns: DataFrame) -> DataFrame:
@@ -105,11 +105,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: i
         return table.join(F.broadcast(columns) if few else columns, F.col("source").eqNullSafe(F.col("_source")))
 
     figures = sources.select("source", "place", "source_size", "source_rows", "rest")
-    ranked = checkpointed(with_source(rows.drop("row"), figures).select("place", "size", _rank(seed).alias("rank")))
+    ranked = stored(with_source(rows.drop("row"), figures).select("place", "size", _rank(seed).alias("rank")))
     for k in range(PASSES):
         tried = sources.select("place", *[c for c in sources.columns if c.startswith(("gap", "upto"))])
         left = ranked.join(F.broadcast(tried.drop(f"gap{k}")) if few else tried.drop(f"gap{k}"), "place")
-        sources = checkpointed(_fill(left, sources, k))
+        sources = stored(_fill(left, sources, k))
     out = with_source(rows, sources).withColumn("rank", _rank(seed))
     copies = F.col("whole") + _taken(PASSES).cast("long")
     return out.withColumn("copies", copies).select("row.*", *new)

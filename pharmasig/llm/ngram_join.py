@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pharmasig.llm.components import connected_components
+from pharmasig.llm.tables import build_screen, passes, stored
 from pharmasig.llm.words import BETWEEN_SPACES, distinct, grams, lists, slices, split_words
-from pharmasig.sources.workspace import checkpointed
 
 # Slots of the table of n-gram frequencies. Its size is fixed: n-grams that share
 # a slot are only ordered less well, which costs time but no link.
@@ -87,19 +87,44 @@ def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, d1 long, d2 long, prefix array<long>")
 
 
-def _sets(docs: DataFrame, n: int) -> DataFrame:
-    """The whole set of each document."""
+def _shared_grams(classes: DataFrame) -> DataFrame:
+    """The entries of all prefixes whose n-gram another prefix may have too: ``mark``, ``n_shingles``, ``head``, ``place``, ``gram``."""
+    grams_of = classes.select(F.explode("prefix").alias("gram")).groupBy("gram").count().filter("count > 1").select("gram")
+    screen = classes.sparkSession.sparkContext.broadcast(build_screen(grams_of))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column("prefix")
+            ends = prefix.offsets.to_numpy()
+            found = prefix.values.to_numpy()[ends[0] : ends[-1]]
+            rows = np.repeat(np.arange(batch.num_rows), np.diff(ends))
+            at = np.flatnonzero(passes(screen.value, found.view(np.uint64)))
+            rest = batch.select(["n_shingles", "mark", "head"]).take(pa.array(rows[at]))
+            yield pa.record_batch([*rest.columns, pa.array(at - (ends[:-1] - ends[0])[rows[at]]), pa.array(found[at])], [*rest.schema.names, "place", "gram"])
+
+    return classes.select("n_shingles", "mark", "head", "prefix").mapInArrow(run, "n_shingles long, mark long, head long, place long, gram long")
+
+
+def _sets(docs: DataFrame, n: int, wanted: DataFrame) -> DataFrame:
+    """The whole sets of the documents whose doc_id is in the only column of ``wanted``, and of a few others."""
+    screen = docs.sparkSession.sparkContext.broadcast(build_screen(wanted.select(F.xxhash64(wanted.columns[0]))))
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            batch = batch.filter(pa.array(passes(screen.value, batch.column("key").to_numpy().view(np.uint64))))
+            if not batch.num_rows:
+                continue
             found, rows = distinct(*grams(split_words(batch.column("text"), BETWEEN_SPACES), n))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "grams": lists(found.view(np.int64), rows, batch.num_rows)})
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, grams array<long>")
+    return docs.mapInArrow(run, "doc_id long, grams array<long>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets are similar enough."""
+def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of documents whose whole sets are similar enough; only their sets are made."""
+    pairs = stored(pairs)
+    sets = stored(_sets(docs, n, pairs.select("a").union(pairs.select("b"))))
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     return (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a")), "a")
@@ -122,19 +147,19 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     is returned with a null component unless its set equals that of a row with one.
     Rows that repeat a doc_id count as one document. Other columns are ignored.
     """
-    rows = checkpointed(_prefixes(docs, n, percent))
+    rows = stored(_prefixes(docs, n, percent))
     classes = (
         rows.filter("n_shingles > 0").groupBy("n_shingles", "d1", "d2")
         .agg(F.min("doc_id").alias("doc"), F.first("prefix").alias("prefix"))
     )
-    classes = checkpointed(classes.withColumn("mark", F.xxhash64("prefix")))
+    classes = stored(classes.withColumn("mark", F.xxhash64("prefix")))
     members = classes.filter("doc is not null").select("n_shingles", "mark", "doc")
-    groups = classes.filter("doc is not null").groupBy("n_shingles", "mark").agg(
+    groups = stored(classes.filter("doc is not null").groupBy("n_shingles", "mark").agg(
         F.min("doc").alias("head"), F.count("*").alias("members"), F.first("prefix").alias("prefix")
-    )
-    entries = groups.select("n_shingles", "mark", "head", "members", F.posexplode("prefix").alias("place", "gram"))
+    ))
+    entries = stored(_shared_grams(groups))
     busy = entries.groupBy("gram").agg(F.count("*").alias("groups"), F.min(F.struct("place", "n_shingles", "head", "mark")).alias("lead")).filter("groups > 1")
-    entries = checkpointed(entries.join(busy, "gram"))
+    entries = stored(entries.join(busy, "gram"))
 
     # The shared n-gram is the first that both sets have in common, or another does better.
     def may_link(x: str, y: str) -> F.Column:
@@ -143,16 +168,15 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     suspects = entries.select(F.col("head").alias("doc")).union(groups.filter("members > 1").select("head")).distinct()
     suspects = members.join(groups.select("n_shingles", "mark", "head"), ["n_shingles", "mark"]).join(suspects.withColumnRenamed("doc", "head"), "head")
-    suspects = checkpointed(suspects.select("doc", "head", "n_shingles", "mark"))
-    sets = checkpointed(_sets(docs.select("doc_id", "text").join(suspects.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi"), n))
+    suspects = stored(suspects.select("doc", "head", "n_shingles", "mark"))
 
     # First join: each member against the leaders that its group meets, and against the head of its group.
     led = entries.alias("x").filter(may_link("x", "lead")).select("head", F.col("lead.head").alias("b")).filter("head <> b").distinct()
     first = suspects.join(led, "head").select(F.col("doc").alias("a"), "b").union(suspects.select(F.col("doc").alias("a"), F.col("head").alias("b")))
-    near = checkpointed(connected_components(_linked(first.filter("a <> b").distinct(), sets, percent)))
+    near = stored(connected_components(_linked(first.filter("a <> b").distinct(), docs, n, percent)))
 
     # Second join: pairs of groups that are not yet known to be in one component.
-    placed = checkpointed(
+    placed = stored(
         suspects.join(near, suspects.doc == near.node, "left").select("doc", "head", F.coalesce("component", "doc").alias("part"))
     )
     parts = placed.groupBy("head").agg(F.min("part").alias("low"), F.max("part").alias("high"))
@@ -172,7 +196,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     left = placed.select(F.col("head").alias("g"), F.col("doc").alias("a"), F.col("part").alias("part_a"))
     right = placed.select(F.col("head").alias("h"), F.col("doc").alias("b"), F.col("part").alias("part_b"))
     second = pairs.join(left, "g").join(right, "h").filter("part_a <> part_b and (g <> h or a < b)").select("a", "b")
-    links = _linked(second, sets, percent)
+    links = _linked(second, docs, n, percent)
     found = connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
     named = classes.join(found, classes.doc == found.node, "left").select("n_shingles", "d1", "d2", F.coalesce("component", "doc").alias("component_id"))

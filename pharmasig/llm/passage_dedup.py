@@ -10,6 +10,7 @@ those that are similar form components, of which the first occurrence stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pharmasig.llm.components import connected_components
+from pharmasig.llm.tables import build_screen, passes, stored
 from pharmasig.llm.words import ALPHANUMERIC, Words, grams, lists, mix, slices, split_words
-from pharmasig.sources.workspace import checkpointed
 
 # Neighbours on each side that a paragraph's first word is compared with: nine words a paragraph on average.
 REACH = 4
 RUN_WORDS = 5
-# At a similarity of 0.8, four bands of two miss 1.7 per cent of all pairs.
-BANDS, BAND_ROWS = 4, 2
-SCREEN_BITS = 26
+# Stands for a missing doc_id.
+NAMELESS = 2**63 - 1
+# At a similarity of 0.8, three bands of one row miss 0.8 per cent of all pairs.
+BANDS = 3
+# Runs from which on two sets can be that similar without being equal.
+NEAR_RUNS = 5
 
 
 def _paragraphs(words: Words) -> Words:
@@ -43,20 +47,27 @@ def _paragraphs(words: Words) -> Words:
     return Words(h, rows, np.bincount(rows))
 
 
-def _keys(runs: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Band keys of each paragraph. The first is of the whole set; short sets have no near matches and no other."""
-    keys = [mix(np.add.reduceat(runs, starts) + sizes.astype(np.uint64))]
-    for band in range(BANDS):
-        key = np.full(len(starts), band + 1, np.uint64)
-        for row in range(BAND_ROWS):
-            least = np.minimum.reduceat(mix(runs ^ np.uint64(0x9E3779B97F4A7C15 * (band * BAND_ROWS + row + 1) % 2**64)), starts)
-            key = key * np.uint64(0xC2B2AE3D27D4EB4F) + least
-        keys.append(mix(key))
-    return np.stack(keys)
+def _keys(runs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The least of the hashes of each paragraph's runs under each band's hash function."""
+    bands = [np.minimum.reduceat(mix(runs ^ np.uint64(0x9E3779B97F4A7C15 * (band + 1) % 2**64)), starts) for band in range(BANDS)]
+    return np.stack([mix(least + np.uint64(band)) for band, least in enumerate(bands)])
 
 
-def _signed(batch: pa.RecordBatch, least_words: int) -> tuple:
-    """Paragraphs of the batch's texts: row of the text, first word, words, runs, where these start, and band keys."""
+class Paragraphs(NamedTuple):
+    """Paragraphs of some texts: row of the text, first word, words, runs and where these start, hash of all runs, and band keys."""
+
+    rows: np.ndarray
+    place: np.ndarray
+    counts: np.ndarray
+    runs: np.ndarray
+    starts: np.ndarray
+    ids: np.ndarray
+    keys: np.ndarray
+    used: np.ndarray
+
+
+def _signed(batch: pa.RecordBatch, least_words: int) -> Paragraphs:
+    """The paragraphs of the batch's texts. Short sets have no near matches, so their only key is of the whole set."""
     words = split_words(batch.column("text"), ALPHANUMERIC)
     parts = _paragraphs(words)
     runs, owner = grams(parts, RUN_WORDS)
@@ -65,10 +76,13 @@ def _signed(batch: pa.RecordBatch, least_words: int) -> tuple:
     begin = np.cumsum(parts.counts) - parts.counts
     rows = words.rows[begin]
     place = begin - (np.cumsum(words.counts) - words.counts)[rows]
-    keys = _keys(runs, starts, sizes) if len(runs) else np.zeros((BANDS + 1, 0), np.uint64)
+    if not len(runs):
+        return Paragraphs(rows, place, parts.counts, runs, starts, runs, np.zeros((BANDS, 0), np.uint64), np.zeros((BANDS, 0), bool))
+    ids, keys = mix(np.add.reduceat(runs, starts) + sizes.astype(np.uint64)), _keys(runs, starts)
     used = np.ones(keys.shape, bool)
-    used[1:] = sizes >= 5
-    return rows, place, parts.counts, runs, starts, keys, used & (words.counts[rows] >= least_words)
+    used[1:] = sizes >= NEAR_RUNS
+    keys[0] = np.where(sizes >= NEAR_RUNS, keys[0], ids)
+    return Paragraphs(rows, place, parts.counts, runs, starts, ids, keys, used & (words.counts[rows] >= least_words))
 
 
 def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20) -> DataFrame:
@@ -83,63 +97,67 @@ def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20)
     be left out. Null, empty and shorter texts have none. Rows without doc_id, and
     rows with the same one, count as one document. Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(F.coalesce("doc_id", F.lit(NAMELESS)).alias("doc_id"), "text")
 
     def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows, _, _, _, _, keys, used = _signed(batch, least_words)
-            ids = batch.column("doc_id").take(pa.array(np.broadcast_to(rows, keys.shape)[used]))
-            yield pa.record_batch({"key": pa.array(keys[used].view(np.int64)), "doc_id": ids})
-
-    everywhere = docs.mapInArrow(band_keys, "key long, doc_id long").groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"), F.count("doc_id").alias("m"))
-    shared = checkpointed(everywhere.filter("a <> b or (m > 0 and m < n)").select("key"))
-    slot = F.shiftrightunsigned("key", 64 - SCREEN_BITS) + 1
-    blocks = shared.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    bits = np.zeros((1 << SCREEN_BITS) // 8, np.uint8)
-    for row in blocks.toLocalIterator():  # 8 MB in all at most
-        bits[(row.block - 1) * 4096 : row.block * 4096] = np.frombuffer(row.bits, np.uint8)
-    screen = docs.sparkSession.sparkContext.broadcast(bits)
+            p = _signed(batch, least_words)
+            ids = batch.column("doc_id").take(pa.array(np.broadcast_to(p.rows, p.keys.shape)[p.used]))
+            yield pa.record_batch({"key": pa.array(p.keys[p.used].view(np.int64)), "doc_id": ids})
+
+    everywhere = docs.mapInArrow(band_keys, "key long, doc_id long").groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    shared = docs.sparkSession.sparkContext.broadcast(build_screen(everywhere.filter("a <> b").select("key")))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows, place, counts, runs, starts, keys, used = _signed(batch, least_words)
-            at = (keys >> np.uint64(64 - SCREEN_BITS)).astype(np.int64)
-            hit = used & ((screen.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)
+            p = _signed(batch, least_words)
+            hit = p.used & passes(shared.value, p.keys)
             mine = np.flatnonzero(hit.any(axis=0))
-            ends = np.append(starts, len(runs))
-            inside = [np.unique(runs[s:e]) for s, e in zip(ends[mine].tolist(), ends[mine + 1].tolist(), strict=True)]
-            order = np.repeat(np.arange(len(mine)), hit[:, mine].sum(axis=0))
+            near = hit[:, mine] & p.used[1, mine]
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id").take(pa.array(rows[mine])), "first_word": pa.array(place[mine], pa.int64()), "n_words": pa.array(counts[mine], pa.int64()),
-                "id": pa.array(keys[0, mine].view(np.int64)), "keys": lists(keys.T[mine][hit.T[mine]].view(np.int64), order, len(mine)),
-                "runs": lists(np.concatenate([np.zeros(0, np.uint64), *inside]).view(np.int64), np.repeat(np.arange(len(mine)), [len(x) for x in inside]), len(mine)),
+                "doc_id": batch.column("doc_id").take(pa.array(p.rows[mine])), "first_word": pa.array(p.place[mine], pa.int64()), "n_words": pa.array(p.counts[mine], pa.int64()),
+                "id": pa.array(p.ids[mine].view(np.int64)), "keys": lists(p.keys.T[mine][near.T].view(np.int64), np.repeat(np.arange(len(mine)), near.sum(axis=0)), len(mine)),
             })
 
-    found = checkpointed(docs.mapInArrow(suspects, "doc_id long, first_word long, n_words long, id long, keys array<long>, runs array<long>"))
-    texts = checkpointed(found.groupBy("id").agg(F.first("keys").alias("keys"), F.first("runs").alias("runs")))
+    found = stored(docs.mapInArrow(suspects, "doc_id long, first_word long, n_words long, id long, keys array<long>"))
     # Within a key each paragraph meets the first one and the one before it, so the comparisons grow with the members.
-    members = texts.select("id", F.size("runs").alias("size"), F.explode("keys").alias("key")).join(shared, "key")
-    in_key = Window.partitionBy("key").orderBy("size", "id")
+    members = found.select("id", F.explode("keys").alias("key")).distinct()
+    in_key = Window.partitionBy("key").orderBy("id")
     pairs = members.select(F.col("id").alias("a"), F.array(F.first("id").over(in_key), F.lag("id").over(in_key)).alias("others"))
-    pairs = pairs.select("a", F.explode("others").alias("b")).filter("a <> b").distinct()
+    pairs = stored(pairs.select("a", F.explode("others").alias("b")).filter("a <> b").distinct())
+    compared = docs.sparkSession.sparkContext.broadcast(build_screen(pairs.select("a").union(pairs.select("b"))))
+
+    def run_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            p = _signed(batch, least_words)
+            _, mine = np.unique(p.ids, return_index=True)
+            mine = mine[p.used[1, mine] & passes(compared.value, p.ids[mine])]
+            ends = np.append(p.starts, len(p.runs))
+            sets = [np.unique(p.runs[s:e]) for s, e in zip(ends[mine].tolist(), ends[mine + 1].tolist(), strict=True)]
+            yield pa.record_batch({
+                "id": pa.array(p.ids[mine].view(np.int64)),
+                "runs": lists(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64), np.repeat(np.arange(len(mine)), [len(x) for x in sets]), len(mine)),
+            })
+
+    texts = stored(docs.mapInArrow(run_sets, "id long, runs array<long>").dropDuplicates(["id"]))
     common = F.size(F.array_intersect("x.runs", "y.runs"))
     links = pairs.join(texts.alias("x"), F.expr("x.id = a")).join(texts.alias("y"), F.expr("y.id = b"))
     links = links.filter(100 * common >= percent * (F.size("x.runs") + F.size("y.runs") - common)).select("a", "b")
     parts = connected_components(links)
 
     placed = found.select("doc_id", "first_word", "n_words", "id").join(parts, found.id == parts.node, "left")
-    placed = checkpointed(placed.select("doc_id", "first_word", "n_words", F.coalesce("component", "id").alias("part")))
+    placed = stored(placed.select("doc_id", "first_word", "n_words", F.coalesce("component", "id").alias("part")))
     spread = placed.select("part", "doc_id", "first_word").groupBy("part", "doc_id").agg(F.min("first_word").alias("first_word"))
-    spread = spread.groupBy("part").agg(F.count("*").alias("documents"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "first_word")).alias("first")).filter("documents > 1")
+    spread = spread.groupBy("part").agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "first_word")).alias("first")).filter("documents > 1")
     repeats = placed.join(spread, "part")
     in_text = Window.partitionBy("doc_id").orderBy("first_word")
     breaks = F.coalesce(F.lag(F.col("first_word") + F.col("n_words")).over(in_text) != F.col("first_word"), F.lit(True))
     repeats = repeats.withColumn("run", F.sum(breaks.cast("long")).over(in_text))
-    here = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.first_word") == F.col("first_word"))
+    here = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.first_word") == F.col("first_word"))
     return repeats.groupBy("doc_id", "run").agg(
         F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words"), F.min_by("part", "first_word").alias("passage"),
         F.min("documents").alias("documents"), (~F.bool_and(here)).alias("removed"),
-    ).filter(F.col("n_words") >= least_words).drop("run")
+    ).filter(F.col("n_words") >= least_words).drop("run").withColumn("doc_id", F.nullif("doc_id", F.lit(NAMELESS)))
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

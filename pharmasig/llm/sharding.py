@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pharmasig.sources.workspace import checkpointed
+from pharmasig.llm.tables import stored
 
 # Text bytes of a bucket, about.
 BUCKET_BYTES = 16 << 20
@@ -31,10 +31,10 @@ def shuffled_shards(docs: DataFrame, shards: int = 8, seed: int = 1, bucket_byte
     total = row.agg(F.sum("_size")).first()[0] or 0
     buckets = max(1, -(-total // bucket_bytes))
     row = row.withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
-    counts = checkpointed(row.groupBy("_bucket").agg(F.count("*").alias("_rows")).repartitionByRange("_bucket").sortWithinPartitions("_bucket"))
+    counts = stored(row.groupBy("_bucket").agg(F.count("*").alias("_rows")).repartitionByRange("_bucket").sortWithinPartitions("_bucket"))
     before = F.sum("_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
     starts = counts.select("_bucket", F.coalesce(before, F.lit(0)).alias("_start"))
-    orders = checkpointed(counts.select("_bucket", F.shuffle(F.sequence(F.lit(0), F.col("_rows") - 1), seed).alias("_order")).join(starts, "_bucket"))
+    orders = stored(counts.select("_bucket", F.shuffle(F.sequence(F.lit(0), F.col("_rows") - 1), seed).alias("_order")).join(starts, "_bucket"))
     place = F.row_number().over(Window.partitionBy("_bucket").orderBy("_hash", "_size"))
     dealt = row.withColumn("_place", place).join(orders, "_bucket").withColumn("_at", F.col("_start") + F.element_at("_order", F.col("_place")))
     return dealt.select("_row.*", (F.col("_at") % shards).cast("int").alias("shard"), F.floor(F.col("_at") / shards).alias("slot"))
