@@ -97,7 +97,7 @@ def fit(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs: i
     )
     values = [*model.filters, model.bias, model.top, model.top_bias]
     means, squares, step = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
-    for _ in range(epochs):
+    for _ in range(epochs if len(windows) else 0):
         for part in np.array_split(rng.permutation(len(windows)), max(1, len(windows) // batch)):
             x, step = windows[part], step + 1
             pooled, where = _strongest(model, x)
