@@ -29,6 +29,8 @@ from pharmasig.llm.words import BETWEEN_SPACES, distinct, grams, lists, slices,
 # Slots of the table of n-gram frequencies. Its size is fixed: n-grams that share
 # a slot are only ordered less well, which costs time but no link.
 SLOT_BITS = 18
+# Parts that a set's n-grams are counted in, by hash. Two sets can share no more than the lesser count in each.
+PARTS = 64
 
 
 def _slot(values: np.ndarray) -> np.ndarray:
@@ -64,7 +66,7 @@ def _frequency_ranks(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per row: doc_id, size of its set, a 128-bit digest of the set, and the set's prefix."""
+    """Per row: doc_id, size of its set, a 128-bit digest of the set, n-grams in each part, and the set's prefix."""
     ranks = _frequency_ranks(docs, n)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,10 +83,11 @@ def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
                 "d1": pa.array((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)), "d2": pa.array((squares[ends[1:]] - squares[ends[:-1]]).view(np.int64)),
+                "counts": lists(np.bincount(rows * PARTS + (found % np.uint64(PARTS)).astype(np.int64), minlength=batch.num_rows * PARTS), np.repeat(np.arange(batch.num_rows), PARTS), batch.num_rows),
                 "prefix": lists(np.concatenate(kept).view(np.int64), np.repeat(np.arange(len(owner)), owner), len(owner)),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, d1 long, d2 long, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, d1 long, d2 long, counts array<long>, prefix array<long>")
 
 
 def _shared_grams(classes: DataFrame) -> DataFrame:
@@ -121,9 +124,17 @@ def _sets(docs: DataFrame, n: int, wanted: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, grams array<long>")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of documents whose whole sets are similar enough; only their sets are made."""
-    pairs = stored(pairs)
+def _linked(pairs: DataFrame, counts: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of documents whose whole sets are similar enough.
+
+    The counts of their parts rule out most others, so that few whole sets are made.
+    """
+    size = "aggregate({}, 0L, (s, x) -> s + x)"
+    most = size.format("zip_with(counts_a, counts_b, (x, y) -> least(x, y))")
+    pairs = pairs.join(counts.select(F.col("doc").alias("a"), F.col("counts").alias("counts_a")), "a")
+    pairs = pairs.join(counts.select(F.col("doc").alias("b"), F.col("counts").alias("counts_b")), "b")
+    may = f"{100 + percent} * {most} >= {percent} * ({size.format('counts_a')} + {size.format('counts_b')})"
+    pairs = stored(pairs.filter(may).select("a", "b").distinct())
     sets = stored(_sets(docs, n, pairs.select("a").union(pairs.select("b"))))
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     return (
@@ -150,7 +161,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     rows = stored(_prefixes(docs, n, percent))
     classes = (
         rows.filter("n_shingles > 0").groupBy("n_shingles", "d1", "d2")
-        .agg(F.min("doc_id").alias("doc"), F.first("prefix").alias("prefix"))
+        .agg(F.min("doc_id").alias("doc"), F.first("prefix").alias("prefix"), F.first("counts").alias("counts"))
     )
     classes = stored(classes.withColumn("mark", F.xxhash64("prefix")))
     members = classes.filter("doc is not null").select("n_shingles", "mark", "doc")
@@ -173,7 +184,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     # First join: each member against the leaders that its group meets, and against the head of its group.
     led = entries.alias("x").filter(may_link("x", "lead")).select("head", F.col("lead.head").alias("b")).filter("head <> b").distinct()
     first = suspects.join(led, "head").select(F.col("doc").alias("a"), "b").union(suspects.select(F.col("doc").alias("a"), F.col("head").alias("b")))
-    near = stored(connected_components(_linked(first.filter("a <> b").distinct(), docs, n, percent)))
+    near = stored(connected_components(_linked(first.filter("a <> b").distinct(), classes, docs, n, percent)))
 
     # Second join: pairs of groups that are not yet known to be in one component.
     placed = stored(
@@ -196,7 +207,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     left = placed.select(F.col("head").alias("g"), F.col("doc").alias("a"), F.col("part").alias("part_a"))
     right = placed.select(F.col("head").alias("h"), F.col("doc").alias("b"), F.col("part").alias("part_b"))
     second = pairs.join(left, "g").join(right, "h").filter("part_a <> part_b and (g <> h or a < b)").select("a", "b")
-    links = _linked(second, docs, n, percent)
+    links = _linked(second, classes, docs, n, percent)
     found = connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
     named = classes.join(found, classes.doc == found.node, "left").select("n_shingles", "d1", "d2", F.coalesce("component", "doc").alias("component_id"))
