@@ -14,8 +14,8 @@ def parse_report_date(col: "Column | str") -> Column:
     that do not exist; this avoids a failing formatter parse per row.
     """
     s = F.col(col) if isinstance(col, str) else col
-    compact = s.rlike("^[0-9]{8}$")
-    dashed = s.rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
+    compact = s.rlike(r"\A[0-9]{8}\z")
+    dashed = s.rlike(r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z")
     parts = F.split(s, "-")
     year = F.when(compact, F.substring(s, 1, 4)).when(dashed, parts[0]).cast("int")
     month = F.when(compact, F.substring(s, 5, 2)).when(dashed, parts[1]).cast("int")

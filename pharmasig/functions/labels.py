@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pharmasig.functions.numeric import number_from_text
+
 # Outcome codes in precedence order, with their display labels.
 OUTCOME_ORDER = ("DE", "LT", "HO", "DS", "OT")
 OUTCOME_LABELS = {
@@ -52,7 +54,7 @@ def outcome_label(col: "Column | str", pass_unknown: bool = True) -> Column:
 
 def age_band_from_code(col: "Column | str") -> Column:
     """Regulator age-group code read as a number (so '4.0' is 4) to a band."""
-    v = _c(col).try_cast("double")
+    v = number_from_text(_c(col))
     expr = None
     for code, band in AGE_CODE_BANDS.items():
         expr = F.when(v == code, band) if expr is None else expr.when(v == code, band)

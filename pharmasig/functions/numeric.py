@@ -21,3 +21,9 @@ def nan_to_null(col: "Column | str") -> Column:
     """Double column with NaN turned into null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
+
+
+def number_from_text(col: "Column | str") -> Column:
+    """Text that is written as a decimal number, as a double; other text, ``nan`` and ``4d`` among it, is null."""
+    c = (F.col(col) if isinstance(col, str) else col).cast("string")
+    return F.when(c.rlike(r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,2})?\s*\z"), c.try_cast("double"))

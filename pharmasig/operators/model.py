@@ -157,27 +157,25 @@ def model_frame(clean: DataFrame, vocabulary: list, encodings: DataFrame) -> Dat
     ``vocabulary`` is the collected feature list (position, feature, column,
     value), bounded by 3 + 2k entries.
     """
-    codes = {}
-    df = clean
-    for name, col, fill in ENCODED:
-        enc = encodings.filter(F.col("column_name") == col).select(
-            F.col("value").alias(f"_v_{name}"), F.col("code").alias(name)
-        )
-        df = df.withColumn(f"_v_{name}", F.coalesce(F.col(col).cast("string"), F.lit(fill)))
-        df = df.join(enc, f"_v_{name}", "left")
-        codes[name] = F.coalesce(F.col(name), F.lit(0)).cast("double")
-    cols = []
-    for pos, feature, column, value in vocabulary:
-        if column == "is_biologic":
-            cols.append(F.coalesce(F.col("is_biologic").cast("double"), F.lit(0.0)).alias(f"f{pos}"))
-        elif column in ("sex", "age_group"):
+    # Equal rows are counted first, so the codes meet a small table and no
+    # shuffle of all rows runs on the few values of sex or age group.
+    raw = [F.coalesce(F.col(col).cast("string"), F.lit(fill)).alias(f"_v_{name}") for name, col, fill in ENCODED]
+    flags, cols = [], []
+    for pos, _, column, value in vocabulary:
+        if column in ("sex", "age_group"):
             name = "sex_enc" if column == "sex" else "age_enc"
-            cols.append(codes[name].alias(f"f{pos}"))
-        else:
-            cols.append(F.coalesce((F.col(column) == F.lit(value)).cast("double"), F.lit(0.0)).alias(f"f{pos}"))
-    target = F.coalesce(F.col("is_serious").cast("double"), F.lit(0.0)).alias("label")
-    design = df.select(*cols, target)
-    return design.groupBy(*design.columns).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+            cols.append(F.coalesce(F.col(name), F.lit(0)).cast("double").alias(f"f{pos}"))
+            continue
+        flag = F.col("is_biologic") if column == "is_biologic" else F.col(column) == F.lit(value)
+        flags.append(F.coalesce(flag.cast("double"), F.lit(0.0)).alias(f"f{pos}"))
+        cols.append(F.col(f"f{pos}"))
+    rows = clean.select(*raw, *flags, F.coalesce(F.col("is_serious").cast("double"), F.lit(0.0)).alias("label"))
+    rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    for name, col, _ in ENCODED:
+        enc = encodings.filter(F.col("column_name") == col).select(F.col("value").alias(f"_v_{name}"), F.col("code").alias(name))
+        rows = rows.join(enc, f"_v_{name}", "left")
+    design = rows.select(*cols, "label", "weight")
+    return design.groupBy(*[c for c in design.columns if c != "weight"]).agg(F.sum("weight").alias("weight"))
 
 
 def fit_weighted_logistic(design: DataFrame, feature_cols: list[str], penalize_intercept: bool,

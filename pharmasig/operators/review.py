@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pharmasig.functions.labels import drug_class
+from pharmasig.functions.numeric import number_from_text
 from pharmasig.operators.cleaning import tag_biologics
 from pharmasig.operators.explore import top_values
 
@@ -80,7 +81,7 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
 
 def dataset_headline(clean: DataFrame) -> DataFrame:
     """Rows, submitter serious total (numeric text summed, other text 0), serious rows, distinct names."""
-    serious_num = F.coalesce(F.col("serious").cast("string").try_cast("double"), F.lit(0.0))
+    serious_num = F.coalesce(number_from_text("serious"), F.lit(0.0))
     return clean.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(serious_num).cast("long").alias("serious_total"),

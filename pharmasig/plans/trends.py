@@ -60,10 +60,13 @@ def pair_series(spark: SparkSession, data_dir: str, drug: str | None = None, rea
     """One pair's series; by default the first tracked pair by drug, then reaction.
 
     The default pair is picked inside the plan (a one-row broadcast semi
-    join), so detection runs once and nothing waits on the driver.
+    join), so detection runs once and nothing waits on the driver. A drug
+    without a reaction, or the reverse, is an error.
     """
+    if (drug is None) != (reaction is None):
+        raise ValueError("name both the drug and the reaction of a pair, or neither")
     signals, ts = signals_and_series(serious_view(spark, data_dir, NOTEBOOK), NOTEBOOK)
-    if drug is not None and reaction is not None:
+    if drug is not None:
         return T.pair_series(ts, drug, reaction)
     first = T.tracked_signals(signals, NOTEBOOK).orderBy("drug", "reaction").limit(1).select(*T.PAIR)
     return ts.join(F.broadcast(first), list(T.PAIR), "left_semi").orderBy("quarter").select("quarter", "cases")
