@@ -114,9 +114,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             counts[whole] = _encoded(tokenizer, [texts[i] for i in whole])
             for i in sorted(set(range(len(texts))).difference(whole)):
                 words = list(_pre_tokens(texts[i], special))
-                known = [frequent.get(w) or cache.get(w, 0) for w in words]
-                if not all(known):
-                    missing = list({w for w, n in zip(words, known, strict=True) if not n})
+                known = list(map(frequent.get, words))
+                if None in known:
+                    known = [n or cache.get(w) for w, n in zip(words, known, strict=True)]
+                if None in known:
+                    missing = list({w for w, n in zip(words, known, strict=True) if n is None})
                     found = dict(zip(missing, _encoded(tokenizer, missing), strict=True))
                     known = [n or found[w] for w, n in zip(words, known, strict=True)]
                     if len(cache) > CACHE_ENTRIES:
