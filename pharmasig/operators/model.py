@@ -21,7 +21,7 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +52,10 @@ COEF_SCHEMA = T.StructType(
 )
 
 
+class SingleClassError(ValueError):
+    """The rows are all serious or all not, so there is nothing to fit."""
+
+
 def value_counts(clean: DataFrame, specs: "list[tuple[str, F.Column]]") -> DataFrame:
     """Rows per (column_name, value) for several columns in one aggregation.
 
@@ -100,6 +104,11 @@ def _safe_name(prefix: str, value: F.Column, style: str) -> F.Column:
     return F.concat(F.lit(prefix), body)
 
 
+def _name_forms(name: Column, n: Column) -> Column:
+    """The name, then the name with the suffixes ``_2`` to ``_n``."""
+    return F.transform(F.sequence(F.lit(1), n), lambda i: F.when(i == 1, name).otherwise(F.concat(name, F.lit("_"), i.cast("string"))))
+
+
 def feature_vocabulary_from_counts(counts: DataFrame, p: "Preset | str | None" = None, k: int = TOP_K) -> DataFrame:
     """:func:`feature_vocabulary` from a :func:`value_counts` table of drug and reaction.
 
@@ -129,14 +138,15 @@ def feature_vocabulary_from_counts(counts: DataFrame, p: "Preset | str | None" =
         F.col("column_name").alias("source_column"),
         F.col("value").alias("source_value"),
     )
-    allf = fixed.unionByName(ind)
-    dup = Window.partitionBy("feature").orderBy("position")
-    n = F.row_number().over(dup)
-    return allf.select(
-        "position",
-        F.when(n > 1, F.concat("feature", F.lit("_"), n.cast("string"))).otherwise(F.col("feature")).alias("feature"),
-        "source_column",
-        "source_value",
+    # At most 3 + 2k names, settled in order: each takes the first form that none before it has.
+    listed = fixed.unionByName(ind).agg(F.sort_array(F.collect_list(F.struct(*VOCAB_SCHEMA.names))).alias("features"))
+    names = F.aggregate(
+        F.col("features.feature"),
+        F.array().cast("array<string>"),
+        lambda given, name: F.concat(given, F.slice(F.array_except(_name_forms(name, F.size(given) + 1), given), 1, 1)),
+    )
+    return listed.select(F.inline(F.arrays_zip(F.col("features"), names.alias("name")))).select(
+        "features.position", F.col("name").alias("feature"), "features.source_column", "features.source_value"
     )
 
 
@@ -183,7 +193,7 @@ def fit_weighted_logistic(design: DataFrame, feature_cols: list[str], penalize_i
     """Minimise 1/2|w|^2 (+ 1/2 b^2 if penalised) + sum(weight * log-loss); returns (w, b)."""
     stats = design.agg(F.sum("weight").alias("n"), F.countDistinct("label").alias("classes")).first()
     if stats is None or not stats.n or stats.classes < 2:
-        raise ValueError("the target has a single class; a logistic model cannot be fitted")
+        raise SingleClassError("the target has a single class; a logistic model cannot be fitted")
     total = float(stats.n)
     data = design
     cols = list(feature_cols)

@@ -10,12 +10,15 @@ from pharmasig.operators.cleaning import (
     TRIPLE,
     clean_reports,
     deduplicate,
+    prepare_reports,
     serious_subset,
 )
+from pharmasig.functions.dates import parse_report_date
 from pharmasig.functions.text import blank_to_null
 from pharmasig.options import MODULE, NOTEBOOK, Preset, preset
 from pharmasig.plans.inputs import keywords_for, prepared_reports, raw_reports, workspace
 from pharmasig.sources.stored import store
+from pharmasig.sources.tables import MENTIONS, read_mentions, table_path
 
 
 def clean_view(spark: SparkSession, data_dir: str, p: "Preset | str | None" = None) -> DataFrame:
@@ -98,25 +101,30 @@ def cleaning_audit_module(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_counts(prepared_reports(spark, data_dir, MODULE), MODULE)
 
 
+def delivered_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw flattened extract as scanned, for jobs that do not deduplicate."""
+    return read_mentions(spark, table_path(data_dir, MENTIONS))
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of the raw flattened extract."""
-    return explore.null_profile(raw_reports(spark, data_dir, NOTEBOOK))
+    return explore.null_profile(delivered_mentions(spark, data_dir))
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date range, missing dates and ages, median age, biologic rows, before dedup."""
-    return explore.field_profile(prepared_reports(spark, data_dir, NOTEBOOK))
+    return explore.field_profile(prepare_reports(delivered_mentions(spark, data_dir), keywords_for(spark, data_dir, NOTEBOOK), NOTEBOOK))
 
 
 def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered mention rows per load quarter and receipt-to-load delay band."""
-    return explore.load_delay_profile(prepared_reports(spark, data_dir, NOTEBOOK))
+    return explore.load_delay_profile(prepare_reports(delivered_mentions(spark, data_dir), keywords_for(spark, data_dir, NOTEBOOK), NOTEBOOK))
 
 
-def find_unparsed_dates(prepared: DataFrame) -> DataFrame:
+def find_unparsed_dates(raw: DataFrame) -> DataFrame:
     """Distinct rows whose receipt date is present but unreadable."""
     return (
-        prepared.filter(F.col("receive_date").isNotNull() & F.col("report_date").isNull())
+        raw.filter(F.col("receive_date").isNotNull() & parse_report_date("receive_date").isNull())
         .select("line_no", "report_id", "receive_date")
         .distinct()
     )
@@ -124,7 +132,7 @@ def find_unparsed_dates(prepared: DataFrame) -> DataFrame:
 
 def unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine table of raw mentions with an unreadable receipt date."""
-    rows = find_unparsed_dates(prepared_reports(spark, data_dir, NOTEBOOK))
+    rows = find_unparsed_dates(delivered_mentions(spark, data_dir))
     return store(rows, workspace(spark, data_dir).path("quarantine_unparsed_dates"))
 
 

@@ -35,7 +35,7 @@ def spread_by_report(df: DataFrame, key: str) -> DataFrame:
 
 
 def raw_reports(spark: SparkSession, data_dir: str, p: "Preset | str | None" = None) -> DataFrame:
-    """The raw extract of the preset's layout, spread over the task slots."""
+    """The raw extract of the preset's layout, spread over the task slots for deduplication."""
     p = preset(p)
     if p.layout == "mentions":
         return spread_by_report(read_mentions(spark, table_path(data_dir, MENTIONS)), "report_id")

@@ -8,20 +8,12 @@ from pharmasig.operators import review
 from pharmasig.options import NOTEBOOK
 from pharmasig.plans.cleaning import CLEAN_REPORTS_NOTEBOOK_SQL, clean_view
 from pharmasig.plans.inputs import keywords_for
-from pharmasig.plans.signals import DETECT_SIGNALS_NOTEBOOK_SQL, signal_job, signal_table_path
-from pharmasig.sources.results import SIGNAL_SCHEMA
-from pharmasig.sources.stored import read_table
-
-def load_signals(spark: SparkSession, path: str, keywords) -> DataFrame:
-    """Read a stored signal table (missing: empty) and tag biologic drugs."""
-    stored = read_table(spark, path, SIGNAL_SCHEMA, missing_ok=True)
-    return review.with_biologic_flag(stored, keywords, overwrite=True)
+from pharmasig.plans.signals import DETECT_SIGNALS_NOTEBOOK_SQL, signals_view
 
 
 def signals_with_biologic_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the signal job, then reload its stored table with the biologic tag."""
-    signal_job(spark, data_dir, NOTEBOOK)
-    return load_signals(spark, signal_table_path(spark, data_dir, NOTEBOOK), keywords_for(spark, data_dir, NOTEBOOK))
+    """The signal table with the biologic tag."""
+    return review.with_biologic_flag(signals_view(spark, data_dir, NOTEBOOK), keywords_for(spark, data_dir, NOTEBOOK), overwrite=True)
 
 
 def _view(spark, data_dir):

@@ -11,7 +11,6 @@ from pharmasig.plans.cleaning import (
     COMBINED_CLEAN_REPORTS_SQL,
     SERIOUS_REPORTS_MODULE_SQL,
     SERIOUS_REPORTS_NOTEBOOK_SQL,
-    clean_tables,
     clean_view,
     combine_clean,
     serious_view,
@@ -20,15 +19,10 @@ from pharmasig.plans.inputs import workspace
 from pharmasig.sources.stored import store
 
 
-def signal_table_path(spark: SparkSession, data_dir: str, p: "Preset | str | None" = None) -> str:
-    return workspace(spark, data_dir).path(f"signals_{preset(p).name}")
-
-
 def signal_job(spark: SparkSession, data_dir: str, p: "Preset | str | None" = None) -> DataFrame:
-    """Clean, store, detect from the stored serious table, store the signal table."""
+    """Detect signals from the columns of the raw extract that they need, and store the signal table."""
     p = preset(p)
-    _, serious = clean_tables(spark, data_dir, p)
-    return store(D.detect_signals(serious, p), signal_table_path(spark, data_dir, p))
+    return store(signals_view(spark, data_dir, p), workspace(spark, data_dir).path(f"signals_{p.name}"))
 
 
 def detect_signals_notebook(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pharmasig.options import MODULE, NOTEBOOK, Preset, preset
 from pharmasig.plans.cleaning import (
     SERIOUS_REPORTS_MODULE_SQL,
     SERIOUS_REPORTS_NOTEBOOK_SQL,
-    clean_tables,
     serious_view,
 )
 from pharmasig.plans.signals import DETECT_SIGNALS_MODULE_SQL, DETECT_SIGNALS_NOTEBOOK_SQL
@@ -28,11 +27,9 @@ def signals_and_series(serious: DataFrame, p: "Preset | str | None" = None, n: i
 
 
 def timeseries_job(spark: SparkSession, data_dir: str, p: "Preset | str | None" = None, n: int = 50) -> DataFrame:
-    """Signals from the stored serious table, tracked pairs, stored quarterly series."""
+    """The quarterly series of the tracked pairs, stored."""
     p = preset(p)
-    _, serious = clean_tables(spark, data_dir, p)
-    _, ts = signals_and_series(serious, p, n)
-    return store(ts, workspace(spark, data_dir).path(f"timeseries_{p.name}"))
+    return store(series_view(spark, data_dir, p, n), workspace(spark, data_dir).path(f"timeseries_{p.name}"))
 
 
 def signal_timeseries_notebook(spark: SparkSession, data_dir: str) -> DataFrame:

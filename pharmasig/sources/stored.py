@@ -1,12 +1,15 @@
 """Stored result tables: Parquet (default) or headed CSV, written whole.
 
-A table is written with ``mode('overwrite')`` into its own folder, then read
-back with the schema it was written with; reading back cuts the lineage, so a
-table consumed by several later steps is computed once.
+``write_table`` replaces what is at a path. ``store`` writes each run into a new
+folder and reads it back with the schema it was written with, so results that
+callers still hold stay readable; reading back also cuts the lineage, so a table
+consumed by several later steps is computed once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -15,6 +18,9 @@ from pyspark.sql.utils import AnalysisException
 # that matter for these extracts).
 CSV_NULL_TOKENS = ("", "NA", "N/A", "NULL", "None", "nan", "NaN")
 
+# The folder this process wrote last under each path given to ``store``.
+_newest: dict[str, str] = {}
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", skip_empty: bool = False) -> bool:
     """Overwrite ``path`` with ``df``; with ``skip_empty`` an empty table is not written.
@@ -32,9 +38,19 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", skip_empty: bool
 
 
 def store(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` and return the stored table read back with the same schema."""
-    write_table(df, path, fmt)
-    return read_table(df.sparkSession, path, df.schema, fmt)
+    """Write ``df`` into a new folder under ``path`` and return it read back with the same schema.
+
+    Of the folders one process writes under ``path``, the newest stays; those it
+    superseded go when the process ends, as a result read from them may still be in use.
+    """
+    folder = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
+    write_table(df, folder, fmt)
+    if path in _newest:
+        context = df.sparkSession.sparkContext
+        old = context._jvm.org.apache.hadoop.fs.Path(_newest[path])
+        old.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(old)
+    _newest[path] = folder
+    return read_table(df.sparkSession, folder, df.schema, fmt)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",

@@ -2,7 +2,7 @@
 
 Tables live under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), one sub-folder per input data set, so every
-executor can read what another wrote and a rerun overwrites its own output.
+executor can read what another wrote.
 """
 
 from __future__ import annotations
@@ -59,7 +59,10 @@ class Workspace:
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, data_dir: str, tag: str = "") -> "Workspace":
-        digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+        # The full address, so a relative path or URI names one workspace wherever the job starts.
+        place = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place)
+        digest = hashlib.sha1(place.toString().encode()).hexdigest()[:12]
         name = f"{digest}-{tag}" if tag else digest
         return cls(os.path.join(shared_root(spark), PACKAGE_FOLDER, name))
 

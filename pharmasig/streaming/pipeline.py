@@ -138,7 +138,8 @@ def apply_changes(updates: DataFrame, batch_id: int, tables: StreamTables, p=NOT
         plus_quarters = plus_quarters.unionByName(minus_quarters)
 
     pairs = _fold(_previous(spark, tables.pair_counts, PAIR_SCHEMA, batch_id), plus_pairs, ["drug", "reaction"])
-    pairs = store(pairs, version_path(tables.pair_counts, batch_id))
+    write_table(pairs, version_path(tables.pair_counts, batch_id))
+    pairs = read_table(spark, version_path(tables.pair_counts, batch_id), pairs.schema)
     quarters = _fold(_previous(spark, tables.quarter_counts, QUARTER_SCHEMA, batch_id), plus_quarters,
                      ["quarter", "outcome"])
     write_table(quarters, version_path(tables.quarter_counts, batch_id))
@@ -190,7 +191,7 @@ def compact_clean(spark: SparkSession, tables: StreamTables) -> DataFrame:
     kept = _latest_per_triple(log)
     clean = kept.withColumns({"drug": blank_to_null("drug"), "reaction": blank_to_null("reaction")})
     clean = store(clean.select(*CLEAN_COLUMNS_MENTIONS), tables.clean)
-    write_table(serious_subset(clean), tables.serious)
+    store(serious_subset(clean), tables.serious)
     return clean
 
 

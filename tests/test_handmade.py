@@ -176,6 +176,13 @@ def test_feature_names_per_preset(spark):
     assert "drug_VIT__B12__ORAL_IV_" in mod
 
 
+def test_feature_names_given_to_one_value_are_not_given_again(spark):
+    drugs = ["A B"] * 3 + ["A-B"] * 2 + ["A B_2"]
+    clean = spark.createDataFrame([(d, "R") for d in drugs], "drug string, reaction string")
+    names = [r.feature for r in feature_vocabulary(clean, NOTEBOOK).orderBy("position").collect()]
+    assert names[3:] == ["drug_A_B", "drug_A_B_2", "drug_A_B_2_2", "rxn_R"]
+
+
 def test_feature_name_collisions_get_suffixes(spark):
     clean = spark.createDataFrame([("A-B", "R"), ("A-B", "R"), ("A/B", "R")], "drug string, reaction string")
     names = [r.feature for r in feature_vocabulary(clean, NOTEBOOK).orderBy("position").collect()]

@@ -33,6 +33,21 @@ def test_skip_empty_and_store(spark, scratch_dir):
     assert sorted(r.a for r in stored.collect()) == [1, 2]
 
 
+def test_a_held_result_outlives_the_next_run(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "held")
+    first = store(spark.range(3).toDF("a"), path)
+    second = store(spark.range(5).toDF("a"), path)
+    assert (first.count(), second.count()) == (3, 5)
+
+
+def test_workspace_of_a_uri_does_not_follow_the_current_folder(spark, scratch_dir, monkeypatch):
+    from pharmasig.sources.workspace import Workspace
+
+    before = Workspace.for_inputs(spark, f"file:{scratch_dir}/in").root
+    monkeypatch.chdir(scratch_dir)
+    assert Workspace.for_inputs(spark, f"file:{scratch_dir}/in").root == before == Workspace.for_inputs(spark, f"{scratch_dir}/in").root
+
+
 def test_stored_results_round_trip_and_missing_tables(spark, scratch_dir):
     from pharmasig.sources.results import SIGNAL_SCHEMA, read_results
 

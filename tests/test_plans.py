@@ -85,6 +85,16 @@ def test_top_drugs_reads_only_the_dedup_columns(spark, small_dir):
     assert mentions and all("patient_weight_kg" not in s and "manufacturer" not in s for s in mentions), mentions
 
 
+def test_null_profile_moves_no_raw_rows(spark, small_dir):
+    assert "REPARTITION" not in _plan(cleaning.null_profile(spark, small_dir))
+
+
+def test_signal_table_job_reads_only_what_signals_need(spark, small_dir):
+    plan = _plan(signals.serious_view(spark, small_dir).select("drug", "reaction"))
+    schemas = [s for s in re.findall(r"ReadSchema: struct<([^>]*)", plan) if "suspect_drug" in s]
+    assert schemas and all("manufacturer" not in s for s in schemas), plan
+
+
 def test_cells_read_the_stored_pair_table_not_the_rows(spark, small_dir):
     # Candidates, drug totals, reaction totals and N all read the checkpointed
     # pair table, so the raw extract is scanned once, while it is stored.
