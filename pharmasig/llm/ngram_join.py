@@ -135,7 +135,8 @@ def _linked(pairs: DataFrame, counts: DataFrame, docs: DataFrame, n: int, percen
     pairs = pairs.join(counts.select(F.col("doc").alias("b"), F.col("counts").alias("counts_b")), "b")
     may = f"{100 + percent} * {most} >= {percent} * ({size.format('counts_a')} + {size.format('counts_b')})"
     pairs = stored(pairs.filter(may).select("a", "b").distinct())
-    sets = stored(_sets(docs, n, pairs.select("a").union(pairs.select("b"))))
+    # Rows that repeat a document would each meet all repeats of its partner.
+    sets = stored(_sets(docs, n, pairs.select("a").union(pairs.select("b"))).distinct())
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     return (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a")), "a")
