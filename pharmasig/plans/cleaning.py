@@ -164,12 +164,12 @@ def lost_serious_followups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Outcome flags compared between a kept first row and its follow-up copies,
-# as (reported name, canonical column).
+# as (reported name, field of the flattened extract).
 FOLLOWUP_FLAGS = (
-    ("death", "flag_death"),
-    ("life_threatening", "flag_lt"),
-    ("hospitalised", "flag_hosp"),
-    ("disabling", "flag_disabled"),
+    ("death", "is_fatal"),
+    ("life_threatening", "is_life_threat"),
+    ("hospitalised", "is_hospitalized"),
+    ("disabling", "is_disabling"),
 )
 
 
