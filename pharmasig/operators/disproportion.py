@@ -72,7 +72,8 @@ def contingency_from_pairs(pairs: DataFrame, min_cases: int = 3, strata: Sequenc
     cells = cand.join(drug_tot, strata + ["drug"]).join(rxn_tot, strata + ["reaction"])
     if strata:
         totals = pairs.groupBy(*strata).agg(F.sum("n").alias("total"))
-        cells = cells.join(totals, strata)
+        # One row per stratum, such as a year or a layout; shuffling pairs on so few values would make hot partitions.
+        cells = cells.join(F.broadcast(totals), strata)
         n_all = F.col("total")
     else:
         n_all = pairs.agg(F.sum("n")).scalar()
