@@ -1,10 +1,11 @@
-"""Passages that repeat across documents, by MinHash banding of paragraphs.
-
-Paragraphs are cut by what the text says, not by line: one begins at each word whose hash
-is the least among its neighbours. So a passage pasted into the middle of another text
-falls into the same paragraphs there, but for its ends. Paragraphs that share a band of their
-MinHash signatures are compared by the exact Jaccard similarity of their word runs, and
-those that are similar form components, of which the first occurrence stays.
+"""Passages that repeat across documents, whole or with some words changed.
+
+Texts share a passage where they share windows of ten words, so every window is known by a
+hash and counted, wherever it begins. The least hash of a window's five-word runs
+(its MinHash) changes only at every few words and tells first which windows can repeat at all.
+Repeated windows make up stretches. Stretches with changed words between them are one passage if
+their runs make up enough of all runs. No text is compared with another one, so common
+passages cost no more than their length.
 """
 
 from __future__ import annotations
@@ -14,150 +15,183 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pharmasig.llm.components import connected_components
 from pharmasig.llm.tables import build_screen, passes, stored
-from pharmasig.llm.words import ALPHANUMERIC, Words, grams, lists, mix, slices, split_words
+from pharmasig.llm.words import ALPHANUMERIC, grams, mix, slices, split_words
 
-# Neighbours on each side that a paragraph's first word is compared with: nine words a paragraph on average.
-REACH = 4
 RUN_WORDS = 5
+# Runs in a window of ten words.
+RUNS = 6
+# Runs that the other text has at least where this one was changed: those across the place of a word left out.
+OTHER_RUNS = RUN_WORDS - 1
 # Stands for a missing doc_id.
 NAMELESS = 2**63 - 1
-# At a similarity of 0.8, three bands of one row miss 0.8 per cent of all pairs.
-BANDS = 3
-# Runs from which on two sets can be that similar without being equal.
-NEAR_RUNS = 5
-
-
-def _paragraphs(words: Words) -> Words:
-    """The same words with the paragraphs as rows."""
-    h, n = words.hashes, len(words.hashes)
-    # REACH places between texts keep neighbours apart.
-    at = np.arange(n) + words.rows * REACH + REACH
-    spread = np.full(n + (len(words.counts) + 2) * REACH, np.iinfo(np.uint64).max)
-    spread[at] = mix(h)
-    mine, first = spread[at], np.ones(n, bool)
-    for j in range(1, REACH + 1):
-        first &= (mine < spread[at - j]) & (mine <= spread[at + j])
-    first[np.flatnonzero(np.diff(words.rows, prepend=-1))] = True
-    rows = np.cumsum(first) - 1
-    return Words(h, rows, np.bincount(rows))
 
 
-def _keys(runs: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The least of the hashes of each paragraph's runs under each band's hash function."""
-    bands = [np.minimum.reduceat(mix(runs ^ np.uint64(0x9E3779B97F4A7C15 * (band + 1) % 2**64)), starts) for band in range(BANDS)]
-    return np.stack([mix(least + np.uint64(band)) for band, least in enumerate(bands)])
-
-
-class Paragraphs(NamedTuple):
-    """Paragraphs of some texts: row of the text, first word, words, runs and where these start, hash of all runs, and band keys."""
+class Windows(NamedTuple):
+    """Windows of some texts in order: row of the text, first word, hash, and mixed least hash of the runs."""
 
     rows: np.ndarray
     place: np.ndarray
-    counts: np.ndarray
-    runs: np.ndarray
-    starts: np.ndarray
     ids: np.ndarray
     keys: np.ndarray
-    used: np.ndarray
 
+    def follows(self) -> np.ndarray:
+        """Whether each window has one before it in its text."""
+        return np.diff(self.rows, prepend=-1) == 0
+
+    def turns(self) -> np.ndarray:
+        """Whether each window is the first one of its text or has another key than the one before."""
+        return ~self.follows() | (np.diff(self.keys, prepend=np.uint64(0)) != 0)
 
-def _signed(batch: pa.RecordBatch, least_words: int) -> Paragraphs:
-    """The paragraphs of the batch's texts. Short sets have no near matches, so their only key is of the whole set."""
+
+def _windows(batch: pa.RecordBatch, least_words: int) -> Windows:
+    """All windows of the batch's texts of ``least_words`` words or more."""
     words = split_words(batch.column("text"), ALPHANUMERIC)
-    parts = _paragraphs(words)
-    runs, owner = grams(parts, RUN_WORDS)
-    starts = np.searchsorted(owner, np.arange(len(parts.counts)))
-    sizes = np.diff(starts, append=len(owner))
-    begin = np.cumsum(parts.counts) - parts.counts
-    rows = words.rows[begin]
-    place = begin - (np.cumsum(words.counts) - words.counts)[rows]
-    if not len(runs):
-        return Paragraphs(rows, place, parts.counts, runs, starts, runs, np.zeros((BANDS, 0), np.uint64), np.zeros((BANDS, 0), bool))
-    ids, keys = mix(np.add.reduceat(runs, starts) + sizes.astype(np.uint64)), _keys(runs, starts)
-    used = np.ones(keys.shape, bool)
-    used[1:] = sizes >= NEAR_RUNS
-    keys[0] = np.where(sizes >= NEAR_RUNS, keys[0], ids)
-    return Paragraphs(rows, place, parts.counts, runs, starts, ids, keys, used & (words.counts[rows] >= least_words))
+    runs, rows = grams(words, RUN_WORDS, whole=False)
+    last = RUNS - 1
+    at = np.flatnonzero((rows[last:] == rows[: max(len(rows) - last, 0)]) & (words.counts[rows[last:]] >= least_words))
+    least = runs[at]
+    for j in range(1, RUNS):
+        least = np.minimum(least, runs[at + j])
+    place = at - np.searchsorted(rows, np.arange(batch.num_rows))[rows[at]]
+    return Windows(rows[at], place, mix(runs[at] * np.uint64(0x9E3779B97F4A7C15) + runs[at + last]), mix(least))
+
+
+def _marks(doc_ids: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """A hash of each document's window."""
+    return mix(mix(doc_ids.view(np.uint64)) + ids.view(np.uint64))
+
+
+def _text_starts(found: pa.Table) -> np.ndarray:
+    """Whether each row is the first one of its text."""
+    doc, version = found.column("doc_id").to_numpy(), found.column("version").to_numpy()
+    return np.append(True, (doc[1:] != doc[:-1]) | (version[1:] != version[:-1]))
+
+
+def _passages(found: pa.Table, percent: int, least_words: int) -> pa.RecordBatch:
+    """The passages that repeated windows make up, which come by text and first word."""
+    doc, first_doc, place, part, documents = (found.column(name).to_numpy() for name in ("doc_id", "first", "first_word", "id", "documents"))
+    text, removed = np.cumsum(_text_starts(found)), first_doc != doc
+    # In the first document, too, only the first of equal windows is new.
+    new = np.flatnonzero(~removed)
+    new = new[np.lexsort((place[new], part[new], text[new]))]
+    removed[new[1:]] = (part[new[1:]] == part[new[:-1]]) & (text[new[1:]] == text[new[:-1]])
+    order = np.lexsort((place, removed, text))
+    doc, text, removed, place, part, documents = (x[order] for x in (doc, text, removed, place, part, documents))
+    other = np.append(True, (text[1:] != text[:-1]) | (removed[1:] != removed[:-1]))
+    missing = np.diff(place, prepend=0) - RUNS
+    first = np.flatnonzero(other | (missing > 0))
+    last = np.append(first[1:], len(place)) - 1
+    # Shared runs count for a passage and others against it. Nothing outweighs the step to another text.
+    gain = (100 - percent) * (place[last] - place[first] + RUNS)
+    loss = np.where(other[first], gain.sum() + 1, percent * (missing[first] + OTHER_RUNS))
+    after = np.cumsum(gain - loss)
+    before = after - gain
+    best = np.maximum.accumulate(after[::-1])
+    end = len(first) - 1 - np.searchsorted(best, before)
+    # Passages that overlap are one.
+    reach = np.maximum.accumulate(end)
+    head = np.flatnonzero(np.append(True, np.arange(1, len(first)) > reach[:-1]))
+    tail = np.append(head[1:], len(first)) - 1
+    begin = first[head]
+    n_words = place[last[tail]] + RUNS + RUN_WORDS - 1 - place[begin]
+    rows = pa.record_batch({
+        "doc_id": pa.array(doc[begin]), "first_word": pa.array(place[begin]), "n_words": pa.array(n_words), "passage": pa.array(part[begin]),
+        "documents": pa.array(np.minimum.reduceat(documents, begin)), "removed": pa.array(removed[begin]),
+    })
+    return rows.filter(pa.array(n_words >= least_words))
 
 
 def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20) -> DataFrame:
     """Passages of ``docs`` that other documents have too, or nearly so.
 
-    Returns a row for each: ``doc_id``, ``first_word`` (from 0), ``n_words``, ``passage`` (number of
-    the component that its first paragraph is in), ``documents`` (at least so many have
-    it, the smallest count of any of its paragraphs) and ``removed``, false where all of it occurs first (by
-    doc_id). Words are runs of letters and digits, A-Z as a-z. Paragraphs are similar if
-    their runs of five words share ``percent`` per cent of their union. Passages are runs of
-    repeated paragraphs of ``least_words`` in all; up to a dozen words at either end may
-    be left out. Null, empty and shorter texts have none. Rows without doc_id, and
+    Returns a row for each: ``doc_id``, ``first_word`` (from 0), ``n_words``, ``passage`` (a number for
+    its first ten words), ``documents`` (how many have the least
+    common of its parts, seen at every sixth word or closer) and ``removed``, false where its parts occur first (by
+    doc_id). Words are runs of letters and digits, A-Z as a-z. A passage is a stretch of words that others
+    have too, or several with changed words between them if the runs of five words that
+    others have can be ``percent`` per cent of the union with the other text's. It has
+    ``least_words`` in all, ten at least. Fewer than ten words before the first change or after the last may
+    be left out. A passage that is new here may overlap one that is not by up to nine words.
+    Null, empty and shorter texts have none. Rows without doc_id, and
     rows with the same one, count as one document. Other columns are ignored.
     """
     docs = docs.select(F.coalesce("doc_id", F.lit(NAMELESS)).alias("doc_id"), "text")
+    # Only if doc_ids repeat, texts need more than these to tell them apart.
+    again = bool(docs.groupBy("doc_id").count().filter("count > 1").head(1))
+    docs = docs.withColumn("version", F.xxhash64("text") if again else F.lit(0).cast("long"))
+    spark = docs.sparkSession
 
-    def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def window_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            p = _signed(batch, least_words)
-            ids = batch.column("doc_id").take(pa.array(np.broadcast_to(p.rows, p.keys.shape)[p.used]))
-            yield pa.record_batch({"key": pa.array(p.keys[p.used].view(np.int64)), "doc_id": ids})
+            w = _windows(batch, least_words)
+            at = np.flatnonzero(w.turns())
+            yield pa.record_batch({"key": pa.array(w.keys[at].view(np.int64)), "doc_id": batch.column("doc_id").take(pa.array(w.rows[at]))})
 
-    everywhere = docs.mapInArrow(band_keys, "key long, doc_id long").groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-    shared = docs.sparkSession.sparkContext.broadcast(build_screen(everywhere.filter("a <> b").select("key")))
+    everywhere = docs.mapInArrow(window_keys, "key long, doc_id long").groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    likely = spark.sparkContext.broadcast(build_screen(everywhere.filter("a <> b").select("key")))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            p = _signed(batch, least_words)
-            hit = p.used & passes(shared.value, p.keys)
-            mine = np.flatnonzero(hit.any(axis=0))
-            near = hit[:, mine] & p.used[1, mine]
-            yield pa.record_batch({
-                "doc_id": batch.column("doc_id").take(pa.array(p.rows[mine])), "first_word": pa.array(p.place[mine], pa.int64()), "n_words": pa.array(p.counts[mine], pa.int64()),
-                "id": pa.array(p.ids[mine].view(np.int64)), "keys": lists(p.keys.T[mine][near.T].view(np.int64), np.repeat(np.arange(len(mine)), near.sum(axis=0)), len(mine)),
-            })
-
-    found = stored(docs.mapInArrow(suspects, "doc_id long, first_word long, n_words long, id long, keys array<long>"))
-    # Within a key each paragraph meets the first one and the one before it, so the comparisons grow with the members.
-    members = found.select("id", F.explode("keys").alias("key")).distinct()
-    in_key = Window.partitionBy("key").orderBy("id")
-    pairs = members.select(F.col("id").alias("a"), F.array(F.first("id").over(in_key), F.lag("id").over(in_key)).alias("others"))
-    pairs = stored(pairs.select("a", F.explode("others").alias("b")).filter("a <> b").distinct())
-    compared = docs.sparkSession.sparkContext.broadcast(build_screen(pairs.select("a").union(pairs.select("b"))))
-
-    def run_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            w = _windows(batch, least_words)
+            at = np.flatnonzero(passes(likely.value, w.keys))
+            at = at[np.lexsort((w.ids[at], w.rows[at]))]
+            at = at[np.append(True, (np.diff(w.ids[at]) != 0) | (np.diff(w.rows[at]) != 0))[: len(at)]]
+            yield pa.record_batch({"id": pa.array(w.ids[at].view(np.int64)), "doc_id": batch.column("doc_id").take(pa.array(w.rows[at]))})
+
+    holders = docs.mapInArrow(suspects, "id long, doc_id long")
+    holders = holders.distinct() if again else holders
+    counts = stored(holders.groupBy("id").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first")))
+
+    def first_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"key": pa.array(_marks(batch.column("first").to_numpy(), batch.column("id").to_numpy()).view(np.int64))})
+
+    # Windows of one document only, and repeated ones in their first document.
+    shared = counts.filter("documents > 1")
+    edges = counts.filter("documents = 1").select(F.col("id").alias("key")).union(shared.select("first", "id").mapInArrow(first_marks, "key long"))
+    special = spark.sparkContext.broadcast(build_screen(edges))
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The windows that may repeat, but inside of stretches that are not new only so many that no run is left out."""
         for batch in slices(batches):
-            p = _signed(batch, least_words)
-            _, mine = np.unique(p.ids, return_index=True)
-            mine = mine[p.used[1, mine] & passes(compared.value, p.ids[mine])]
-            ends = np.append(p.starts, len(p.runs))
-            sets = [np.unique(p.runs[s:e]) for s, e in zip(ends[mine].tolist(), ends[mine + 1].tolist(), strict=True)]
+            w = _windows(batch, least_words)
+            may = passes(likely.value, w.keys)
+            marks = _marks(batch.column("doc_id").to_numpy()[w.rows], w.ids)
+            plain = np.concatenate([[False], may & ~passes(special.value, w.ids) & ~passes(special.value, marks), [False]])
+            follows = np.append(w.follows(), False)
+            inside = plain[:-2] & plain[1:-1] & plain[2:] & follows[:-1] & follows[1:]
+            at = np.flatnonzero(may & (~inside | (w.place % RUNS == 0)))
+            rows = pa.array(w.rows[at])
             yield pa.record_batch({
-                "id": pa.array(p.ids[mine].view(np.int64)),
-                "runs": lists(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64), np.repeat(np.arange(len(mine)), [len(x) for x in sets]), len(mine)),
+                "id": pa.array(w.ids[at].view(np.int64)), "doc_id": batch.column("doc_id").take(rows),
+                "version": batch.column("version").take(rows), "first_word": pa.array(w.place[at], pa.int64()),
             })
 
-    texts = stored(docs.mapInArrow(run_sets, "id long, runs array<long>").dropDuplicates(["id"]))
-    common = F.size(F.array_intersect("x.runs", "y.runs"))
-    links = pairs.join(texts.alias("x"), F.expr("x.id = a")).join(texts.alias("y"), F.expr("y.id = b"))
-    links = links.filter(100 * common >= percent * (F.size("x.runs") + F.size("y.runs") - common)).select("a", "b")
-    parts = connected_components(links)
-
-    placed = found.select("doc_id", "first_word", "n_words", "id").join(parts, found.id == parts.node, "left")
-    placed = stored(placed.select("doc_id", "first_word", "n_words", F.coalesce("component", "id").alias("part")))
-    spread = placed.select("part", "doc_id", "first_word").groupBy("part", "doc_id").agg(F.min("first_word").alias("first_word"))
-    spread = spread.groupBy("part").agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "first_word")).alias("first")).filter("documents > 1")
-    repeats = placed.join(spread, "part")
-    in_text = Window.partitionBy("doc_id").orderBy("first_word")
-    breaks = F.coalesce(F.lag(F.col("first_word") + F.col("n_words")).over(in_text) != F.col("first_word"), F.lit(True))
-    repeats = repeats.withColumn("run", F.sum(breaks.cast("long")).over(in_text))
-    here = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.first_word") == F.col("first_word"))
-    return repeats.groupBy("doc_id", "run").agg(
-        F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words"), F.min_by("part", "first_word").alias("passage"),
-        F.min("documents").alias("documents"), (~F.bool_and(here)).alias("removed"),
-    ).filter(F.col("n_words") >= least_words).drop("run").withColumn("doc_id", F.nullif("doc_id", F.lit(NAMELESS)))
+    found = docs.mapInArrow(outline, "id long, doc_id long, version long, first_word long").join(shared, "id")
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([left, rows]) if left else rows
+            # The last text may go on in the next batch.
+            cut = int(np.flatnonzero(_text_starts(rows))[-1])
+            if cut:
+                yield _passages(rows.slice(0, cut), percent, least_words)
+            left = rows.slice(cut)
+        if left:
+            yield _passages(left, percent, least_words)
+
+    # A text's windows lie together and in order.
+    found = found.repartition("doc_id", "version").sortWithinPartitions("doc_id", "version", "first_word")
+    passages = found.mapInArrow(join_up, "doc_id long, first_word long, n_words long, passage long, documents long, removed boolean")
+    return passages.withColumn("doc_id", F.nullif("doc_id", F.lit(NAMELESS)))
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,24 @@ def test_passage_in_the_middle_of_other_texts_is_found(spark):
     assert all(r.first_word >= 70 and r.first_word + r.n_words <= 130 for r in got)
 
 
+def between_others(rng, passage):
+    return f"{made_up_text(rng, 40, 10**7)} {passage} {made_up_text(rng, 40, 10**7)}"
+
+
+def test_short_and_edited_passages_are_found_whole(spark):
+    rng = random.Random(17)
+    texts, want = [], []
+    for n, changed in [(20, ()), (25, ()), (30, ()), (51, (25,)), (60, (12,)), (200, (50, 120, 131))] * 5:
+        words = made_up_text(rng, n, 10**7).split()
+        edited = [f"changed{rng.randrange(10**7)}" if i in changed else w for i, w in enumerate(words)]
+        for removed, copy in enumerate((words, edited)):
+            want.append((len(texts), 40, n, 2, bool(removed)))
+            texts.append(between_others(rng, " ".join(copy)))
+    texts += [between_others(rng, " ".join(made_up_text(random.Random(3), 19, 10**7).split())) for _ in range(2)]  # one word too few
+    got = passage_dedup.repeated_passages(table(spark, texts)).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words, r.documents, r.removed) for r in got) == want
+
+
 def test_fuse_filter_holds_all_keys():
     rng = np.random.default_rng(1)
     for n in (0, 1, 2, 500, 20_000):
