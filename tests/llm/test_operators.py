@@ -120,6 +120,23 @@ def test_short_and_edited_passages_are_found_whole(spark):
     assert sorted((r.doc_id, r.first_word, r.n_words, r.documents, r.removed) for r in got) == want
 
 
+def test_near_copies_among_many_texts_with_a_common_phrase_are_found(spark):
+    rng = random.Random(23)
+    phrase = made_up_text(rng, 5, 10**7)
+    crowd = lambda: " ".join(f"{phrase} {made_up_text(rng, 4, 10**7)}" for _ in range(8))
+    texts = [crowd() for _ in range(300)]
+    for i in range(0, 40, 2):
+        words = texts[i].split()
+        words[36] = f"changed{i}"
+        texts[i + 1] = " ".join(words)
+    texts += ["word " * 300, "word " * 200]
+    got = {(r.doc_id, r.first_word, r.n_words, r.removed) for r in passage_dedup.repeated_passages(table(spark, texts)).collect()}
+    want = {(i, 0, 72, bool(i % 2)) for i in range(40)}
+    assert {r for r in got if r[0] < 300} == want
+    # One word stays of the first text that only repeats it.
+    assert {r for r in got if r[0] >= 300} == {(300, 1, 299, True), (301, 0, 200, True)}
+
+
 def test_fuse_filter_holds_all_keys():
     rng = np.random.default_rng(1)
     for n in (0, 1, 2, 500, 20_000):
