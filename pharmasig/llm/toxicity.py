@@ -94,6 +94,14 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     return ToxicityModel(weights, float(bias - (level + above[-1]) / 2 if len(above) else bias - level - 1))
 
 
+def _sample(docs: DataFrame, limit: int) -> DataFrame:
+    """The texts of up to ``limit`` documents that a hash picks. Only those picked leave their partition."""
+    hashed = docs.select("text", F.xxhash64("doc_id", F.lit("sample")).alias("h"))
+    picked = hashed.select("h").orderBy("h").limit(limit)
+    # Rows with equal doc_ids have one hash, so the limit is needed again.
+    return hashed.join(F.broadcast(picked), "h", "left_semi").orderBy("h").limit(limit).select("text")
+
+
 def _sampled_features(docs: DataFrame, limit: int) -> list[np.ndarray]:
     """Features of up to ``limit`` documents that a hash picks; a text has 2 ** FEATURE_BITS at most."""
 
@@ -102,8 +110,7 @@ def _sampled_features(docs: DataFrame, limit: int) -> list[np.ndarray]:
             found, rows = _features(batch.column("text"))
             yield pa.record_batch({"features": lists(found.astype(np.int32), rows, batch.num_rows, pa.int32())})
 
-    some = docs.select("text", F.xxhash64("doc_id", F.lit("sample")).alias("h")).orderBy("h").limit(limit).select("text")
-    table = some.mapInArrow(run, "features array<int>").toArrow()
+    table = _sample(docs, limit).mapInArrow(run, "features array<int>").toArrow()
     return [x.values.to_numpy() for x in table.column("features")] if table.num_rows else []
 
 

@@ -239,6 +239,16 @@ def test_languages_of_unseen_text(spark, sf001):
     assert {r.lang_pred for r in odd} == {"und"}
 
 
+def test_toxicity_sample_is_picked_before_texts_move(spark):
+    docs = table(spark, [f"text {i}" for i in range(300)], ids=[None if i % 10 == 0 else i for i in range(300)])
+    hashes = docs.select("text", F.xxhash64("doc_id", F.lit("sample")).alias("h")).collect()
+    some = toxicity._sample(docs, 20)
+    chosen = {r.text for r in some.collect()}
+    assert len(chosen) == 20
+    assert sorted(r.h for r in hashes if r.text in chosen) == sorted(r.h for r in hashes)[:20]
+    assert "LeftSemi" in some._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_toxicity_of_unseen_text(spark):
     rng = random.Random(6)
     # Invented insults; a tenth of all texts have some, and half of those are marked.
