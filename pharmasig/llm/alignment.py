@@ -6,8 +6,9 @@ by byte offset, keyed by document. Two tokens overlap exactly if one of them cov
 other's first byte, so the merges in both directions give every link. Places where tokens
 of both sides end cut a text into groups that stand for the same characters.
 
-Neither tokenizer has an entry that goes on over a space after other characters. So workers
-encode each distinct word once and put a text's tokens together from those of its words.
+Neither tokenizer has an entry that goes on over a space after other characters. So each
+distinct word of a batch is encoded once, and texts' tokens are put together from those of
+their words.
 
 How often two ids are linked in the whole corpus is counted from the links of each text.
 The counts of the most frequent pairs are sent to every task; the links of rare pairs
@@ -41,9 +42,6 @@ from pharmasig.llm.words import lists, slices
 FREQUENT_PAIRS = 500_000
 # A space between something and anything but white space (U+180E was such in older versions of Unicode).
 WORD_END = re.compile("(?<=[^\\s\u180e]) (?=.)", re.DOTALL)
-# Longer words aren't kept from one batch to the next; a cache is emptied when it holds so many.
-CACHED_CHARS = 64
-CACHE_ENTRIES = 500_000
 
 _SCHEMA = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -54,22 +52,20 @@ _SCHEMA = (
 class Side(NamedTuple):
     """A tokenizer: its function from texts, each after a space, to ids, and its entries by id.
 
-    These are their bytes and lengths, and their ids as text before a comma and before a mark.
-    ``known`` holds the ids of words that this worker has met.
+    These are their bytes and lengths, and ``written``: each id as text, before a comma and before a mark.
+    Where ``by_word`` holds, no entry goes on over a space after other characters.
     """
 
     encode: Callable[[list[str]], list[list[int]]]
     by_word: bool
     entries: list[bytes]
     lengths: np.ndarray
-    inner: np.ndarray
-    last: np.ndarray
-    known: dict[str, list[int] | None]
+    written: np.ndarray
 
 
 def _side(encode: Callable[[list[str]], list[list[int]]], by_word: bool, entries: list[bytes], mark: str) -> Side:
-    inner, last = (np.array([f"{n}{end}" for n in range(len(entries))], object) for end in (",", mark))
-    return Side(encode, by_word, entries, np.array([len(e) for e in entries]), inner, last, {})
+    written = np.array([f"{n}{end}" for n in range(len(entries)) for end in (",", mark)], object)
+    return Side(encode, by_word, entries, np.array([len(e) for e in entries]), written)
 
 
 def _letter_bytes() -> dict[str, int]:
@@ -107,32 +103,48 @@ def _pieces(name: str) -> Side:
     return _side(lambda texts: model.encode(texts, num_threads=1), by_word, entries, ";")
 
 
-def _encode(side: Side, texts: list[str]) -> list[list[int]]:
-    """Ids of each text after a space. A text whose entries don't give back its bytes has none, as has an empty one."""
-    words = [WORD_END.split(x) if side.by_word else [x] for x in texts]
-    missing = list(set(chain.from_iterable(words)).difference(side.known))
-    if len(side.known) > CACHE_ENTRIES:
-        side.known.clear()
-        missing = list(set(chain.from_iterable(words)))
-    for word, ids in zip(missing, side.encode(missing), strict=True):
-        whole = b"".join(map(side.entries.__getitem__, ids)) == b" " + word.encode()
-        side.known[word] = ids if whole else None
-    out = []
-    for text, row in zip(texts, words, strict=True):
-        found = list(map(side.known.__getitem__, row))
-        out.append([] if not text or None in found else list(chain.from_iterable(found)))
-    for word in missing:
-        if len(word) > CACHED_CHARS:
-            del side.known[word]
-    return out
-
-
-def _tokens(side: Side, ids: list[list[int]]) -> pd.DataFrame:
+class Words(NamedTuple):
+    """The words of some texts: the distinct ones, the place among them of each word in order, and the row of its text."""
+
+    distinct: list[str]
+    places: np.ndarray
+    rows: np.ndarray
+
+
+def _split(texts: list[str], by_word: bool) -> Words:
+    words = [(WORD_END.split(x) if by_word else [x]) if x else [] for x in texts]
+    number = {w: n for n, w in enumerate(dict.fromkeys(chain.from_iterable(words)))}
+    counts = [len(row) for row in words]
+    places = np.fromiter(map(number.__getitem__, chain.from_iterable(words)), np.int64, sum(counts))
+    return Words(list(number), places, np.repeat(np.arange(len(texts)), counts))
+
+
+class Encoded(NamedTuple):
+    """Ids of distinct words one after the other, how many each has, and whether their bytes are those of a space and the word."""
+
+    ids: np.ndarray
+    counts: np.ndarray
+    whole: np.ndarray
+
+
+def _encode(side: Side, words: list[str]) -> Encoded:
+    found = side.encode(words) if words else []
+    counts = np.fromiter(map(len, found), np.int64, len(found))
+    ids = np.fromiter(chain.from_iterable(found), np.int64, counts.sum())
+    sizes = np.bincount(np.repeat(np.arange(len(words)), counts), side.lengths[ids], len(words))
+    whole = sizes == [len(w) + 1 if w.isascii() else len(w.encode()) + 1 for w in words]
+    if not whole.all() or b"".join(map(side.entries.__getitem__, chain.from_iterable(found))) != "".join([" " + w for w in words]).encode():
+        whole = np.array([b"".join(map(side.entries.__getitem__, row)) == b" " + w.encode() for w, row in zip(words, found, strict=True)], bool)
+    return Encoded(ids, counts, whole)
+
+
+def _tokens(side: Side, encoded: Encoded, words: Words) -> pd.DataFrame:
     """All tokens in order: ``doc`` (row of the text), ``id``, and ``start`` and ``end``, counted through all texts."""
-    every = np.fromiter(chain.from_iterable(ids), np.int64, sum(map(len, ids)))
-    ends = np.cumsum(side.lengths[every])
-    doc = np.repeat(np.arange(len(ids)), [len(row) for row in ids])
-    return pd.DataFrame({"doc": doc, "id": every, "start": ends - side.lengths[every], "end": ends})
+    counts = encoded.counts[words.places]
+    firsts = (np.cumsum(encoded.counts) - encoded.counts)[words.places]
+    ids = encoded.ids[np.arange(counts.sum()) + np.repeat(firsts - np.cumsum(counts) + counts, counts)]
+    ends = np.cumsum(side.lengths[ids])
+    return pd.DataFrame({"doc": np.repeat(words.rows, counts), "id": ids, "start": ends - side.lengths[ids], "end": ends})
 
 
 def _links(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
@@ -151,8 +163,8 @@ def _group_texts(a: pd.DataFrame, b: pd.DataFrame, side_a: Side, side_b: Side, n
     group_a, group_b = np.searchsorted(shared, a.end), np.searchsorted(shared, b.end)
     last_a, last_b = shared[group_a] == a.end, shared[group_b] == b.end
     written = np.empty(len(a) + len(b), object)
-    written[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = np.where(last_a, side_a.last[a.id], side_a.inner[a.id])
-    written[np.arange(len(b)) + np.searchsorted(group_a, group_b, side="right")] = np.where(last_b, side_b.last[b.id], side_b.inner[b.id])
+    written[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = side_a.written[2 * a.id + last_a]
+    written[np.arange(len(b)) + np.searchsorted(group_a, group_b, side="right")] = side_b.written[2 * b.id + last_b]
     ends = np.cumsum(np.bincount(a.doc, minlength=n) + np.bincount(b.doc, minlength=n))
     digests = [sha256("".join(written[s:e])[:-1].encode()).hexdigest() if e > s else "" for s, e in zip([0, *ends[:-1]], ends, strict=True)]
     return np.bincount(a.doc[last_a], minlength=n), digests
@@ -172,12 +184,13 @@ def aligned_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Da
         side_a, side_b = _byte_level(names[0]), _pieces(names[1])
         for batch in slices(batches):
             n = batch.num_rows
-            texts = [x or "" for x in batch.column("text").to_pylist()]
-            ids_a, ids_b = _encode(side_a, texts), _encode(side_b, texts)
-            for row in range(n):
-                if not ids_a[row] or not ids_b[row]:
-                    ids_a[row] = ids_b[row] = []
-            a, b = _tokens(side_a, ids_a), _tokens(side_b, ids_b)
+            words = _split([x or "" for x in batch.column("text").to_pylist()], side_a.by_word and side_b.by_word)
+            ids_a, ids_b = _encode(side_a, words.distinct), _encode(side_b, words.distinct)
+            damaged = np.zeros(n, bool)
+            damaged[words.rows[~(ids_a.whole & ids_b.whole)[words.places]]] = True
+            kept = ~damaged[words.rows]
+            words = words._replace(places=words.places[kept], rows=words.rows[kept])
+            a, b = _tokens(side_a, ids_a, words), _tokens(side_b, ids_b, words)
             groups, digests = _group_texts(a, b, side_a, side_b, n)
             links = _links(a, b)
             size_a, size_b = len(side_a.entries), len(side_b.entries)
@@ -185,7 +198,7 @@ def aligned_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Da
             of = pairs // (size_a * size_b)
             found = {"a": pairs // size_b % size_a, "b": pairs % size_b, "times": times}
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "n_a": pa.array(list(map(len, ids_a)), pa.int64()), "n_b": pa.array(list(map(len, ids_b)), pa.int64()),
+                "doc_id": batch.column("doc_id"), "n_a": pa.array(np.bincount(a.doc, minlength=n), pa.int64()), "n_b": pa.array(np.bincount(b.doc, minlength=n), pa.int64()),
                 "n_groups": pa.array(groups, pa.int64()), "n_links": pa.array(np.bincount(links.doc, minlength=n), pa.int64()), "groups_sha256": pa.array(digests, pa.string()),
                 **{c: lists(x.astype(np.int32), of, n, pa.int32()) for c, x in found.items()},
             })
