@@ -40,6 +40,8 @@ from pharmasig.llm.words import lists, slices
 
 # Pairs of ids whose counts are sent to every task; about 20 MB.
 FREQUENT_PAIRS = 500_000
+# Text bytes whose distinct words are encoded at once; they are aligned in smaller portions.
+ENCODED_BYTES = 4 << 20
 # A space between something and anything but white space (U+180E was such in older versions of Unicode).
 WORD_END = re.compile("(?<=[^\\s\u180e]) (?=.)", re.DOTALL)
 
@@ -170,6 +172,23 @@ def _group_texts(a: pd.DataFrame, b: pd.DataFrame, side_a: Side, side_b: Side, n
     return np.bincount(a.doc[last_a], minlength=n), digests
 
 
+def _aligned(doc_ids: pa.Array, words: Words, sides: tuple[Side, Side], encoded: tuple[Encoded, Encoded]) -> pa.RecordBatch:
+    """The rows of :func:`aligned_tokens` for some texts."""
+    n = len(doc_ids)
+    a, b = (_tokens(side, found, words) for side, found in zip(sides, encoded, strict=True))
+    groups, digests = _group_texts(a, b, *sides, n)
+    links = _links(a, b)
+    size_a, size_b = len(sides[0].entries), len(sides[1].entries)
+    pairs, times = np.unique((links.doc.to_numpy() * size_a + links.a.to_numpy()) * size_b + links.b.to_numpy(), return_counts=True)
+    of = pairs // (size_a * size_b)
+    found = {"a": pairs // size_b % size_a, "b": pairs % size_b, "times": times}
+    return pa.record_batch({
+        "doc_id": doc_ids, "n_a": pa.array(np.bincount(a.doc, minlength=n), pa.int64()), "n_b": pa.array(np.bincount(b.doc, minlength=n), pa.int64()),
+        "n_groups": pa.array(groups, pa.int64()), "n_links": pa.array(np.bincount(links.doc, minlength=n), pa.int64()), "groups_sha256": pa.array(digests, pa.string()),
+        **{c: lists(x.astype(np.int32), of, n, pa.int32()) for c, x in found.items()},
+    })
+
+
 def aligned_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
     """The links of each text: ids ``a`` and ``b`` of overlapping tokens and how many ``times`` they are linked in it.
 
@@ -182,26 +201,21 @@ def aligned_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         side_a, side_b = _byte_level(names[0]), _pieces(names[1])
-        for batch in slices(batches):
+        for batch in slices(batches, limit=ENCODED_BYTES):
             n = batch.num_rows
             words = _split([x or "" for x in batch.column("text").to_pylist()], side_a.by_word and side_b.by_word)
             ids_a, ids_b = _encode(side_a, words.distinct), _encode(side_b, words.distinct)
             damaged = np.zeros(n, bool)
             damaged[words.rows[~(ids_a.whole & ids_b.whole)[words.places]]] = True
             kept = ~damaged[words.rows]
-            words = words._replace(places=words.places[kept], rows=words.rows[kept])
-            a, b = _tokens(side_a, ids_a, words), _tokens(side_b, ids_b, words)
-            groups, digests = _group_texts(a, b, side_a, side_b, n)
-            links = _links(a, b)
-            size_a, size_b = len(side_a.entries), len(side_b.entries)
-            pairs, times = np.unique((links.doc.to_numpy() * size_a + links.a.to_numpy()) * size_b + links.b.to_numpy(), return_counts=True)
-            of = pairs // (size_a * size_b)
-            found = {"a": pairs // size_b % size_a, "b": pairs % size_b, "times": times}
-            yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "n_a": pa.array(np.bincount(a.doc, minlength=n), pa.int64()), "n_b": pa.array(np.bincount(b.doc, minlength=n), pa.int64()),
-                "n_groups": pa.array(groups, pa.int64()), "n_links": pa.array(np.bincount(links.doc, minlength=n), pa.int64()), "groups_sha256": pa.array(digests, pa.string()),
-                **{c: lists(x.astype(np.int32), of, n, pa.int32()) for c, x in found.items()},
-            })
+            places, rows = words.places[kept], words.rows[kept]
+            at = 0
+            for portion in slices(iter([batch])):
+                n = portion.num_rows
+                start, end = np.searchsorted(rows, [at, at + n])
+                words = words._replace(places=places[start:end], rows=rows[start:end] - at)
+                at += n
+                yield _aligned(portion.column("doc_id"), words, (side_a, side_b), (ids_a, ids_b))
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _SCHEMA)
 
