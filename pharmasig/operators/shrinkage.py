@@ -157,7 +157,7 @@ def fit_prior(bins: PairBins, steps: int = 500) -> Prior:
                 scale = 1 / (move @ turn)
                 left = np.eye(5) - scale * np.outer(move, turn)
                 inverse = left @ inverse @ left.T + scale * np.outer(move, move)
-            if gain <= 1e-15 * abs(value) and np.abs(slope).max() < 1e-9:
+            if gain <= 1e-15 * abs(value) or np.abs(slope).max() < 1e-10:
                 break
         if value > top:
             best, top = _unbounded(point)[0], value
