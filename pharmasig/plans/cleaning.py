@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pharmasig.operators import explore
 from pharmasig.operators.cleaning import (
     TRIPLE,
+    canonical_columns,
     clean_reports,
     deduplicate,
     prepare_reports,
@@ -16,7 +17,8 @@ from pharmasig.operators.cleaning import (
 from pharmasig.functions.dates import parse_report_date
 from pharmasig.functions.text import blank_to_null
 from pharmasig.options import MODULE, NOTEBOOK, Preset, preset
-from pharmasig.plans.inputs import keywords_for, prepared_reports, raw_reports, workspace
+from pharmasig.plans.inputs import keywords_for, prepared_reports, raw_reports, spread_by_report, workspace
+from pharmasig.sources.extract import read_ordered_extract
 from pharmasig.sources.stored import store
 from pharmasig.sources.tables import MENTIONS, read_mentions, table_path
 
@@ -93,6 +95,20 @@ def stage_counts(prepared: DataFrame, p: "Preset | str | None" = None) -> DataFr
     return one.select(F.inline(F.array(*structs)))
 
 
+def clean_extract(spark: SparkSession, extract: str, data_dir: str) -> DataFrame:
+    """Clean a regulator-layout extract of CSV files; the row that comes first in them is kept of each triple.
+
+    ``extract`` is the folder of the files, ``data_dir`` that of the biologic keywords. Both the
+    clean table and its serious subset are stored; the clean table is returned. It has no line numbers.
+    """
+    rows = spread_by_report(canonical_columns(read_ordered_extract(spark, extract), MODULE), "report_id")
+    cleaned = clean_reports(rows, keywords_for(spark, data_dir, MODULE), MODULE).drop("line_no")
+    ws = workspace(spark, extract)
+    clean = store(cleaned, ws.path("clean_extract"))
+    store(serious_subset(clean), ws.path("serious_extract"))
+    return clean
+
+
 def cleaning_audit_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_counts(prepared_reports(spark, data_dir, NOTEBOOK), NOTEBOOK)
 

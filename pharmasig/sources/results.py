@@ -89,7 +89,7 @@ def read_serious(spark: SparkSession, path: str, schema: T.StructType = CLEAN_ME
 def _scan_stored(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
     """The stored table with the schema it was written with (CSV: text), or None when absent."""
     try:
-        return read_csv(spark, path) if fmt == "csv" else spark.read.parquet(path)
+        return read_csv(spark, path, null_tokens=(), multi_line=True) if fmt == "csv" else spark.read.parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return None

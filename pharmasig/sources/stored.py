@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -18,6 +19,10 @@ from pyspark.sql.utils import AnalysisException
 # that matter for these extracts).
 CSV_NULL_TOKENS = ("", "NA", "N/A", "NULL", "None", "nan", "NaN")
 
+# Options for files in which nothing but the fields' own characters counts: doubled quotes
+# stand for one, and white space around a value belongs to it.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 # The folder this process wrote last under each path given to ``store``.
 _newest: dict[str, str] = {}
 
@@ -31,7 +36,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", skip_empty: bool
         return False
     w = df.write.mode("overwrite")
     if fmt == "csv":
-        w.option("header", True).option("escape", '"').csv(path)
+        w.options(header=True, **CSV_OPTIONS).csv(path)
     else:
         w.parquet(path)
     return True
@@ -55,10 +60,14 @@ def store(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                missing_ok: bool = False) -> DataFrame:
-    """Read a stored table with its schema; a missing table gives an empty one when allowed."""
+    """Read a stored table with its schema; a missing table gives an empty one when allowed.
+
+    A CSV table comes back as ``write_table`` was given it, with line breaks, white space and
+    texts like 'NA'; only empty texts come back as nulls, which CSV can't tell from them.
+    """
     try:
         if fmt == "csv":
-            return read_csv(spark, path, schema)
+            return read_csv(spark, path, schema, null_tokens=(), multi_line=True)
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if missing_ok and "PATH_NOT_FOUND" in (getattr(e, "getErrorClass", lambda: "")() or str(e)):
@@ -75,12 +84,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     Doubled quotes inside quoted fields are read as one quote.  ``multiLine``
     is opt-in because it stops a file from being split across tasks.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    reader = spark.read.options(header=True, multiLine=multi_line, **CSV_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)
-    from pyspark.sql import functions as F
-
+    if not null_tokens:
+        return df
     exprs = {}
     for f in df.schema.fields:
         if isinstance(f.dataType, T.StringType):

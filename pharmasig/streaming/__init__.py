@@ -10,7 +10,7 @@ from pyspark.sql.utils import AnalysisException
 from pharmasig.options import NOTEBOOK
 from pharmasig.plans.cleaning import CLEAN_REPORTS_NOTEBOOK_SQL, SERIOUS_REPORTS_NOTEBOOK_SQL
 from pharmasig.plans.inputs import keywords_for, workspace
-from pharmasig.sources.results import SIGNAL_SCHEMA
+from pharmasig.sources.results import SERIES_SCHEMA, SIGNAL_SCHEMA
 from pharmasig.sources.tables import MENTIONS
 from pharmasig.streaming.pipeline import (
     PAIR_SCHEMA,
@@ -73,6 +73,12 @@ def stream_signal_detection(spark: SparkSession, data_dir: str, source: str | No
     return latest_table(spark, t.signals, SIGNAL_SCHEMA)
 
 
+def stream_signal_timeseries(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Quarterly serious cases of the pairs tracked now, as rewritten after the latest micro-batch."""
+    t = run_mentions_stream(spark, data_dir, source)
+    return latest_table(spark, t.series, SERIES_SCHEMA)
+
+
 def signal_changes(spark: SparkSession, signals_root: str) -> DataFrame:
     """Pairs that entered or left the signal table at each micro-batch.
 

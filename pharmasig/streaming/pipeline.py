@@ -7,18 +7,20 @@ message bus works the same way).  Per micro-batch:
 2. A built-in streaming aggregation per (report, drug, reaction) triple, in
    update mode, keeps the kept row (``min_by`` line number) in Spark's state
    store, together with batch markers: ``current_timestamp()`` is fixed per
-   micro-batch, so ``first_bt`` (batch the triple first appeared),
-   ``kept_bt`` (batch its kept row arrived) and ``last_bt`` (this batch) tell
-   a new triple from one whose kept row was replaced by an earlier line
-   number arriving late, and from one merely touched by a later copy.
+   micro-batch, so a triple is new if its earliest and latest marker
+   (``first_bt``, ``last_bt``) are the same, and its kept row was replaced by
+   an earlier line number arriving late if that row's marker (``kept_bt``) is
+   this batch's own (``now``). Markers are only tested for equality, so a
+   clock that is set back does no harm.
 3. A ``foreachBatch`` sink appends new and replaced kept rows to a change log
    (partitioned by batch and by a hash bucket of the report id), looks up the
    replaced rows' previous versions in the log (only the buckets involved),
-   and folds +1 / -1 deltas into the serious pair-count and quarter-outcome
-   count tables; the signal table is then rewritten from the pair counts.
+   and folds +1 / -1 deltas into the serious case counts per pair and quarter
+   and into the quarter-outcome counts; the pair counts, the signal table and
+   the quarterly series of the tracked pairs are then rewritten from them.
 
 All state and per-batch work stay in the JVM.  The count tables are bounded by
-the drug x reaction and quarter x outcome vocabularies.  Every sink output of
+the drug x reaction x quarter and quarter x outcome vocabularies.  Every sink output of
 batch ``n`` is written as version ``n`` from versions before ``n``, so a batch
 replayed after a restart overwrites its own output rather than counting
 twice; the checkpoint holds source offsets and the state store.  The clean
@@ -40,6 +42,7 @@ from pharmasig.operators.cleaning import (
     serious_subset,
 )
 from pharmasig.operators.disproportion import contingency_from_pairs, signals_from_cells
+from pharmasig.operators.trends import pairs_over_quarters, series_from_quarterly, tracked_signals
 from pharmasig.options import NOTEBOOK
 from pharmasig.sources.results import CLEAN_MENTIONS_SCHEMA as MENTIONS_CLEAN_SCHEMA
 from pharmasig.sources.stored import read_table, store, write_table
@@ -59,6 +62,10 @@ PAIR_SCHEMA = T.StructType(
 QUARTER_SCHEMA = T.StructType(
     [T.StructField("quarter", T.StringType()), T.StructField("outcome", T.StringType()), T.StructField("n", T.LongType())]
 )
+CASE_SCHEMA = T.StructType(
+    [T.StructField("drug", T.StringType()), T.StructField("reaction", T.StringType()),
+     T.StructField("quarter", T.StringType()), T.StructField("n", T.LongType())]
+)
 _VALUE_COLUMNS = [c for c in CLEAN_COLUMNS_MENTIONS if c not in TRIPLE]
 
 
@@ -69,9 +76,11 @@ class StreamTables:
         self.root = root.rstrip("/")
         self.checkpoint = f"{self.root}/_checkpoint"
         self.changes = f"{self.root}/changes"
+        self.case_counts = f"{self.root}/case_counts"
         self.pair_counts = f"{self.root}/pair_counts"
         self.quarter_counts = f"{self.root}/quarter_counts"
         self.signals = f"{self.root}/signals"
+        self.series = f"{self.root}/series"
         self.clean = f"{self.root}/clean"
         self.serious = f"{self.root}/serious"
 
@@ -85,7 +94,7 @@ def kept_rows(prepared: DataFrame) -> DataFrame:
         F.min_by("_bt", "line_no").alias("kept_bt"),
         F.min("_bt").alias("first_bt"),
         F.max("_bt").alias("last_bt"),
-    )
+    ).withColumn("now", bt)
 
 
 def _previous(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
@@ -95,6 +104,12 @@ def _previous(spark: SparkSession, path: str, schema, batch_id: int) -> DataFram
     return read_table(spark, version_path(path, n), schema)
 
 
+def _write_version(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write ``df`` as version ``batch_id`` of the table at ``path`` and read it back."""
+    write_table(df, version_path(path, batch_id))
+    return read_table(df.sparkSession, version_path(path, batch_id), df.schema)
+
+
 def _fold(prev: DataFrame, deltas: DataFrame, keys) -> DataFrame:
     return prev.unionByName(deltas).groupBy(*keys).agg(F.sum("n").cast("long").alias("n")).filter(F.col("n") != 0)
 
@@ -106,9 +121,9 @@ def _bucket() -> F.Column:
 def apply_changes(updates: DataFrame, batch_id: int, tables: StreamTables, p=NOTEBOOK) -> None:
     """The sink of one micro-batch (idempotent for a given ``batch_id``)."""
     spark = updates.sparkSession
-    flat = updates.select(*TRIPLE, "kept.*", "kept_bt", "first_bt", "last_bt")
+    flat = updates.select(*TRIPLE, "kept.*", "kept_bt", "first_bt", "last_bt", "now")
     is_new = F.col("first_bt") == F.col("last_bt")
-    replaced = (F.col("first_bt") < F.col("last_bt")) & (F.col("kept_bt") == F.col("last_bt"))
+    replaced = ~is_new & (F.col("kept_bt") == F.col("now"))
     changes = flat.filter(is_new | replaced).select(
         *CLEAN_COLUMNS_MENTIONS, replaced.alias("replaced"), _bucket().alias("bucket")
     )
@@ -119,7 +134,7 @@ def apply_changes(updates: DataFrame, batch_id: int, tables: StreamTables, p=NOT
 
     drug, rxn = blank_to_null("drug").alias("drug"), blank_to_null("reaction").alias("reaction")
     one = F.lit(1).cast("long").alias("n")
-    plus_pairs = ch.filter(F.col("is_serious")).select(drug, rxn, one)
+    plus_cases = ch.filter(F.col("is_serious")).select(drug, rxn, "quarter", one)
     plus_quarters = ch.filter(F.col("quarter").isNotNull()).select("quarter", "outcome", one)
 
     repl = ch.filter("replaced").select(*TRIPLE, "bucket")
@@ -132,18 +147,19 @@ def apply_changes(updates: DataFrame, batch_id: int, tables: StreamTables, p=NOT
         )
         old = _latest_per_triple(history)
         minus_one = F.lit(-1).cast("long").alias("n")
-        minus_pairs = old.filter(F.col("is_serious")).select(drug, rxn, minus_one)
+        minus_cases = old.filter(F.col("is_serious")).select(drug, rxn, "quarter", minus_one)
         minus_quarters = old.filter(F.col("quarter").isNotNull()).select("quarter", "outcome", minus_one)
-        plus_pairs = plus_pairs.unionByName(minus_pairs)
+        plus_cases = plus_cases.unionByName(minus_cases)
         plus_quarters = plus_quarters.unionByName(minus_quarters)
 
-    pairs = _fold(_previous(spark, tables.pair_counts, PAIR_SCHEMA, batch_id), plus_pairs, ["drug", "reaction"])
-    write_table(pairs, version_path(tables.pair_counts, batch_id))
-    pairs = read_table(spark, version_path(tables.pair_counts, batch_id), pairs.schema)
+    cases = _fold(_previous(spark, tables.case_counts, CASE_SCHEMA, batch_id), plus_cases, CASE_SCHEMA.names[:3])
+    cases = _write_version(cases, tables.case_counts, batch_id)
+    pairs = _write_version(pairs_over_quarters(cases), tables.pair_counts, batch_id)
     quarters = _fold(_previous(spark, tables.quarter_counts, QUARTER_SCHEMA, batch_id), plus_quarters,
                      ["quarter", "outcome"])
-    write_table(quarters, version_path(tables.quarter_counts, batch_id))
-    write_table(signals_from_cells(contingency_from_pairs(pairs), p), version_path(tables.signals, batch_id))
+    _write_version(quarters, tables.quarter_counts, batch_id)
+    signals = _write_version(signals_from_cells(contingency_from_pairs(pairs), p), tables.signals, batch_id)
+    _write_version(series_from_quarterly(cases, tracked_signals(signals, p), p), tables.series, batch_id)
 
 
 def _latest_per_triple(log: DataFrame) -> DataFrame:

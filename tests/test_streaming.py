@@ -115,3 +115,31 @@ def test_signal_changes_follow_the_batch_signal_tables(spark, scratch_dir):
     assert sorted(got) == sorted(expected)
     assert any(c == "left" for _, c, _, _ in expected) and any(b > 0 and c == "entered" for b, c, _, _ in expected)
     assert signal_changes(spark, os.path.join(scratch_dir, "nothing")).count() == 0
+
+
+def test_series_follow_late_and_replaced_rows(spark, scratch_dir):
+    from pharmasig.plans.trends import signals_and_series
+    from pharmasig.sources.results import SERIES_SCHEMA
+
+    def rows(start, drug, rxn, n, **more):
+        return [_row(start + i, start + i, drug, rxn, 1, **more) for i in range(n)]
+
+    # Made-up drops. KAPPA/RASH is tracked from the first on, as is LAMBDA/COUGH. The second moves one of its cases to another
+    # quarter and takes two back, by earlier lines that arrive late, and adds a pair. The third makes
+    # KAPPA/RASH so common elsewhere that it is no longer tracked.
+    first = rows(100, "KAPPA", "RASH", 14) + rows(120, "KAPPA", "COUGH", 3) + rows(200, "LAMBDA", "COUGH", 90) + rows(300, "LAMBDA", "RASH", 3)
+    earlier = [_row(10, 100, "KAPPA", "RASH", 1, date="2015-05-05"), _row(11, 101, "KAPPA", "RASH", 0), _row(12, 102, "KAPPA", "RASH", 0, date="20170101")]
+    late = rows(400, "OMEGA", "GOUT", 12, date="2014-09-09") + rows(420, "OMEGA", "COUGH", 3) + rows(430, "LAMBDA", "GOUT", 2, date="junk") + first[:5]
+    drops = [first, earlier + late, rows(600, "KAPPA", "COUGH", 60) + rows(700, "NU", "RASH", 90)]
+    landing = os.path.join(scratch_dir, "landing")
+    tables = StreamTables(os.path.join(scratch_dir, "stream"))
+    seen, tracked = [], []
+    for i, drop in enumerate(drops):
+        _land(spark, landing, i, drop)
+        _run(spark, os.path.join(landing, "*"), tables)
+        seen += drop
+        want = signals_and_series(_expected(spark, seen).filter("is_serious"), NOTEBOOK)[1]
+        got = latest_table(spark, tables.series, SERIES_SCHEMA)
+        assert _sorted(got) == _sorted(want)
+        tracked.append({r.drug for r in got.collect()})
+    assert "KAPPA" in tracked[0] and "OMEGA" in tracked[1] - tracked[0] and "KAPPA" in tracked[1] - tracked[2]
