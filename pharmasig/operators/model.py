@@ -161,11 +161,12 @@ def feature_vocabulary(clean: DataFrame, p: "Preset | str | None" = None, k: int
     return feature_vocabulary_from_counts(value_counts(clean, _vocabulary_specs(p)), p, k)
 
 
-def model_frame(clean: DataFrame, vocabulary: list, encodings: DataFrame) -> DataFrame:
+def model_frame(clean: DataFrame, vocabulary: list, encodings: DataFrame, by: "tuple[str, ...]" = ()) -> DataFrame:
     """Weighted design table: one row per distinct (features, target) with its row count.
 
     ``vocabulary`` is the collected feature list (position, feature, column,
-    value), bounded by 3 + 2k entries.
+    value), bounded by 3 + 2k entries.  Rows that differ in the columns ``by``
+    are counted apart and keep them.
     """
     # Equal rows are counted first, so the codes meet a small table and no
     # shuffle of all rows runs on the few values of sex or age group.
@@ -179,12 +180,12 @@ def model_frame(clean: DataFrame, vocabulary: list, encodings: DataFrame) -> Dat
         flag = F.col("is_biologic") if column == "is_biologic" else F.col(column) == F.lit(value)
         flags.append(F.coalesce(flag.cast("double"), F.lit(0.0)).alias(f"f{pos}"))
         cols.append(F.col(f"f{pos}"))
-    rows = clean.select(*raw, *flags, F.coalesce(F.col("is_serious").cast("double"), F.lit(0.0)).alias("label"))
+    rows = clean.select(*by, *raw, *flags, F.coalesce(F.col("is_serious").cast("double"), F.lit(0.0)).alias("label"))
     rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("double").alias("weight"))
     for name, col, _ in ENCODED:
         enc = encodings.filter(F.col("column_name") == col).select(F.col("value").alias(f"_v_{name}"), F.col("code").alias(name))
         rows = rows.join(enc, f"_v_{name}", "left")
-    design = rows.select(*cols, "label", "weight")
+    design = rows.select(*by, *cols, "label", "weight")
     return design.groupBy(*[c for c in design.columns if c != "weight"]).agg(F.sum("weight").alias("weight"))
 
 
@@ -224,22 +225,33 @@ def fit_weighted_logistic(design: DataFrame, feature_cols: list[str], penalize_i
     return coef, float(model.intercept)
 
 
-def outcome_model(clean: DataFrame, p: "Preset | str | None" = None, k: int = TOP_K) -> DataFrame:
-    """Coefficient and odds ratio per feature, in vocabulary order (no intercept row)."""
-    p = preset(p)
-    spark: SparkSession = clean.sparkSession
+def vocabulary_and_design(clean: DataFrame, p: Preset, k: int = TOP_K, by: "tuple[str, ...]" = ()) -> tuple[list, DataFrame]:
+    """The model's features as a list, and the design table of all rows."""
     # One scan counts drugs, reactions, sexes and age groups; the vocabulary
     # and the encodings both read the checkpointed counts.
     counts = checkpointed(value_counts(clean, _vocabulary_specs(p) + _encoding_specs()))
     vocab_rows = feature_vocabulary_from_counts(counts, p, k).orderBy("position").collect()
     vocabulary = [(r.position, r.feature, r.source_column, r.source_value) for r in vocab_rows]
-    design = model_frame(clean, vocabulary, ordinal_encodings_from_counts(counts)).persist()
+    return vocabulary, model_frame(clean, vocabulary, ordinal_encodings_from_counts(counts), by)
+
+
+def fit_design(design: DataFrame, vocabulary: list, p: Preset) -> tuple[list[float], float]:
+    """Weights and intercept fitted to a design table, which is read once."""
+    design = design.persist()
     try:
         rows = design.count()  # fills the cache with the aggregation's full parallelism
         fit_input = design.coalesce(max(1, math.ceil(rows / FIT_ROWS_PER_PARTITION)))
-        w, _ = fit_weighted_logistic(fit_input, [f"f{v[0]}" for v in vocabulary], p.penalize_intercept)
+        return fit_weighted_logistic(fit_input, [f"f{v[0]}" for v in vocabulary], p.penalize_intercept)
     finally:
         design.unpersist()
+
+
+def outcome_model(clean: DataFrame, p: "Preset | str | None" = None, k: int = TOP_K) -> DataFrame:
+    """Coefficient and odds ratio per feature, in vocabulary order (no intercept row)."""
+    p = preset(p)
+    spark: SparkSession = clean.sparkSession
+    vocabulary, design = vocabulary_and_design(clean, p, k)
+    w, _ = fit_design(design, vocabulary, p)
     rows = [(v[1], float(c), math.exp(c)) for v, c in zip(vocabulary, w)]
     return spark.createDataFrame(rows, COEF_SCHEMA)
 

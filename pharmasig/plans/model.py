@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pharmasig.operators import backtest
 from pharmasig.operators import model as M
 from pharmasig.options import MODULE, NOTEBOOK, Preset, preset
 from pharmasig.plans.cleaning import (
@@ -48,6 +49,11 @@ def ordinal_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.ordinal_encodings(clean_view(spark, data_dir, NOTEBOOK))
 
 
+def outcome_model_backtest(spark: SparkSession, data_dir: str, first_year: int = 2023) -> DataFrame:
+    """How well the model fitted on the years before ``first_year`` predicts each year from then on."""
+    return backtest.backtest_by_year(clean_view(spark, data_dir, NOTEBOOK), first_year, NOTEBOOK)
+
+
 def top_predictors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return M.extreme_predictors(outcome_model_notebook(spark, data_dir), n, "top")
 
