@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pharmasig.operators import approx, explore
+from pharmasig.operators import approx, explore, spelling
 from pharmasig.options import NOTEBOOK
 from pharmasig.plans.cleaning import (
     CLEAN_REPORTS_NOTEBOOK_SQL,
@@ -12,6 +13,7 @@ from pharmasig.plans.cleaning import (
     clean_view,
     serious_view,
 )
+from pharmasig.sources.workspace import checkpointed
 
 
 def _clean(spark, data_dir):
@@ -30,6 +32,14 @@ def top_drugs(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return explore.top_drugs(_clean(spark, data_dir), n)
 
 
+def misspelt_drug_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drug names that look like misspellings of a far more common one, for review before names are merged."""
+    names = _clean(spark, data_dir).filter("drug is not null").groupBy(F.col("drug").alias("name")).agg(F.count(F.lit(1)).alias("reports"))
+    return spelling.misspelt_names(checkpointed(names)).withColumnRenamed("name", "drug").select(
+        "drug", "correction", "edits", "reports", "correction_reports"
+    )
+
+
 def top_reactions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return explore.top_reactions(_clean(spark, data_dir), n)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pharmasig.operators import adjusted, discovery, emergence, shrinkage
+from pharmasig.operators import adjusted, discovery, emergence, interactions, shrinkage
 from pharmasig.operators.trends import quarterly_pairs
 from pharmasig.options import NOTEBOOK
 from pharmasig.plans.cleaning import SERIOUS_REPORTS_NOTEBOOK_SQL, serious_view
@@ -38,6 +38,11 @@ def signal_status_at_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("line_no", "report_id", "drug", "reaction", "quarter", "known_signal", "signal_since")
 
 
+def drug_interaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two drugs and a reaction reported more often together than either drug alone explains."""
+    return interactions.drug_interactions(serious_view(spark, data_dir, NOTEBOOK))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over views named after the input tables.
 # ---------------------------------------------------------------------------
@@ -97,3 +102,26 @@ SELECT drug, reaction, cases, ror, CASE WHEN s > 0 THEN r / s END AS ror_adjuste
   CASE WHEN e IS NOT NULL THEN exp(ln(r / s) + 1.96::DOUBLE * e) END AS ror_adjusted_upper
 FROM v
 """
+DRUG_INTERACTION_SIGNALS_SQL = f"""
+WITH s AS MATERIALIZED (SELECT DISTINCT report_id, drug, reaction FROM ({SERIOUS_REPORTS_NOTEBOOK_SQL}) x),
+d AS MATERIALIZED (SELECT DISTINCT report_id, drug FROM s WHERE drug IS NOT NULL),
+r AS MATERIALIZED (SELECT DISTINCT report_id, reaction FROM s WHERE reaction IS NOT NULL),
+p AS MATERIALIZED (SELECT a.report_id, a.drug AS drug_1, b.drug AS drug_2 FROM d a JOIN d b ON a.report_id = b.report_id AND a.drug < b.drug),
+nd AS (SELECT drug, count(*) AS n FROM d GROUP BY 1), nr AS (SELECT reaction, count(*) AS n FROM r GROUP BY 1),
+np AS (SELECT drug, reaction, count(*) AS n FROM d JOIN r USING (report_id) GROUP BY ALL),
+t AS (SELECT drug_1, drug_2, count(*) AS t FROM p GROUP BY ALL),
+f AS (SELECT drug_1, drug_2, reaction, count(*) AS n FROM p JOIN r USING (report_id) GROUP BY ALL HAVING count(*) >= 3),
+g AS (
+  SELECT f.*, t.t, d1.n - t.t AS g1, p1.n - f.n AS h1, d2.n - t.t AS g2, p2.n - f.n AS h2,
+    (SELECT count(DISTINCT report_id) FROM s) - d1.n - d2.n + t.t AS g0, nr.n - p1.n - p2.n + f.n AS h0
+  FROM f JOIN t USING (drug_1, drug_2) JOIN nd d1 ON d1.drug = drug_1 JOIN nd d2 ON d2.drug = drug_2 JOIN nr USING (reaction)
+  JOIN np p1 ON p1.drug = drug_1 AND p1.reaction = f.reaction JOIN np p2 ON p2.drug = drug_2 AND p2.reaction = f.reaction),
+o AS (
+  SELECT *, CASE WHEN g0 = 0 THEN 0 ELSE h0 / nullif(g0 - h0, 0) END AS o0, CASE WHEN g1 = 0 THEN 0 ELSE h1 / nullif(g1 - h1, 0) END AS o1,
+    CASE WHEN g2 = 0 THEN 0 ELSE h2 / nullif(g2 - h2, 0) END AS o2
+  FROM g),
+e AS (SELECT *, CASE WHEN o0 + o1 + o2 IS NULL THEN t ELSE t * (1 - 1 / (greatest(o0, o1) + greatest(o0, o2) - o0 + 1)) END AS expected FROM o)
+SELECT drug_1, drug_2, reaction, n AS reports, expected, log2((n + 0.5) / (expected + 0.5)) AS interaction,
+  log2((n + 0.5) / (expected + 0.5)) - 1.96::DOUBLE / (ln(2) * sqrt(n)) AS interaction_lower
+FROM e
+"""

@@ -164,7 +164,7 @@ def test_no_serious_rows(spark, serious):
     assert emergence.status_at_receipt(none, quarterly_pairs(none)).count() == 0
 
 
-@pytest.mark.parametrize("name", ["signal_emergence", "signal_status_at_receipt", "adjusted_signals"])
+@pytest.mark.parametrize("name", ["signal_emergence", "signal_status_at_receipt", "adjusted_signals", "drug_interaction_signals"])
 def test_jobs_match_reference_sql(spark, sf001, odd_dir, name):
     for folder in (sf001, odd_dir):
         ok, message = diff(getattr(screening, name)(spark, folder), duck_connection(folder), getattr(screening, f"{name.upper()}_SQL"))
