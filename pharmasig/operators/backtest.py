@@ -10,12 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pharmasig.operators.model import fit_design, vocabulary_and_design
+from pharmasig.operators.model import MODEL_COLUMNS, fit_design, vocabulary_and_design
 from pharmasig.options import Preset, preset
 from pharmasig.sources.workspace import checkpointed
 
-MODEL_COLUMNS = ("year", "drug", "reaction", "sex", "age_group", "is_biologic", "is_serious")
-
 
 def scored_years(scores: DataFrame) -> DataFrame:
     """Measures of each year from ``year``, ``label`` (1 serious, 0 other), ``weight`` (rows) and ``z`` (log odds predicted)."""
@@ -46,7 +44,7 @@ def backtest_by_year(clean: DataFrame, first_year: int, p: "Preset | str | None"
     ``SingleClassError`` if the rows fitted are all serious or all not.
     """
     p = preset(p)
-    clean = checkpointed(clean.select(*MODEL_COLUMNS))
+    clean = checkpointed(clean.select("year", *MODEL_COLUMNS))
     vocabulary, design = vocabulary_and_design(clean, p, by=("year",))
     design = checkpointed(design)
     weights, intercept = fit_design(design.filter(F.col("year") < first_year).drop("year"), vocabulary, p)

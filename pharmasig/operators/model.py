@@ -29,6 +29,8 @@ from pharmasig.options import Preset, preset
 from pharmasig.sources.workspace import checkpointed
 
 ENCODED = (("sex_enc", "sex", "UNKNOWN"), ("age_enc", "age_group", "Unknown"))
+# What the model reads of a clean row.
+MODEL_COLUMNS = ("drug", "reaction", "sex", "age_group", "is_biologic", "is_serious")
 TOP_K = 20
 # Design rows per partition during the fit: the design table is bounded by the
 # feature combinations, so its partitions follow its size, not the shuffle

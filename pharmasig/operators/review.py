@@ -80,11 +80,16 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
 
 
 def dataset_headline(clean: DataFrame) -> DataFrame:
-    """Rows, submitter serious total (numeric text summed, other text 0), serious rows, distinct names."""
-    serious_num = F.coalesce(number_from_text("serious"), F.lit(0.0))
+    """Rows, submitter serious total (numeric text summed, other text 0), serious rows, distinct names.
+
+    A number too large for a whole-number column is no mark of seriousness and counts as 0 too;
+    a total that is too large is null.
+    """
+    number = number_from_text("serious")
+    serious_num = F.when(F.abs(number) < float(2**63), number).otherwise(0.0)
     return clean.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(serious_num).cast("long").alias("serious_total"),
+        F.sum(serious_num).try_cast("long").alias("serious_total"),
         F.count_if(F.col("is_serious")).cast("long").alias("serious_rows"),
         F.count_distinct("drug").alias("unique_drugs"),
         F.count_distinct("reaction").alias("unique_reactions"),

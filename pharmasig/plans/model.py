@@ -10,17 +10,20 @@ from pharmasig.options import MODULE, NOTEBOOK, Preset, preset
 from pharmasig.plans.cleaning import (
     CLEAN_REPORTS_MODULE_SQL,
     CLEAN_REPORTS_NOTEBOOK_SQL,
-    clean_tables,
     clean_view,
 )
 from pharmasig.plans.inputs import workspace
 from pharmasig.sources.stored import store, write_table
+from pharmasig.sources.workspace import checkpointed
 
 
 def model_job(spark: SparkSession, data_dir: str, p: "Preset | str | None" = None, write_empty: bool = True) -> DataFrame:
-    """Fit the model on the stored clean table and store the coefficient table."""
+    """Fit the model on the clean rows and store the coefficient table.
+
+    The rows are read several times, so the few columns that the model needs are written down first.
+    """
     p = preset(p)
-    clean, _ = clean_tables(spark, data_dir, p)
+    clean = checkpointed(clean_view(spark, data_dir, p).select(*M.MODEL_COLUMNS))
     coefs = M.outcome_model(clean, p)
     path = workspace(spark, data_dir).path(f"coefficients_{p.name}")
     if write_empty:

@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pharmasig.operators import review
 from pharmasig.options import NOTEBOOK
 from pharmasig.plans.cleaning import CLEAN_REPORTS_NOTEBOOK_SQL, clean_view
-from pharmasig.plans.inputs import keywords_for
+from pharmasig.plans.inputs import keywords_for, workspace
 from pharmasig.plans.signals import DETECT_SIGNALS_NOTEBOOK_SQL, signals_view
+from pharmasig.sources.results import read_results
+from pharmasig.sources.stored import write_table
 
 
 def signals_with_biologic_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The signal table with the biologic tag."""
+    """The signal table, written by the signal job and reloaded, with the biologic tag."""
+    path = workspace(spark, data_dir).path("signals_for_review", uuid.uuid4().hex)
+    write_table(signals_view(spark, data_dir, NOTEBOOK), path)
+    return read_results(spark, path, "signals", keywords=keywords_for(spark, data_dir, NOTEBOOK))
+
+
+def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signals and their tag as a lazy plan, for jobs that only look at them once."""
     return review.with_biologic_flag(signals_view(spark, data_dir, NOTEBOOK), keywords_for(spark, data_dir, NOTEBOOK), overwrite=True)
 
 
 def _view(spark, data_dir):
-    return review.filter_signals(signals_with_biologic_flag(spark, data_dir))
+    return review.filter_signals(_tagged(spark, data_dir))
 
 
 def filter_signals(spark: SparkSession, data_dir: str, drugs=(), min_prr: float = 2.0, min_ror: float = 1.0,
                    priorities=("High", "Medium"), biologic_only: bool = False) -> DataFrame:
-    return review.filter_signals(signals_with_biologic_flag(spark, data_dir), drugs, min_prr, min_ror,
+    return review.filter_signals(_tagged(spark, data_dir), drugs, min_prr, min_ror,
                                  priorities, biologic_only)
 
 
@@ -48,11 +59,11 @@ def dataset_headline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_headline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review.signal_headline(signals_with_biologic_flag(spark, data_dir))
+    return review.signal_headline(_tagged(spark, data_dir))
 
 
 def signals_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review.signals_by_class(signals_with_biologic_flag(spark, data_dir))
+    return review.signals_by_class(_tagged(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------

@@ -28,3 +28,11 @@ def test_headline_counts_only_numbers(spark):
 def test_half_a_pair_is_refused(spark, sf001):
     with pytest.raises(ValueError):
         trends.pair_series(spark, sf001, drug="NO SUCH DRUG")
+
+
+def test_headline_leaves_out_numbers_beyond_a_whole_number_column(spark):
+    rows = [("1",), ("99999999999999999999",), ("-1e30",), ("2",)]
+    df = spark.createDataFrame(rows, "serious string").selectExpr("serious", "true AS is_serious", "'x' AS drug", "'y' AS reaction")
+    assert dataset_headline(df).first().serious_total == 3
+    many = spark.createDataFrame([("9e18",)] * 3, "serious string").selectExpr("serious", "true AS is_serious", "'x' AS drug", "'y' AS reaction")
+    assert dataset_headline(many).first().serious_total is None
