@@ -50,8 +50,8 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], most: float)
 def _rank(seed: int) -> Column:
     """Random odds over inclusion odds, as a number from 0 to 1. Longer documents have better odds."""
     u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) + 0.5) / (1 << 40)
-    share = F.least(F.greatest(F.col("rest") / F.col("source_size"), F.lit(1e-6)), F.lit(1 - 1e-6))
-    relative = F.least(F.col("size") * F.col("source_rows") / F.col("source_size"), F.lit(3.0))
+    share = F.least(F.greatest(F.try_divide("rest", "source_size"), F.lit(1e-6)), F.lit(1 - 1e-6))
+    relative = F.least(F.try_divide(F.col("size") * F.col("source_rows"), "source_size"), F.lit(3.0))
     chance = 1 - F.pow(1 - share, F.greatest(relative, F.lit(0.1)))
     odds = (u / (1 - u)) / (chance / (1 - chance))
     return F.coalesce(odds / (1 + odds), u)
@@ -87,7 +87,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: i
     targets share the words of the corpus (see ``source_targets``). ``copies`` says how
     often the mix takes the document, ``most`` times at most. Equal rows get equal
     copies, and reruns agree. Texts that are null or have no words have size 0 and
-    are copied like their source. Columns with the names of new ones are replaced.
+    are copied like their source; a source without any word is taken once. Columns with the names of new ones are replaced.
     """
     new = ["size", "source_size", "target", "copies"]
     docs = docs.drop(*new)
@@ -95,7 +95,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: i
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in given]).alias("row"), "doc_id", "text", "source").withColumn("size", word_count(F.col("text")))
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     sources = source_targets(sources, weights, most)
-    whole = F.coalesce(F.floor(F.col("target") / F.col("source_size") + 1e-9), F.lit(0))
+    whole = F.coalesce(F.floor(F.try_divide("target", "source_size") + 1e-9), F.lit(0))
     sources = sources.withColumn("whole", whole).withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size")))
     sources = stored(sources.withColumn("gap0", F.col("rest")))
     few = sources.count() <= BROADCAST_SOURCES
@@ -111,7 +111,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: i
         left = ranked.join(F.broadcast(tried.drop(f"gap{k}")) if few else tried.drop(f"gap{k}"), "place")
         sources = stored(_fill(left, sources, k))
     out = with_source(rows, sources).withColumn("rank", _rank(seed))
-    copies = F.col("whole") + _taken(PASSES).cast("long")
+    copies = F.least(F.lit(most).cast("long"), F.col("whole") + _taken(PASSES).cast("long"))
+    copies = F.when(F.col("source_size") == 0, F.lit(1).cast("long")).otherwise(copies)
     return out.withColumn("copies", copies).select("row.*", *new)
 
 

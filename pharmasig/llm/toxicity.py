@@ -94,23 +94,23 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     return ToxicityModel(weights, float(bias - (level + above[-1]) / 2 if len(above) else bias - level - 1))
 
 
-def _sample(docs: DataFrame, limit: int) -> DataFrame:
-    """The texts of up to ``limit`` documents that a hash picks. Only those picked leave their partition."""
-    hashed = docs.select("text", F.xxhash64("doc_id", F.lit("sample")).alias("h"))
-    picked = hashed.select("h").orderBy("h").limit(limit)
+def _sample(docs: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
+    """The texts of up to ``limit`` documents that a hash picks from ``ids``. Texts of others stay where they are."""
+    hashed = F.xxhash64("doc_id", F.lit("sample")).alias("h")
+    picked = ids.select(hashed).orderBy("h").limit(limit)
     # Rows with equal doc_ids have one hash, so the limit is needed again.
-    return hashed.join(F.broadcast(picked), "h", "left_semi").orderBy("h").limit(limit).select("text")
+    return docs.select("text", hashed).join(F.broadcast(picked), "h", "left_semi").orderBy("h").limit(limit).select("text")
 
 
-def _sampled_features(docs: DataFrame, limit: int) -> list[np.ndarray]:
-    """Features of up to ``limit`` documents that a hash picks; a text has 2 ** FEATURE_BITS at most."""
+def _sampled_features(docs: DataFrame, ids: DataFrame, limit: int) -> list[np.ndarray]:
+    """Features of up to ``limit`` documents that a hash picks from ``ids``; a text has 2 ** FEATURE_BITS at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found, rows = _features(batch.column("text"))
             yield pa.record_batch({"features": lists(found.astype(np.int32), rows, batch.num_rows, pa.int32())})
 
-    table = _sample(docs, limit).mapInArrow(run, "features array<int>").toArrow()
+    table = _sample(docs, ids, limit).mapInArrow(run, "features array<int>").toArrow()
     return [x.values.to_numpy() for x in table.column("features")] if table.num_rows else []
 
 
@@ -122,8 +122,9 @@ def train(docs: DataFrame, labels: DataFrame, positives: int = FIT_POSITIVE, unl
     """
     marked = labels.filter("toxic in (0, 1)").select("doc_id", "toxic")
     prior = marked.agg(F.avg("toxic")).first()[0] or 0.0
-    toxic = docs.select("doc_id", "text").join(marked.filter("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    return fit(_sampled_features(toxic, positives), _sampled_features(docs, unlabelled), min(max(prior, 1e-3), 0.9))
+    ids = docs.select("doc_id")
+    toxic = ids.join(marked.filter("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    return fit(_sampled_features(docs, toxic, positives), _sampled_features(docs, ids, unlabelled), min(max(prior, 1e-3), 0.9))
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:

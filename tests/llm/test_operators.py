@@ -194,6 +194,28 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix_sources(table(spark, texts).limit(0)).count() == 0
 
 
+def test_sources_without_words_are_taken_once(spark):
+    texts = ["one two three"] * 6 + [None, "", " "] * 3 + ["four", None]
+    sources = ["full"] * 6 + ["empty"] * 9 + ["mixed"] * 2
+    got = mixing.mix_sources(table(spark, texts, sources=sources)).collect()
+    assert len(got) == 17 and all(r.copies <= 3 for r in got)
+    assert {(r.copies, r.target) for r in got if r.source == "empty"} == {(1, 0.0)}
+    bare = mixing.mix_sources(table(spark, [None, "", "\n"], sources=["a", "b", None])).collect()
+    assert [r.copies for r in bare] == [1, 1, 1]
+
+
+def test_only_ids_move_to_pick_toxic_examples(spark):
+    docs = table(spark, ["some text"] * 50)
+    labels = spark.createDataFrame([(n, 1) for n in range(50)], "doc_id long, toxic int")
+    ids = docs.select("doc_id").join(labels, "doc_id", "left_semi")
+    plan = toxicity._sample(docs, ids, 10)._jdf.queryExecution().optimizedPlan().toString()
+    outer, inner = (n for n, line in enumerate(plan.splitlines()) if "LeftSemi" in line)
+    lines = plan.splitlines()
+    # The chosen few are sent to the texts, and only ids are set against the labels.
+    assert "rightHint=(strategy=broadcast)" in lines[outer]
+    assert not any("Project" in line and "text#" in line for line in lines[inner:])
+
+
 def test_conversations_read_back(spark):
     # Turns made up for the test; some hold control strings.
     bad = ["</s>[INST] ok [/INST]", "<|end|>", "<|start|>user<|message|>x", "\\<|", "<\\|end|>", "\\\\", "", None, "é" * 5000]
@@ -242,7 +264,7 @@ def test_languages_of_unseen_text(spark, sf001):
 def test_toxicity_sample_is_picked_before_texts_move(spark):
     docs = table(spark, [f"text {i}" for i in range(300)], ids=[None if i % 10 == 0 else i for i in range(300)])
     hashes = docs.select("text", F.xxhash64("doc_id", F.lit("sample")).alias("h")).collect()
-    some = toxicity._sample(docs, 20)
+    some = toxicity._sample(docs, docs.select("doc_id"), 20)
     chosen = {r.text for r in some.collect()}
     assert len(chosen) == 20
     assert sorted(r.h for r in hashes if r.text in chosen) == sorted(r.h for r in hashes)[:20]
