@@ -82,6 +82,8 @@ def _letter_bytes() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def _byte_level(name: str) -> Side:
+    # Tasks keep all cores busy, so threads of the library's own would only wait for each other.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
