@@ -128,7 +128,7 @@ def search(block: Block, anchors: np.ndarray, ids: np.ndarray, labels: np.ndarra
     norms = np.einsum("ij,ij->i", anchors, anchors)
     norm = float(block.points[0] @ block.points[0])
     # Room for rounding, so that no bound is tighter than it should be.
-    slack = 1e-9 * (norms + norm) + 1e-9
+    slack = 1e-7 * (norms + norm) + 1e-9
 
     def verify(at: np.ndarray, rows: np.ndarray) -> None:
         rows = np.sort(rows)
