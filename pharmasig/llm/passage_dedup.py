@@ -80,14 +80,16 @@ def _passages(found: pa.Table, percent: int, least_words: int) -> pa.RecordBatch
     new = new[np.lexsort((place[new], part[new], text[new]))]
     removed[new[1:]] = (part[new[1:]] == part[new[:-1]]) & (text[new[1:]] == text[new[:-1]])
     order = np.lexsort((place, removed, text))
-    doc, text, removed, place, part, documents = (x[order] for x in (doc, text, removed, place, part, documents))
+    doc, first_doc, text, removed, place, part, documents = (x[order] for x in (doc, first_doc, text, removed, place, part, documents))
     other = np.append(True, (text[1:] != text[:-1]) | (removed[1:] != removed[:-1]))
     missing = np.diff(place, prepend=0) - RUNS
     first = np.flatnonzero(other | (missing > 0))
     last = np.append(first[1:], len(place)) - 1
-    # Shared runs count for a passage and others against it. Nothing outweighs the step to another text.
+    # Shared runs count for a passage and others against it. Nothing outweighs the step to another text, nor
+    # words between stretches that come from different documents: no text has these words in their place.
     gain = (100 - percent) * (place[last] - place[first] + RUNS)
-    loss = np.where(other[first], gain.sum() + 1, percent * (missing[first] + OTHER_RUNS))
+    apart = other[first] | (first_doc[first] != first_doc[first - 1])
+    loss = np.where(apart, gain.sum() + 1, percent * (missing[first] + OTHER_RUNS))
     after = np.cumsum(gain - loss)
     before = after - gain
     best = np.maximum.accumulate(after[::-1])
@@ -112,7 +114,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20)
     its first ten words), ``documents`` (how many have the least
     common of its parts, seen at every sixth word or closer) and ``removed``, false where its parts occur first (by
     doc_id). Words are runs of letters and digits, A-Z as a-z. A passage is a stretch of words that others
-    have too, or several with changed words between them if the runs of five words that
+    have too, or several of the same earlier document with changed words between them if the runs of five words that
     others have can be ``percent`` per cent of the union with the other text's. It has
     ``least_words`` in all, ten at least. Fewer than ten words before the first change or after the last may
     be left out. A passage that is new here may overlap one that is not by up to nine words.

@@ -120,6 +120,15 @@ def test_short_and_edited_passages_are_found_whole(spark):
     assert sorted((r.doc_id, r.first_word, r.n_words, r.documents, r.removed) for r in got) == want
 
 
+def test_words_between_passages_of_different_texts_stay(spark):
+    rng = random.Random(29)
+    one, other, own = (made_up_text(rng, n, 10**7) for n in (60, 60, 12))
+    got = passage_dedup.repeated_passages(table(spark, [one, other, f"{one} {own} {other}"])).collect()
+    assert {(r.doc_id, r.first_word, r.n_words, r.removed) for r in got} == {
+        (0, 0, 60, False), (1, 0, 60, False), (2, 0, 60, True), (2, 72, 60, True)
+    }
+
+
 def test_near_copies_among_many_texts_with_a_common_phrase_are_found(spark):
     rng = random.Random(23)
     phrase = made_up_text(rng, 5, 10**7)
