@@ -16,9 +16,11 @@ costs as many comparisons as it has members, and no link between components is l
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,68 +28,119 @@ from pharmasig.llm.components import connected_components
 from pharmasig.llm.tables import build_screen, passes, stored
 from pharmasig.llm.words import BETWEEN_SPACES, distinct, grams, lists, slices, split_words
 
-# Slots of the table of n-gram frequencies. Its size is fixed: n-grams that share
-# a slot are only ordered less well, which costs time but no link.
+# Slots of the tables of word and n-gram counts. Their size is fixed: what shares a
+# slot is only ordered less well, which costs time but no link.
 SLOT_BITS = 18
+# N-grams looked through at once for those that repeat.
+BLOCK_GRAMS = 1 << 22
 # Parts that a set's n-grams are counted in, by hash. Two sets can share no more than the lesser count in each.
 PARTS = 64
+# Steps of a level for each doubling of a count, and the level of a count of one.
+STEPS = 4
+ONE = 64
+
+
+class Levels(NamedTuple):
+    """What to expect of an n-gram's count in the corpus, as levels: by its words, and where it repeats more than they tell."""
+
+    words: np.ndarray
+    grams: np.ndarray
+    total: int
 
 
 def _slot(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def _frequency_ranks(docs: DataFrame, n: int) -> np.ndarray:
-    """For each slot, the binary logarithm of the n-grams in the corpus that fall into it."""
+def _count_levels(docs: DataFrame, n: int) -> Levels:
+    """Levels from the counts of all words, and from the n-grams that repeat within a few million."""
+    size = 1 << SLOT_BITS
+
+    def repeats(found: list[np.ndarray]) -> np.ndarray:
+        values, counts = np.unique(np.concatenate(found), return_counts=True)
+        more = counts > 1
+        return np.bincount(_slot(values[more]), counts[more] - 1, size).astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SLOT_BITS, np.int64)
+        total, waiting = np.zeros((2, size), np.int64), []
         for batch in slices(batches):
-            found, _ = grams(split_words(batch.column("text"), BETWEEN_SPACES), n)
-            total += np.bincount(_slot(found), minlength=len(total))
-        blocks = total.reshape(256, -1)
+            words = split_words(batch.column("text"), BETWEEN_SPACES)
+            total[0] += np.bincount(_slot(words.hashes), minlength=size)
+            waiting.append(grams(words, n)[0])
+            if sum(map(len, waiting)) >= BLOCK_GRAMS:
+                total[1] += repeats(waiting)
+                waiting = []
+        if waiting:
+            total[1] += repeats(waiting)
+        blocks = total.reshape(512, -1)
         for k in np.flatnonzero(blocks.any(axis=1)):
-            yield pa.record_batch({"block": pa.array([k], pa.int64()), "counts": lists(blocks[k], np.zeros(blocks.shape[1], np.int64), 1)})
+            yield pa.record_batch({"block": pa.array([k], pa.int64()), "counts": pa.array([blocks[k].tobytes()], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for k, row in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
-                sums[k] = sums.get(k, 0) + row.values.to_numpy()
+            for k, row in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+                sums[k] = sums.get(k, 0) + np.frombuffer(row, np.int64)
         for k, v in sums.items():
-            ranks = np.log2(v + 1).astype(np.uint8)
-            yield pa.record_batch({"block": pa.array([k], pa.int64()), "ranks": pa.array([ranks.tobytes()], pa.binary())})
+            yield pa.record_batch({"block": pa.array([k], pa.int64()), "counts": pa.array([v.tobytes()], pa.binary())})
+
+    parts = docs.select("text").mapInArrow(count, "block long, counts binary")
+    out = np.zeros((512, size // 256), np.int64)
+    for row in parts.repartition("block").mapInArrow(add, "block long, counts binary").collect():  # 512 rows at most, 4 MB
+        out[row.block] = np.frombuffer(row.counts, np.int64)
+    words, repeated = out.reshape(2, -1)
+    # Most slots hold chance repeats only; what they hold counts for none.
+    repeated = np.maximum(repeated - 2 * int(np.median(repeated)), 0)
+    levels = [np.round(STEPS * np.log2(x + 1)).astype(np.uint8) for x in (words, repeated)]
+    return Levels(*levels, int(STEPS * np.log2(words.sum() + 1)))
 
-    parts = docs.select("text").mapInArrow(count, "block long, counts array<long>")
-    out = np.zeros((256, (1 << SLOT_BITS) // 256), np.uint8)
-    for row in parts.repartition("block").mapInArrow(add, "block long, ranks binary").collect():  # 256 rows at most
-        out[row.block] = np.frombuffer(row.ranks, np.uint8)
-    return out.reshape(-1)
+
+def _ordered_sets(texts: pa.Array, n: int, levels: Levels) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of each text and their rows, those first that are likely rare in the corpus.
+
+    An n-gram is its level in 8 bits, then 56 bits of its hash, so that all texts have them in the same order.
+    """
+    words = split_words(texts, BETWEEN_SPACES)
+    found, rows = grams(words, n)
+    level = levels.grams[_slot(found)].astype(np.int64)
+    if len(words.hashes) >= n:
+        sums = np.append(0, np.cumsum(levels.words[_slot(words.hashes)], dtype=np.int64))
+        runs = (sums[n:] - sums[:-n])[words.rows[n - 1 :] == words.rows[: len(words.rows) - n + 1]]
+        long = words.counts[rows] >= n
+        level[long] = np.maximum(level[long], runs - (n - 1) * levels.total)
+    level = np.clip(level + ONE, 0, 255).astype(np.uint64)
+    return distinct((level << np.uint64(56)) | (found >> np.uint64(8)), rows)
 
 
 def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per row: doc_id, size of its set, a 128-bit digest of the set, n-grams in each part, and the set's prefix."""
-    ranks = _frequency_ranks(docs, n)
+    """Per row: doc_id, size of its set, a 128-bit digest of the set, n-grams in each part, and the set's prefix.
+
+    The counts of the parts are null where one is too large for two bytes.
+    """
+    levels = _count_levels(docs, n)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found, rows = distinct(*grams(split_words(batch.column("text"), BETWEEN_SPACES), n))
+            found, rows = _ordered_sets(batch.column("text"), n, levels)
             ends = np.searchsorted(rows, np.arange(batch.num_rows + 1))
             sizes = np.diff(ends)
             sums = np.concatenate([[np.uint64(0)], np.cumsum(found)])
             squares = np.concatenate([[np.uint64(0)], np.cumsum((found >> np.uint64(7)) * found)])
-            level = ranks[_slot(found)]
-            kept, owner = [], np.minimum(sizes, sizes - -(-percent * sizes // 100) + 1)
-            for start, end, take in zip(ends[:-1].tolist(), ends[1:].tolist(), owner.tolist(), strict=True):
-                kept.append(found[start:end][np.argsort(level[start:end], kind="stable")[:take]])
+            counts = np.bincount(rows * PARTS + (found % np.uint64(PARTS)).astype(np.int64), minlength=batch.num_rows * PARTS)
+            large = counts.reshape(-1, PARTS).max(axis=1) > np.iinfo(np.int16).max
+            counts = pa.FixedSizeListArray.from_arrays(pa.array(counts.astype(np.int16)), PARTS).cast(pa.list_(pa.int16()))
+            take = np.minimum(sizes, sizes - -(-percent * sizes // 100) + 1)
+            first = np.arange(len(found)) - ends[rows] < take[rows]
+            # The level goes last, as the screens go by the first bits.
+            prefix = (found[first] << np.uint64(8)) | (found[first] >> np.uint64(56))
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
                 "d1": pa.array((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)), "d2": pa.array((squares[ends[1:]] - squares[ends[:-1]]).view(np.int64)),
-                "counts": lists(np.bincount(rows * PARTS + (found % np.uint64(PARTS)).astype(np.int64), minlength=batch.num_rows * PARTS), np.repeat(np.arange(batch.num_rows), PARTS), batch.num_rows),
-                "prefix": lists(np.concatenate(kept).view(np.int64), np.repeat(np.arange(len(owner)), owner), len(owner)),
+                "counts": pc.if_else(pa.array(large), pa.scalar(None, counts.type), counts),
+                "prefix": lists(prefix.view(np.int64), rows[first], batch.num_rows),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, d1 long, d2 long, counts array<long>, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, d1 long, d2 long, counts array<short>, prefix array<long>")
 
 
 def _shared_grams(classes: DataFrame) -> DataFrame:
@@ -134,7 +187,7 @@ def _linked(pairs: DataFrame, counts: DataFrame, docs: DataFrame, n: int, percen
     pairs = pairs.join(counts.select(F.col("doc").alias("a"), F.col("counts").alias("counts_a")), "a")
     pairs = pairs.join(counts.select(F.col("doc").alias("b"), F.col("counts").alias("counts_b")), "b")
     may = f"{100 + percent} * {most} >= {percent} * ({size.format('counts_a')} + {size.format('counts_b')})"
-    pairs = stored(pairs.filter(may).select("a", "b").distinct())
+    pairs = stored(pairs.filter(F.coalesce(F.expr(may), F.lit(True))).select("a", "b").distinct())
     # Rows that repeat a document would each meet all repeats of its partner.
     sets = stored(_sets(docs, n, pairs.select("a").union(pairs.select("b"))).distinct())
     common = F.size(F.array_intersect("grams_a", "grams_b"))
