@@ -17,6 +17,7 @@ from pharmasig.llm.holdout import held_out
 from pharmasig.llm.mixing import mix_sources
 from pharmasig.llm.ngram_join import similar_documents
 from pharmasig.llm.sharding import shuffled_shards
+from pharmasig.llm.tables import write_parquet
 from pharmasig.llm.toxicity import score_texts, train
 from pharmasig.sources.workspace import shared_root
 
@@ -38,13 +39,15 @@ def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     groups = similar_documents(_by_text(docs)).filter("n_shingles > 0").select(F.col("doc_id").alias("_text"), F.col("component_id").alias("_group")).distinct()
     named = docs.select("doc_id", F.xxhash64("text").alias("_text")).join(groups, "_text")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id"), F.col("_text"))).alias("first")
-    kept = named.groupBy("_group").agg(first).select(F.col("first.doc_id").alias("_id"), F.col("first._text").alias("_text"), F.lit(True).alias("_kept"))
+    # A row's text and number, which may be missing. All that takes whole texts goes by these, so that they move once.
+    row = ["_text", "_id", "_nameless"]
+    number, nameless = F.coalesce("doc_id", F.lit(0)).alias("_id"), F.isnull("doc_id").alias("_nameless")
+    kept = named.groupBy("_group").agg(first).select("first.*").select("_text", number, nameless, F.lit(True).alias("_kept"))
     wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     # Rows that repeat the one that stays are numbered, and the first is taken.
-    number = F.row_number().over(Window.partitionBy("_text", "doc_id").orderBy("source", "lang", "n_chars"))
-    marked = docs.withColumn("_text", F.xxhash64("text")).withColumn("_number", number)
-    marked = marked.join(kept, (marked._text == kept._text) & marked.doc_id.eqNullSafe(kept._id), "left")
-    return marked.filter(wordless | (F.col("_kept") & (F.col("_number") == 1))).select(*docs.columns)
+    repeat = F.row_number().over(Window.partitionBy(*row).orderBy("source", "lang", "n_chars"))
+    marked = docs.select("*", F.xxhash64("text").alias("_text"), number, nameless).withColumn("_repeat", repeat).join(kept, row, "left")
+    return marked.filter(wordless | (F.col("_kept") & (F.col("_repeat") == 1))).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,6 +82,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = f"{shared_root(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        write_parquet(stage(spark, docs, sf_dir), f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs

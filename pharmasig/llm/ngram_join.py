@@ -33,8 +33,10 @@ from pharmasig.llm.words import BETWEEN_SPACES, distinct, grams, lists, slices,
 SLOT_BITS = 18
 # N-grams looked through at once for those that repeat.
 BLOCK_GRAMS = 1 << 22
-# Parts that a set's n-grams are counted in, by hash. Two sets can share no more than the lesser count in each.
+# A set's n-grams are counted in parts, by hash. Two sets can share no more than the lesser count in each. Parts are a
+# power of two, these at least, and hold eight n-grams at most on average: with more, unlike sets would have like counts.
 PARTS = 64
+PART_GRAMS = 8
 # Steps of a level for each doubling of a count, and the level of a count of one.
 STEPS = 4
 ONE = 64
@@ -112,11 +114,18 @@ def _ordered_sets(texts: pa.Array, n: int, levels: Levels) -> tuple[np.ndarray,
     return distinct((level << np.uint64(56)) | (found >> np.uint64(8)), rows)
 
 
-def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per row: doc_id, size of its set, a 128-bit digest of the set, n-grams in each part, and the set's prefix.
+def _part_counts(found: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The n-grams in each part of each set; null where one is too large for two bytes."""
+    parts = PARTS << np.ceil(np.log2(np.maximum(sizes / (PARTS * PART_GRAMS), 1))).astype(np.int64)
+    starts = np.cumsum(parts) - parts
+    counts = np.bincount(starts[rows] + (found % parts[rows].astype(np.uint64)).astype(np.int64), minlength=int(parts.sum()))
+    large = np.maximum.reduceat(counts, starts) > np.iinfo(np.int16).max
+    of_sets = lists(counts.astype(np.int16), np.repeat(np.arange(len(sizes)), parts), len(sizes), pa.int16())
+    return pc.if_else(pa.array(large), pa.scalar(None, of_sets.type), of_sets)
 
-    The counts of the parts are null where one is too large for two bytes.
-    """
+
+def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Per row: doc_id, size of its set, a 128-bit digest of the set, n-grams in each part, and the set's prefix."""
     levels = _count_levels(docs, n)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,9 +135,6 @@ def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
             sizes = np.diff(ends)
             sums = np.concatenate([[np.uint64(0)], np.cumsum(found)])
             squares = np.concatenate([[np.uint64(0)], np.cumsum((found >> np.uint64(7)) * found)])
-            counts = np.bincount(rows * PARTS + (found % np.uint64(PARTS)).astype(np.int64), minlength=batch.num_rows * PARTS)
-            large = counts.reshape(-1, PARTS).max(axis=1) > np.iinfo(np.int16).max
-            counts = pa.FixedSizeListArray.from_arrays(pa.array(counts.astype(np.int16)), PARTS).cast(pa.list_(pa.int16()))
             take = np.minimum(sizes, sizes - -(-percent * sizes // 100) + 1)
             first = np.arange(len(found)) - ends[rows] < take[rows]
             # The level goes last, as the screens go by the first bits.
@@ -136,7 +142,7 @@ def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
                 "d1": pa.array((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)), "d2": pa.array((squares[ends[1:]] - squares[ends[:-1]]).view(np.int64)),
-                "counts": pc.if_else(pa.array(large), pa.scalar(None, counts.type), counts),
+                "counts": _part_counts(found, rows, sizes),
                 "prefix": lists(prefix.view(np.int64), rows[first], batch.num_rows),
             })
 
@@ -183,7 +189,11 @@ def _linked(pairs: DataFrame, counts: DataFrame, docs: DataFrame, n: int, percen
     The counts of their parts rule out most others, so that few whole sets are made.
     """
     size = "aggregate({}, 0L, (s, x) -> s + x)"
-    most = size.format("zip_with(counts_a, counts_b, (x, y) -> least(x, y))")
+    # Of sets with twice the parts, two each are put together. More than twice has only a set too large to link.
+    parts = "least(size(counts_a), size(counts_b))"
+    half = "transform(slice({0}, 1, {1}), (x, i) -> int(x) + {0}[i + {1}])"
+    a, b = (f"case size({c}) when {parts} then cast({c} as array<int>) when 2 * {parts} then {half.format(c, parts)} end" for c in ("counts_a", "counts_b"))
+    most = size.format(f"zip_with({a}, {b}, (x, y) -> least(x, y))")
     pairs = pairs.join(counts.select(F.col("doc").alias("a"), F.col("counts").alias("counts_a")), "a")
     pairs = pairs.join(counts.select(F.col("doc").alias("b"), F.col("counts").alias("counts_b")), "b")
     may = f"{100 + percent} * {most} >= {percent} * ({size.format('counts_a')} + {size.format('counts_b')})"

@@ -12,6 +12,19 @@ from pharmasig.sources.workspace import shared_root
 
 # Bits of a screen. Its size is fixed: more keys let more others through, so what passes is joined or checked.
 SCREEN_BITS = 26
+# Whether Spark frees what a query shuffled at its end, and not only when the driver collects its garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Write ``df`` to the new folder ``path`` and free the shuffle files this took."""
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -22,7 +35,7 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/corpus/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    write_parquet(df, path)
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(place)
     return spark.read.schema(df.schema).parquet(path)
@@ -38,7 +51,7 @@ def build_screen(keys: DataFrame) -> np.ndarray:
     slot = F.shiftrightunsigned(F.col(keys.columns[0]), 64 - SCREEN_BITS) + 1
     blocks = keys.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     out = np.zeros((1 << SCREEN_BITS) // 8, np.uint8)
-    for row in blocks.toLocalIterator():
+    for row in stored(blocks).toLocalIterator():
         out[(row.block - 1) * 4096 : row.block * 4096] = np.frombuffer(row.bits, np.uint8)
     return out
 

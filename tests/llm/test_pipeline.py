@@ -1,7 +1,12 @@
 """The corpus pipeline over odd rows, and similar documents where there is little or no text."""
 
+import time
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from pharmasig.llm import ngram_join
+from pharmasig.llm.tables import stored
 
 SCHEMA = "doc_id long, text string"
 
@@ -19,3 +24,28 @@ def test_pipeline_bears_odd_rows_and_keeps_known_texts(spark, odd_dir):
     assert 0 < out.count() <= 3 * docs.count()
     # Whole rows come through, none is made up.
     assert out.select(*docs.columns).distinct().subtract(docs).count() == 0
+
+
+def test_long_texts_link_when_their_sets_are_counted_in_different_parts(spark):
+    # Made-up texts around 512 runs, where the number of parts doubles; the third shares too little.
+    words = [f"w{i}" for i in range(540)]
+    texts = [(1, " ".join(words[:500])), (2, " ".join(words)), (3, " ".join(words[:300] + [f"x{i}" for i in range(240)]))]
+    got = ngram_join.similar_documents(spark.createDataFrame(texts, SCHEMA)).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(1, 496, 1), (2, 536, 1), (3, 536, 3)}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        files = disk.getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffled()
+    table = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    # Spark frees them in the background.
+    end = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert table.count() == 7
