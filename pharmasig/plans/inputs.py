@@ -19,19 +19,21 @@ from pharmasig.sources.tables import (
 from pharmasig.sources.workspace import Workspace
 
 
+# Stored bytes that one task takes of reports dealt out by number: some 350,000 mentions in Parquet.
+PART_BYTES = 8 << 20
+
+
 def spread_by_report(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition rows by report id when the scan has fewer splits than task slots.
+    """Hash-partition rows by report id into parts of a bounded size, at least one per task slot.
 
-    Inputs of a few large unsplittable files (a single Parquet row group is one
-    split) would otherwise run all row-level cleaning in one task.  Partitioning
-    by the report id is free for deduplication: rows of one (report, drug,
-    reaction) triple share a report id, so the dedup window needs no second
-    exchange.  Large inputs already have enough splits and are left alone.
+    Whatever sorts or counts the rows of a part then needs no more memory when the input
+    grows.  Left in the splits of the scan, a part may be a whole large file, which
+    deduplication would sort before it moves anything.  Partitioning by the report id is
+    free for deduplication: rows of one (report, drug, reaction) triple share a report id,
+    so the dedup window needs no second exchange.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots, key)
-    return df
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-size // PART_BYTES)), key)
 
 
 def raw_reports(spark: SparkSession, data_dir: str, p: "Preset | str | None" = None) -> DataFrame:

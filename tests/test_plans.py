@@ -127,6 +127,20 @@ def test_merge_does_not_shuffle_stored_rows_outside_the_batch(spark, small_dir,
     assert "FileScan parquet" in below and "stored" in below, plan
 
 
+def test_cleaning_sorts_no_row_before_moving_it(spark, small_dir):
+    # With many splits, deduplication would otherwise sort each split of the scan whole.
+    settings = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        moves = [n.toString() for n in _nodes(cleaning.clean_view(spark, small_dir)) if "Exchange" in n.nodeName()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert moves and not any("Sort" in m for m in moves), moves
+
+
 @pytest.mark.parametrize("job", [trends.rolling_cases, trends.series_peak, trends.pair_series])
 def test_series_read_the_quarterly_counts_not_the_rows(spark, small_dir, job):
     # Detection and the series share one checkpointed (drug, reaction, quarter)
