@@ -141,6 +141,14 @@ def test_cleaning_sorts_no_row_before_moving_it(spark, small_dir):
     assert moves and not any("Sort" in m for m in moves), moves
 
 
+def test_serious_reports_come_from_parts_of_a_bounded_size(spark, small_dir, monkeypatch):
+    from pharmasig.plans import inputs
+
+    monkeypatch.setattr(inputs, "PART_BYTES", 1000)
+    size = os.path.getsize(os.path.join(small_dir, "report_mentions.parquet"))
+    assert cleaning.serious_view(spark, small_dir).rdd.getNumPartitions() >= size // 1000 > 8
+
+
 @pytest.mark.parametrize("job", [trends.rolling_cases, trends.series_peak, trends.pair_series])
 def test_series_read_the_quarterly_counts_not_the_rows(spark, small_dir, job):
     # Detection and the series share one checkpointed (drug, reaction, quarter)
