@@ -149,6 +149,17 @@ def test_serious_reports_come_from_parts_of_a_bounded_size(spark, small_dir, mon
     assert cleaning.serious_view(spark, small_dir).rdd.getNumPartitions() >= size // 1000 > 8
 
 
+def test_followups_are_compared_in_parts_of_a_bounded_size(spark, small_dir, monkeypatch):
+    from pharmasig.plans import inputs
+
+    monkeypatch.setattr(inputs, "PART_BYTES", 1000)
+    size = os.path.getsize(os.path.join(small_dir, "report_mentions.parquet"))
+    plan = _plan(cleaning.followup_flag_changes(spark, small_dir))
+    parts = [int(n) for n in re.findall(r"hashpartitioning\(report_id#\d+L?, (\d+)\)", plan)]
+    assert parts and min(parts) >= size // 1000 > 8, plan
+    assert "hashpartitioning(report_id" in plan and "drug" not in "".join(re.findall(r"hashpartitioning\([^)]*\)", plan))
+
+
 @pytest.mark.parametrize("job", [trends.rolling_cases, trends.series_peak, trends.pair_series])
 def test_series_read_the_quarterly_counts_not_the_rows(spark, small_dir, job):
     # Detection and the series share one checkpointed (drug, reaction, quarter)
