@@ -27,22 +27,27 @@ from pharmasig.options import NOTEBOOK, Preset, preset
 from pharmasig.plans.inputs import keywords_for, raw_reports, workspace
 from pharmasig.sources.stored import read_table, write_table
 from pharmasig.sources.versions import latest_version, version_path
-from pharmasig.sources.workspace import checkpointed
+from pharmasig.sources.workspace import checkpointed, stored_once
 
 MERGE_KEYS = ("_k_report", "_k_drug", "_k_reaction")
-# Most distinct report ids of a batch that are broadcast to split the stored
-# table (8-byte ids: about 16 MB before hashing).
+# Most distinct report ids of a batch, or line numbers of rows that give way, that are
+# broadcast (8-byte numbers: about 16 MB before hashing).
 MAX_BROADCAST_REPORTS = 2_000_000
 
 
-def _keyed(df: DataFrame) -> DataFrame:
-    return df.withColumns(
-        {
-            "_k_report": F.col("report_id"),
-            "_k_drug": F.coalesce(F.col("drug"), F.lit("")),
-            "_k_reaction": F.coalesce(F.col("reaction"), F.lit("")),
-        }
-    )
+def _lines(df: DataFrame, name: str) -> DataFrame:
+    """The merge keys of each row and its line number under ``name``."""
+    drug, reaction = (F.coalesce(F.col(c), F.lit("")) for c in ("drug", "reaction"))
+    return df.select(F.col("report_id").alias("_k_report"), drug.alias("_k_drug"), reaction.alias("_k_reaction"),
+                     F.col("line_no").alias(name))
+
+
+def _without(df: DataFrame, lines: DataFrame, max_broadcast: int) -> DataFrame:
+    """Rows of ``df`` whose line number is not in ``lines``; few of these leave ``df`` unshuffled."""
+    lines = lines.toDF("_line")
+    if lines.count() <= max_broadcast:
+        lines = F.broadcast(lines)
+    return df.join(lines, F.col("line_no") == F.col("_line"), "left_anti")
 
 
 def clean_batch(raw_batch: DataFrame, keywords, p: "Preset | str | None" = None) -> DataFrame:
@@ -58,27 +63,27 @@ def merge_clean(stored: DataFrame, raw_batch: DataFrame, keywords, p: "Preset |
                 max_broadcast_reports: int = MAX_BROADCAST_REPORTS) -> DataFrame:
     """Upsert a raw batch into clean rows: smallest line number per triple wins.
 
-    Only stored rows of reports that occur in the batch can change, so when
-    the batch's distinct report ids are few enough (counted, at most
-    ``max_broadcast_reports``) they are broadcast: the stored table is split
-    by a map-side semi and anti join, and only the matched rows are shuffled
-    with the batch for deduplication.  The rest is written back untouched,
-    not shuffled.  A batch with more reports falls back to deduplicating the
-    whole union.  The stored table holds one row per key, as every clean and
-    merge run leaves it, so unmatched rows need no deduplication.
+    Only a triple that is both stored and in the batch loses a row: the one with the larger
+    line number, or the batch's if both are copies.  Keys and line numbers alone tell which
+    rows these are, so whole rows are written on without a shuffle while at most
+    ``max_broadcast_reports`` give way on either side.  Stored keys are compared only for
+    the batch's reports if there are at most so many.  The stored table holds one row per
+    key, as every clean and merge run leaves it, and a line number names one of its rows.
     """
     p = preset(p)
-    incoming = _keyed(checkpointed(clean_batch(raw_batch, keywords, p)))
-    current = _keyed(stored.select(*clean_columns(p)))
+    incoming = stored_once(clean_batch(raw_batch, keywords, p))
+    current = stored.select(*clean_columns(p))
+    known = _lines(current, "stored_line")
     reports = incoming.select(F.col("report_id").alias("_batch_report")).distinct()
-    if reports.count() > max_broadcast_reports:
-        return deduplicate(current.unionByName(incoming), MERGE_KEYS, "line_no").drop(*MERGE_KEYS)
-    hit = F.col("report_id").eqNullSafe(F.col("_batch_report"))
-    reports = F.broadcast(reports)
-    untouched = current.join(reports, hit, "left_anti")
-    touched = current.join(reports, hit, "left_semi")
-    merged = deduplicate(touched.unionByName(incoming), MERGE_KEYS, "line_no")
-    return untouched.unionByName(merged).drop(*MERGE_KEYS)
+    if reports.count() <= max_broadcast_reports:
+        known = known.join(F.broadcast(reports), F.col("_k_report").eqNullSafe(F.col("_batch_report")), "left_semi")
+    both = known.unionByName(_lines(incoming, "batch_line"), allowMissingColumns=True)
+    lines = both.repartition("_k_report").groupBy(*MERGE_KEYS).agg(
+        F.min("stored_line").alias("stored_line"), F.min("batch_line").alias("batch_line"))
+    met = checkpointed(lines.filter("stored_line is not null and batch_line is not null").drop(*MERGE_KEYS))
+    replaced = met.filter("batch_line < stored_line").select("stored_line")
+    late = met.filter("batch_line >= stored_line").select("batch_line")
+    return _without(current, replaced, max_broadcast_reports).unionByName(_without(incoming, late, max_broadcast_reports))
 
 
 class VersionedCleanTables:

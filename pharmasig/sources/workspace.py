@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from Parquet in the shared checkpoint folder.
+
+    Meant for tables as large as the input, which a checkpoint would write uncompressed. The
+    files go when the process ends.
+    """
+    spark = df.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(shared_root(spark), PACKAGE_FOLDER, "once", uuid.uuid4().hex))
+    df.write.parquet(path.toString())
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(path.toString())
+
+
 class Workspace:
     """A folder of named tables belonging to one input data set."""
 

@@ -160,6 +160,25 @@ def test_followups_are_compared_in_parts_of_a_bounded_size(spark, small_dir, mon
     assert "hashpartitioning(report_id" in plan and "drug" not in "".join(re.findall(r"hashpartitioning\([^)]*\)", plan))
 
 
+def test_merge_of_many_reports_moves_only_keys_and_line_numbers(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from pharmasig.options import NOTEBOOK
+    from pharmasig.plans import incremental
+    from pharmasig.plans.inputs import keywords_for, raw_reports
+
+    raw = raw_reports(spark, small_dir, NOTEBOOK)
+    late = F.col("load_ts") >= incremental.utc_instant("2021-01-01 00:00:00")
+    path = os.path.join(scratch_dir, "stored")
+    keywords = keywords_for(spark, small_dir, NOTEBOOK)
+    incremental.clean_batch(raw.filter(~late), keywords).write.parquet(path)
+    batch = raw.filter(late)
+    reports = batch.select("report_id").distinct().count()
+    merged = incremental.merge_clean(spark.read.parquet(path), batch, keywords, NOTEBOOK, max_broadcast_reports=reports - 1)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "hashpartitioning" not in plan, plan
+
+
 @pytest.mark.parametrize("job", [trends.rolling_cases, trends.series_peak, trends.pair_series])
 def test_series_read_the_quarterly_counts_not_the_rows(spark, small_dir, job):
     # Detection and the series share one checkpointed (drug, reaction, quarter)
