@@ -3,28 +3,23 @@
 Raw mentions are read as a stream (a landing folder of Parquet files here; a
 message bus works the same way).  Per micro-batch:
 
-1. Row-level cleaning, the same expressions as the batch job.
-2. A built-in streaming aggregation per (report, drug, reaction) triple, in
-   update mode, keeps the kept row (``min_by`` line number) in Spark's state
-   store, together with batch markers: ``current_timestamp()`` is fixed per
-   micro-batch, so a triple is new if its earliest and latest marker
-   (``first_bt``, ``last_bt``) are the same, and its kept row was replaced by
-   an earlier line number arriving late if that row's marker (``kept_bt``) is
-   this batch's own (``now``). Markers are only tested for equality, so a
-   clock that is set back does no harm.
-3. A ``foreachBatch`` sink appends new and replaced kept rows to a change log
-   (partitioned by batch and by a hash bucket of the report id), looks up the
-   replaced rows' previous versions in the log (only the buckets involved),
-   and folds +1 / -1 deltas into the serious case counts per pair and quarter
-   and into the quarter-outcome counts; the pair counts, the signal table and
-   the quarterly series of the tracked pairs are then rewritten from them.
-
-All state and per-batch work stay in the JVM.  The count tables are bounded by
+1. Row-level cleaning, the same expressions as the batch job; the rows are
+   appended to a log (one folder per batch) as they are, without a shuffle.
+2. The log's few columns that decide on counts are grouped by (report, drug,
+   reaction) triple.  The kept row of a triple is the one with the smallest line
+   number, so one pass tells which row was kept before the batch and which is
+   kept now, also when an earlier line number arrives late.
+3. Where the two differ, +1 / -1 goes into the serious case counts per pair and
+   quarter and into the quarter-outcome counts; the pair counts, the signal
+   table and the quarterly series of the tracked pairs are then rewritten from them.
+
+A batch of few rows reads the log but moves only rows of its own reports; a
+larger one moves the deciding columns of the whole log.  The count tables are bounded by
 the drug x reaction x quarter and quarter x outcome vocabularies.  Every sink output of
 batch ``n`` is written as version ``n`` from versions before ``n``, so a batch
 replayed after a restart overwrites its own output rather than counting
-twice; the checkpoint holds source offsets and the state store.  The clean
-and serious tables are compacted from the change log on demand.
+twice; the checkpoint holds the source offsets.  The clean and serious tables
+are compacted from the log on demand.
 """
 
 from __future__ import annotations
@@ -32,11 +27,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
+from pharmasig.functions.labels import OUTCOME_ORDER
 from pharmasig.functions.text import blank_to_null
 from pharmasig.operators.cleaning import (
     CLEAN_COLUMNS_MENTIONS,
     TRIPLE,
+    deduplicate,
     drop_incomplete,
     prepare_reports,
     serious_subset,
@@ -44,18 +42,17 @@ from pharmasig.operators.cleaning import (
 from pharmasig.operators.disproportion import contingency_from_pairs, signals_from_cells
 from pharmasig.operators.trends import pairs_over_quarters, series_from_quarterly, tracked_signals
 from pharmasig.options import NOTEBOOK
+from pharmasig.plans.inputs import spread_by_report
 from pharmasig.sources.results import CLEAN_MENTIONS_SCHEMA as MENTIONS_CLEAN_SCHEMA
 from pharmasig.sources.stored import read_table, store, write_table
 from pharmasig.sources.tables import MENTIONS_SCHEMA
 from pharmasig.sources.versions import latest_version, version_path
+from pharmasig.sources.workspace import checkpointed
 
-# Hash buckets of the report id in the change log; a lookup of replaced rows
-# reads only the buckets it needs.
-LOG_BUCKETS = 64
-
-STATE_STORE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Most rows of a batch whose report ids are broadcast to pick their rows from the log.
+FEW_ROWS = 100_000
 
+LOG_SCHEMA = T.StructType(MENTIONS_CLEAN_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 PAIR_SCHEMA = T.StructType(
     [T.StructField("drug", T.StringType()), T.StructField("reaction", T.StringType()), T.StructField("n", T.LongType())]
 )
@@ -66,7 +63,6 @@ CASE_SCHEMA = T.StructType(
     [T.StructField("drug", T.StringType()), T.StructField("reaction", T.StringType()),
      T.StructField("quarter", T.StringType()), T.StructField("n", T.LongType())]
 )
-_VALUE_COLUMNS = [c for c in CLEAN_COLUMNS_MENTIONS if c not in TRIPLE]
 
 
 class StreamTables:
@@ -85,16 +81,33 @@ class StreamTables:
         self.serious = f"{self.root}/serious"
 
 
-def kept_rows(prepared: DataFrame) -> DataFrame:
-    """Streaming aggregation: the kept row of every triple plus its batch markers."""
-    bt = F.current_timestamp()
-    marked = prepared.withColumn("_bt", bt)
-    return marked.groupBy(*TRIPLE).agg(
-        F.min_by(F.struct(*_VALUE_COLUMNS), "line_no").alias("kept"),
-        F.min_by("_bt", "line_no").alias("kept_bt"),
-        F.min("_bt").alias("first_bt"),
-        F.max("_bt").alias("last_bt"),
-    ).withColumn("now", bt)
+def _cell() -> F.Column:
+    """Quarter and outcome as one number, which aggregations hold in place: '2016Q1' and DE give 20161 * 8 + 1."""
+    quarter = F.coalesce(F.replace("quarter", F.lit("Q"), F.lit("")).cast("int"), F.lit(0))
+    return (quarter * 8 + F.array_position(F.lit(list(OUTCOME_ORDER)), F.col("outcome"))).cast("int")
+
+
+def _of_cell(cell: str) -> tuple[F.Column, F.Column]:
+    """The quarter (null if the row has none) and the outcome of a number made by ``_cell``."""
+    digits = F.lpad(F.floor(F.col(cell) / 8).cast("string"), 5, "0")
+    quarter = F.when(F.col(cell) >= 8, F.concat(F.substring(digits, 1, 4), F.lit("Q"), F.substring(digits, 5, 1)))
+    return quarter.alias("quarter"), F.element_at(F.lit(list(OUTCOME_ORDER)), F.col(cell) % 8).alias("outcome")
+
+
+def count_changes(log: DataFrame, batch_id: int) -> DataFrame:
+    """Kept rows that a batch adds (or takes, as negative ``n``) per drug, reaction, quarter and outcome.
+
+    ``log`` has the cleaned rows of this batch and of those before it.
+    """
+    earlier_line = F.when(F.col("batch_id") < batch_id, F.col("line_no"))
+    rows = log.select(*TRIPLE, "line_no", earlier_line.alias("earlier_line"), _cell().alias("cell"))
+    kept = spread_by_report(rows, "report_id").groupBy(*TRIPLE).agg(
+        F.min_by("cell", "line_no").alias("now"), F.min_by("cell", "earlier_line").alias("was"))
+    moved = kept.filter(~F.col("now").eqNullSafe(F.col("was")))
+    steps = F.array(F.struct(F.col("now").alias("cell"), F.lit(1).alias("n")), F.struct(F.col("was").alias("cell"), F.lit(-1).alias("n")))
+    drug, rxn = blank_to_null("drug").alias("drug"), blank_to_null("reaction").alias("reaction")
+    counts = moved.select(drug, rxn, F.inline(steps)).filter("cell is not null").groupBy("drug", "reaction", "cell")
+    return counts.agg(F.sum("n").alias("n")).filter("n != 0").select("drug", "reaction", *_of_cell("cell"), "n")
 
 
 def _previous(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
@@ -114,62 +127,32 @@ def _fold(prev: DataFrame, deltas: DataFrame, keys) -> DataFrame:
     return prev.unionByName(deltas).groupBy(*keys).agg(F.sum("n").cast("long").alias("n")).filter(F.col("n") != 0)
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("report_id"), F.lit(LOG_BUCKETS)).cast("int")
+def _read_log(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    return spark.read.schema(LOG_SCHEMA).parquet(tables.changes)
 
 
-def apply_changes(updates: DataFrame, batch_id: int, tables: StreamTables, p=NOTEBOOK) -> None:
-    """The sink of one micro-batch (idempotent for a given ``batch_id``)."""
-    spark = updates.sparkSession
-    flat = updates.select(*TRIPLE, "kept.*", "kept_bt", "first_bt", "last_bt", "now")
-    is_new = F.col("first_bt") == F.col("last_bt")
-    replaced = ~is_new & (F.col("kept_bt") == F.col("now"))
-    changes = flat.filter(is_new | replaced).select(
-        *CLEAN_COLUMNS_MENTIONS, replaced.alias("replaced"), _bucket().alias("bucket")
-    )
-    batch_path = f"{tables.changes}/batch_id={batch_id}"
-    # One task per bucket, so a batch adds one file per bucket to the log.
-    changes.repartition(LOG_BUCKETS, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
-    ch = spark.read.parquet(batch_path)
+def apply_changes(rows: DataFrame, batch_id: int, tables: StreamTables, p=NOTEBOOK) -> None:
+    """The sink of one micro-batch of cleaned rows (idempotent for a given ``batch_id``)."""
+    spark = rows.sparkSession
+    write_table(rows, f"{tables.changes}/batch_id={batch_id}")
+    log = _read_log(spark, tables).filter(F.col("batch_id") <= batch_id)
+    batch = log.filter(F.col("batch_id") == batch_id)
+    if batch.count() <= FEW_ROWS:
+        reports = F.broadcast(batch.select(F.col("report_id").alias("_batch_report")).distinct())
+        log = log.join(reports, F.col("report_id").eqNullSafe(F.col("_batch_report")), "left_semi")
+    changes = checkpointed(count_changes(log, batch_id))
 
-    drug, rxn = blank_to_null("drug").alias("drug"), blank_to_null("reaction").alias("reaction")
-    one = F.lit(1).cast("long").alias("n")
-    plus_cases = ch.filter(F.col("is_serious")).select(drug, rxn, "quarter", one)
-    plus_quarters = ch.filter(F.col("quarter").isNotNull()).select("quarter", "outcome", one)
-
-    repl = ch.filter("replaced").select(*TRIPLE, "bucket")
-    buckets = [r.bucket for r in repl.select("bucket").distinct().collect()]  # at most LOG_BUCKETS ints
-    if buckets and batch_id > 0:
-        history = (
-            spark.read.parquet(tables.changes)
-            .filter(F.col("bucket").isin(*buckets) & (F.col("batch_id") < batch_id))
-            .join(repl, list(TRIPLE) + ["bucket"], "left_semi")
-        )
-        old = _latest_per_triple(history)
-        minus_one = F.lit(-1).cast("long").alias("n")
-        minus_cases = old.filter(F.col("is_serious")).select(drug, rxn, "quarter", minus_one)
-        minus_quarters = old.filter(F.col("quarter").isNotNull()).select("quarter", "outcome", minus_one)
-        plus_cases = plus_cases.unionByName(minus_cases)
-        plus_quarters = plus_quarters.unionByName(minus_quarters)
-
-    cases = _fold(_previous(spark, tables.case_counts, CASE_SCHEMA, batch_id), plus_cases, CASE_SCHEMA.names[:3])
+    serious = changes.filter(F.col("outcome") != "OT").select(*CASE_SCHEMA.names)
+    dated = changes.filter(F.col("quarter").isNotNull()).select(*QUARTER_SCHEMA.names)
+    cases = _fold(_previous(spark, tables.case_counts, CASE_SCHEMA, batch_id), serious, CASE_SCHEMA.names[:3])
     cases = _write_version(cases, tables.case_counts, batch_id)
     pairs = _write_version(pairs_over_quarters(cases), tables.pair_counts, batch_id)
-    quarters = _fold(_previous(spark, tables.quarter_counts, QUARTER_SCHEMA, batch_id), plus_quarters,
-                     ["quarter", "outcome"])
+    quarters = _fold(_previous(spark, tables.quarter_counts, QUARTER_SCHEMA, batch_id), dated, QUARTER_SCHEMA.names[:2])
     _write_version(quarters, tables.quarter_counts, batch_id)
     signals = _write_version(signals_from_cells(contingency_from_pairs(pairs), p), tables.signals, batch_id)
     _write_version(series_from_quarterly(cases, tracked_signals(signals, p), p), tables.series, batch_id)
 
 
-def _latest_per_triple(log: DataFrame) -> DataFrame:
-    """The most recent change-log entry of every triple (the row that was kept)."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*TRIPLE).orderBy(F.desc("batch_id"))
-    return log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
 def start_mentions_stream(spark: SparkSession, source: str, keywords, tables: StreamTables,
                           file_glob: str | None = None, max_files_per_trigger: int | None = None,
                           available_now: bool = True):
@@ -178,9 +161,6 @@ def start_mentions_stream(spark: SparkSession, source: str, keywords, tables: St
     ``file_glob`` limits the files taken from the folder (new files matching
     it are picked up as they land); returns the StreamingQuery.
     """
-    if not spark.conf.get(STATE_STORE_PROVIDER_KEY, None):
-        # One state entry per triple ever seen: keep it in RocksDB, off the JVM heap.
-        spark.conf.set(STATE_STORE_PROVIDER_KEY, ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(MENTIONS_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -189,9 +169,7 @@ def start_mentions_stream(spark: SparkSession, source: str, keywords, tables: St
     raw = reader.parquet(source)
     prepared = drop_incomplete(prepare_reports(raw, keywords, NOTEBOOK)).select(*CLEAN_COLUMNS_MENTIONS)
     writer = (
-        kept_rows(prepared)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", tables.checkpoint)
+        prepared.writeStream.option("checkpointLocation", tables.checkpoint)
         .foreachBatch(lambda df, batch_id: apply_changes(df, batch_id, tables))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -199,12 +177,12 @@ def start_mentions_stream(spark: SparkSession, source: str, keywords, tables: St
 
 
 def compact_clean(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    """Materialise the clean and serious tables from the change log; returns the clean table."""
+    """Materialise the clean and serious tables from the log; returns the clean table."""
     try:
-        log = spark.read.parquet(tables.changes)
-    except Exception:
+        log = _read_log(spark, tables)
+    except AnalysisException:
         return spark.createDataFrame([], MENTIONS_CLEAN_SCHEMA)
-    kept = _latest_per_triple(log)
+    kept = deduplicate(log.drop("batch_id"))
     clean = kept.withColumns({"drug": blank_to_null("drug"), "reaction": blank_to_null("reaction")})
     clean = store(clean.select(*CLEAN_COLUMNS_MENTIONS), tables.clean)
     store(serious_subset(clean), tables.serious)

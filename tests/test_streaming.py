@@ -143,3 +143,18 @@ def test_series_follow_late_and_replaced_rows(spark, scratch_dir):
         assert _sorted(got) == _sorted(want)
         tracked.append({r.drug for r in got.collect()})
     assert "KAPPA" in tracked[0] and "OMEGA" in tracked[1] - tracked[0] and "KAPPA" in tracked[1] - tracked[2]
+
+
+def test_counting_a_batch_reads_and_moves_only_what_decides(spark, scratch_dir):
+    from pharmasig.streaming.pipeline import LOG_SCHEMA, count_changes
+
+    # Made-up rows: the second batch brings an earlier line of report 1's triple and a later one of report 2's.
+    first = [_row(12, 1, "ALPHA", "RASH", 1), _row(20, 2, "BETA", "COUGH", 1)]
+    second = [_row(11, 1, "ALPHA", "RASH", 0, date="20150101"), _row(21, 2, "BETA", "COUGH", 0), _row(30, 3, " ", "RASH", 1, date="junk")]
+    for i, rows in enumerate((first, second)):
+        _expected(spark, rows).fillna({"drug": ""}).write.parquet(os.path.join(scratch_dir, f"batch_id={i}"))
+    changes = count_changes(spark.read.schema(LOG_SCHEMA).parquet(scratch_dir), 1)
+    got = {tuple(r) for r in changes.collect()}
+    assert got == {("ALPHA", "RASH", "2015Q1", "OT", 1), ("ALPHA", "RASH", "2016Q1", "DE", -1), (None, "RASH", None, "DE", 1)}
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "manufacturer" not in plan and "SortAggregate" not in plan, plan
