@@ -182,7 +182,7 @@ def compact_clean(spark: SparkSession, tables: StreamTables) -> DataFrame:
         log = _read_log(spark, tables)
     except AnalysisException:
         return spark.createDataFrame([], MENTIONS_CLEAN_SCHEMA)
-    kept = deduplicate(log.drop("batch_id"))
+    kept = deduplicate(spread_by_report(log.drop("batch_id"), "report_id"))
     clean = kept.withColumns({"drug": blank_to_null("drug"), "reaction": blank_to_null("reaction")})
     clean = store(clean.select(*CLEAN_COLUMNS_MENTIONS), tables.clean)
     store(serious_subset(clean), tables.serious)
