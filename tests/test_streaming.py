@@ -158,3 +158,12 @@ def test_counting_a_batch_reads_and_moves_only_what_decides(spark, scratch_dir):
     assert got == {("ALPHA", "RASH", "2015Q1", "OT", 1), ("ALPHA", "RASH", "2016Q1", "DE", -1), (None, "RASH", None, "DE", 1)}
     plan = changes._jdf.queryExecution().executedPlan().toString()
     assert "manufacturer" not in plan and "SortAggregate" not in plan, plan
+
+
+def test_checkpoint_keeps_progress_but_no_state_of_each_triple(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    tables = StreamTables(os.path.join(scratch_dir, "stream"))
+    _land(spark, landing, 0, BATCHES[0])
+    _run(spark, os.path.join(landing, "*"), tables)
+    assert os.path.isdir(os.path.join(tables.checkpoint, "offsets"))
+    assert not os.path.exists(os.path.join(tables.checkpoint, "state"))
