@@ -9,8 +9,10 @@ members compared n-gram by n-gram.
 
 The links are wanted for what they connect. So a first join compares every
 group with one leader for each n-gram of its prefix, and a second join looks only
-at pairs that the first left in different components. A large set of near copies
-costs as many comparisons as it has members, and no link between components is lost.
+at pairs that the first left in different components. Most of a large set of near copies
+costs as many comparisons as it has members, and no link between components is lost. Those
+that link with no leader still meet all others of their set. They are compared in blocks,
+by counts of n-grams alone, so that only pairs which may link become rows.
 """
 
 from __future__ import annotations
@@ -37,6 +39,13 @@ BLOCK_GRAMS = 1 << 22
 # power of two, these at least, and hold eight n-grams at most on average: with more, unlike sets would have like counts.
 PARTS = 64
 PART_GRAMS = 8
+# Groups that share an n-gram are joined as rows if they are this few, else their documents are compared in blocks of about so many.
+FEW_GROUPS = 16
+BLOCK_DOCS = 64
+# Of the n-grams that a document shares with more groups, so many tell where it met another one before.
+EARLIER = 8
+# Pairs of a block looked at together.
+BLOCK_PAIRS = 1 << 14
 # Steps of a level for each doubling of a count, and the level of a count of one.
 STEPS = 4
 ONE = 64
@@ -209,6 +218,58 @@ def _linked(pairs: DataFrame, counts: DataFrame, docs: DataFrame, n: int, percen
     )
 
 
+def _block_counts(counts: pa.Array) -> np.ndarray:
+    """The n-grams of each set in as many parts as the smallest sets have; without counts, more than any set has."""
+    sizes = pc.fill_null(pc.list_value_length(counts), 0).to_numpy(zero_copy_only=False)
+    part = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at = np.repeat(np.arange(len(sizes)), sizes) * PARTS + part % PARTS
+    out = np.bincount(at, counts.flatten().to_numpy(), len(sizes) * PARTS).astype(np.int32).reshape(-1, PARTS)
+    out[sizes == 0] = np.iinfo(np.int32).max // PARTS
+    return out
+
+
+def _pairs_of_blocks(docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of documents in different components that share an n-gram and whose counts allow a link.
+
+    ``docs`` has a row for each document and n-gram: ``gram``, ``blocks`` (to make of all that have it), ``apart`` (false
+    for those of one component), ``doc``, ``part`` (its component), ``n_shingles``, ``place``, ``earlier`` (some of its n-grams
+    here that come before this one) and ``counts``. A pair known to share an earlier one is left to that.
+    """
+    block = F.pmod(F.xxhash64("doc"), "blocks").alias("block")
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        row = F.struct("doc", "part", "n_shingles", "place", "earlier", "counts")
+        # Dealt by n-gram first, rows move once for both the blocks and their join.
+        return rows.repartition("gram").groupBy("gram", block).agg(F.collect_list(row).alias(name)).select("gram", name)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sides = []
+            for side in (batch.column("x"), batch.column("y")):
+                *numbers, earlier, counts = side.flatten().flatten()
+                earlier = earlier.flatten().to_numpy().reshape(-1, EARLIER)
+                sides.append((pc.list_value_length(side).to_numpy().astype(np.int64), [v.to_numpy() for v in numbers], earlier, _block_counts(counts)))
+            (x_sizes, x, x_earlier, x_counts), (y_sizes, y, y_earlier, y_counts) = sides
+            x_starts, y_starts, ends = np.cumsum(x_sizes) - x_sizes, np.cumsum(y_sizes) - y_sizes, np.cumsum(x_sizes * y_sizes)
+            for start in range(0, int(ends[-1]), BLOCK_PAIRS):
+                pair = np.arange(start, min(start + BLOCK_PAIRS, int(ends[-1])))
+                row = np.searchsorted(ends, pair, side="right")
+                pair -= (ends - x_sizes * y_sizes)[row]
+                i, j = x_starts[row] + pair // y_sizes[row], y_starts[row] + pair % y_sizes[row]
+                (doc_x, part_x, n_x, place_x), (doc_y, part_y, n_y, place_y) = ([v[i] for v in x], [v[j] for v in y])
+                least = percent * (n_x + n_y)
+                at = np.flatnonzero((part_x != part_y) & ((100 + percent) * np.minimum(n_x - place_x, n_y - place_y) >= least))
+                met = (x_earlier[i[at], :, None] == y_earlier[j[at], None, :]) & (x_earlier[i[at], :, None] != 0)
+                at = at[~met.any(axis=(1, 2))]
+                most = np.minimum(x_counts[i[at]], y_counts[j[at]]).sum(axis=1, dtype=np.int64)
+                at = at[(100 + percent) * most >= least[at]]
+                yield pa.record_batch({"a": pa.array(np.minimum(doc_x, doc_y)[at]), "b": pa.array(np.maximum(doc_x, doc_y)[at])})
+
+    return blocks(docs.filter("apart"), "x").join(blocks(docs, "y"), "gram").select("x", "y").mapInArrow(run, "a long, b long")
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Every document with the component that links of similar n-gram sets put it in.
 
@@ -255,14 +316,14 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
         suspects.join(near, suspects.doc == near.node, "left").select("doc", "head", F.coalesce("component", "doc").alias("part"))
     )
     parts = placed.groupBy("head").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    entries = entries.join(parts, "head")
-    lead_parts = parts.select(F.col("head").alias("lead_head"), F.col("low").alias("lead_low"), F.col("high").alias("lead_high"))
-    apart = (
-        entries.join(lead_parts, F.col("lead.head") == F.col("lead_head"))
-        .filter("low <> high or lead_low <> lead_high or low <> lead_low")
-        .select("gram", "head", "low", "high", "n_shingles", "place")
+    lead_parts = parts.select(F.col("head").alias("lead_head"), F.col("low").alias("lead_part"))
+    mixed = (
+        entries.select("gram", "head", F.col("lead.head").alias("lead_head")).join(parts, "head").join(lead_parts, "lead_head")
+        .filter("low <> high or low <> lead_part").select("gram", "lead_part").distinct()
     )
-    x, y = apart.alias("x"), entries.select("gram", "head", "low", "high", "n_shingles", "place").alias("y")
+    met = stored(entries.select("gram", "groups", "head", "n_shingles", "mark", "place").join(mixed, "gram").join(parts, "head"))
+    few = met.filter(F.col("groups") <= FEW_GROUPS)
+    x, y = few.filter("low <> high or low <> lead_part").alias("x"), few.alias("y")
     pairs = (
         x.join(y, (F.col("x.gram") == F.col("y.gram")) & F.expr("x.head <> y.head and (x.low <> x.high or y.low <> y.high or x.low <> y.low)") & may_link("x", "y"))
         .select(F.least("x.head", "y.head").alias("g"), F.greatest("x.head", "y.head").alias("h")).distinct()
@@ -271,6 +332,16 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     left = placed.select(F.col("head").alias("g"), F.col("doc").alias("a"), F.col("part").alias("part_a"))
     right = placed.select(F.col("head").alias("h"), F.col("doc").alias("b"), F.col("part").alias("part_b"))
     second = pairs.join(left, "g").join(right, "h").filter("part_a <> part_b and (g <> h or a < b)").select("a", "b")
+    many = met.filter(F.col("groups") > FEW_GROUPS)
+    group = ["head", "n_shingles", "mark"]
+    firsts = many.groupBy(*group).agg(F.slice(F.array_sort(F.collect_list(F.struct("place", "gram"))), 1, EARLIER).alias("firsts"))
+    # As many for each, with 0 for none.
+    earlier = F.transform(F.sequence(F.lit(0), F.lit(EARLIER - 1)), lambda k: F.coalesce(F.when(F.get("firsts", k).place < F.col("place"), F.get("firsts", k).gram), F.lit(0)))
+    many = many.join(firsts, group).join(placed, "head").join(classes.select("doc", "n_shingles", "mark", "counts"), ["doc", "n_shingles", "mark"]).select(
+        "gram", F.ceil(F.col("groups") / BLOCK_DOCS).alias("blocks"), (F.col("part") != F.col("lead_part")).alias("apart"),
+        "doc", "part", "n_shingles", "place", earlier.alias("earlier"), "counts",
+    )
+    second = second.union(_pairs_of_blocks(stored(many), percent).distinct())
     links = _linked(second, classes, docs, n, percent)
     found = connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 

@@ -1,5 +1,7 @@
 """The corpus pipeline over odd rows, and similar documents where there is little or no text."""
 
+import itertools
+import random
 import time
 
 from pyspark.sql import functions as F
@@ -49,3 +51,37 @@ def test_stored_tables_leave_no_shuffle_files(spark):
         time.sleep(0.2)
     assert not shuffled() - before
     assert table.count() == 7
+
+
+def test_near_copies_that_seldom_link_become_few_pairs(spark, monkeypatch):
+    # Made-up copies of one text, most with too many changed words to link with another.
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for i in range(40):
+        words = list(base)
+        for at in rng.sample(range(300), 1 + i % 7):
+            words[at] = f"x{i}-{at}"
+        texts.append(words)
+    sets = [{tuple(words[k : k + 3]) for k in range(298)} for words in texts]
+    part = list(range(len(sets)))
+    for _ in sets:
+        for i, j in itertools.combinations(range(len(sets)), 2):
+            if 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j]):
+                part[i] = part[j] = min(part[i], part[j])
+
+    made = []
+    in_blocks = ngram_join._pairs_of_blocks
+
+    def counted(docs, percent):
+        pairs = stored(in_blocks(docs, percent))
+        made.append((docs.count(), pairs.count()))
+        return pairs
+
+    monkeypatch.setattr(ngram_join, "_pairs_of_blocks", counted)
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCS", 8)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs, n=3, percent=90).collect()}
+    assert got == dict(enumerate(part))
+    (entries, pairs), = made
+    assert entries > 16 and pairs <= 40 * 39
