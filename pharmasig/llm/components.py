@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pharmasig.llm.tables import stored
+from pharmasig.llm.tables import discard, settled, stored
 
 
 def _star(links: DataFrame, larger: bool) -> DataFrame:
@@ -20,6 +20,7 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     return out.filter("a <> b").distinct()
 
 
+@settled
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every node that has a link: ``node``, ``component`` (its smallest node).
 
@@ -36,8 +37,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now.agg(total).first()[0]
         if state == before or not state[0]:
             break
-        before = state
-        now = stored(_star(_star(now, larger=True), larger=False))
+        before, last = state, now
+        now = stored(_star(_star(last, larger=True), larger=False))
+        discard(last)
     nodes = now.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
     tops = nodes.select(F.col("component").alias("node"), "component").distinct()
     return nodes.union(tops)

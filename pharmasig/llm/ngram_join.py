@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pharmasig.llm.components import connected_components
-from pharmasig.llm.tables import build_screen, passes, stored
+from pharmasig.llm.tables import build_screen, discard, passes, settled, stored
 from pharmasig.llm.words import BETWEEN_SPACES, distinct, grams, lists, slices, split_words
 
 # Slots of the tables of word and n-gram counts. Their size is fixed: what shares a
@@ -176,6 +176,16 @@ def _shared_grams(classes: DataFrame) -> DataFrame:
     return classes.select("n_shingles", "mark", "head", "prefix").mapInArrow(run, "n_shingles long, mark long, head long, place long, gram long")
 
 
+@settled
+def _entries(classes: DataFrame) -> DataFrame:
+    """The shared n-grams of all groups' prefixes, as ``_shared_grams`` has them, with ``groups`` (that have it) and ``lead``, the first of these."""
+    groups = stored(classes.groupBy("n_shingles", "mark").agg(F.min("doc").alias("head"), F.first("prefix").alias("prefix")))
+    entries = stored(_shared_grams(groups))
+    discard(groups)
+    busy = entries.groupBy("gram").agg(F.count("*").alias("groups"), F.min(F.struct("place", "n_shingles", "head", "mark")).alias("lead")).filter("groups > 1")
+    return entries.join(busy, "gram")
+
+
 def _sets(docs: DataFrame, n: int, wanted: DataFrame) -> DataFrame:
     """The whole sets of the documents whose doc_id is in the only column of ``wanted``, and of a few others."""
     screen = docs.sparkSession.sparkContext.broadcast(build_screen(wanted.select(F.xxhash64(wanted.columns[0]))))
@@ -192,11 +202,13 @@ def _sets(docs: DataFrame, n: int, wanted: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, grams array<long>")
 
 
+@settled
 def _linked(pairs: DataFrame, counts: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of documents whose whole sets are similar enough.
 
     The counts of their parts rule out most others, so that few whole sets are made.
     """
+    pairs = stored(pairs)
     size = "aggregate({}, 0L, (s, x) -> s + x)"
     # Of sets with twice the parts, two each are put together. More than twice has only a set too large to link.
     parts = "least(size(counts_a), size(counts_b))"
@@ -270,6 +282,7 @@ def _pairs_of_blocks(docs: DataFrame, percent: int) -> DataFrame:
     return blocks(docs.filter("apart"), "x").join(blocks(docs, "y"), "gram").select("x", "y").mapInArrow(run, "a long, b long")
 
 
+@settled
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Every document with the component that links of similar n-gram sets put it in.
 
@@ -289,13 +302,16 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
         .agg(F.min("doc_id").alias("doc"), F.first("prefix").alias("prefix"), F.first("counts").alias("counts"))
     )
     classes = stored(classes.withColumn("mark", F.xxhash64("prefix")))
+    # Prefixes and counts are most of the data, so they stay no longer than they are needed.
+    whole = rows
+    rows = stored(whole.select("doc_id", "n_shingles", "d1", "d2"))
+    discard(whole)
+    entries = _entries(classes.filter("doc is not null"))
+    whole = classes
+    classes = stored(whole.drop("prefix"))
+    discard(whole)
     members = classes.filter("doc is not null").select("n_shingles", "mark", "doc")
-    groups = stored(classes.filter("doc is not null").groupBy("n_shingles", "mark").agg(
-        F.min("doc").alias("head"), F.count("*").alias("members"), F.first("prefix").alias("prefix")
-    ))
-    entries = stored(_shared_grams(groups))
-    busy = entries.groupBy("gram").agg(F.count("*").alias("groups"), F.min(F.struct("place", "n_shingles", "head", "mark")).alias("lead")).filter("groups > 1")
-    entries = stored(entries.join(busy, "gram"))
+    groups = members.groupBy("n_shingles", "mark").agg(F.min("doc").alias("head"), F.count("*").alias("members"))
 
     # The shared n-gram is the first that both sets have in common, or another does better.
     def may_link(x: str, y: str) -> F.Column:
@@ -322,6 +338,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
         .filter("low <> high or low <> lead_part").select("gram", "lead_part").distinct()
     )
     met = stored(entries.select("gram", "groups", "head", "n_shingles", "mark", "place").join(mixed, "gram").join(parts, "head"))
+    discard(entries)
     few = met.filter(F.col("groups") <= FEW_GROUPS)
     x, y = few.filter("low <> high or low <> lead_part").alias("x"), few.alias("y")
     pairs = (

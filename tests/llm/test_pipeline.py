@@ -3,12 +3,14 @@
 import itertools
 import random
 import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pharmasig.llm import ngram_join
 from pharmasig.llm.tables import stored
+from pharmasig.sources.workspace import shared_root
 
 SCHEMA = "doc_id long, text string"
 
@@ -53,6 +55,19 @@ def test_stored_tables_leave_no_shuffle_files(spark):
     assert table.count() == 7
 
 
+def test_only_the_result_of_similar_documents_stays_stored(spark):
+    folder = Path(shared_root(spark).removeprefix("file://"), "corpus")
+
+    def tables() -> set[str]:
+        return {p.name for p in folder.glob("*")}
+
+    before = tables()
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "A b c d e f"), (3, "x y z")], SCHEMA)
+    got = ngram_join.similar_documents(docs)
+    assert len(tables() - before) == 1
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got.collect()} == {(1, 2, 1), (2, 2, 1), (3, 1, 3)}
+
+
 def test_near_copies_that_seldom_link_become_few_pairs(spark, monkeypatch):
     # Made-up copies of one text, most with too many changed words to link with another.
     rng = random.Random(8)
