@@ -10,6 +10,7 @@ passages cost no more than their length.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pharmasig.llm.tables import build_screen, passes, stored
+from pharmasig.llm.tables import build_screen, passes, settled, stored
 from pharmasig.llm.words import ALPHANUMERIC, grams, mix, slices, split_words
 
 RUN_WORDS = 5
@@ -26,6 +27,8 @@ RUN_WORDS = 5
 RUNS = 6
 # Runs that the other text has at least where this one was changed: those across the place of a word left out.
 OTHER_RUNS = RUN_WORDS - 1
+# Shares of the texts whose passages are made one after another, so that less of their windows is on disk at once.
+SHARES = 4
 # Stands for a missing doc_id.
 NAMELESS = 2**63 - 1
 
@@ -107,6 +110,7 @@ def _passages(found: pa.Table, percent: int, least_words: int) -> pa.RecordBatch
     return rows.filter(pa.array(n_words >= least_words))
 
 
+@settled
 def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20) -> DataFrame:
     """Passages of ``docs`` that other documents have too, or nearly so.
 
@@ -173,8 +177,6 @@ def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20)
                 "version": batch.column("version").take(rows), "first_word": pa.array(w.place[at], pa.int64()),
             })
 
-    found = docs.mapInArrow(outline, "id long, doc_id long, version long, first_word long").join(shared, "id")
-
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left = None
         for batch in batches:
@@ -190,10 +192,16 @@ def repeated_passages(docs: DataFrame, percent: int = 80, least_words: int = 20)
         if left:
             yield _passages(left, percent, least_words)
 
-    # A text's windows lie together and in order.
-    found = found.repartition("doc_id", "version").sortWithinPartitions("doc_id", "version", "first_word")
-    passages = found.mapInArrow(join_up, "doc_id long, first_word long, n_words long, passage long, documents long, removed boolean")
-    return passages.withColumn("doc_id", F.nullif("doc_id", F.lit(NAMELESS)))
+    def passages(some: DataFrame) -> DataFrame:
+        found = some.mapInArrow(outline, "id long, doc_id long, version long, first_word long").join(shared, "id")
+        # A text's windows lie together and in order.
+        found = found.repartition("doc_id", "version").sortWithinPartitions("doc_id", "version", "first_word")
+        return found.mapInArrow(join_up, "doc_id long, first_word long, n_words long, passage long, documents long, removed boolean")
+
+    # Every text is in one share. The windows of a share move twice, and are freed before the next one.
+    share = F.pmod(F.xxhash64("doc_id", "version"), F.lit(SHARES))
+    every = functools.reduce(DataFrame.union, [stored(passages(docs.filter(share == k))) for k in range(SHARES)])
+    return every.withColumn("doc_id", F.nullif("doc_id", F.lit(NAMELESS)))
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

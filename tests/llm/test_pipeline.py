@@ -8,13 +8,17 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pharmasig.llm import ngram_join
+from pharmasig.llm import ngram_join, passage_dedup
 from pharmasig.llm.tables import stored
 from pharmasig.sources.workspace import shared_root
 
 SCHEMA = "doc_id long, text string"
 
 
+def stored_tables(spark) -> set[str]:
+    return {p.name for p in Path(shared_root(spark).removeprefix("file://"), "corpus").glob("*")}
+
+
 def test_texts_without_words_are_linked_with_nothing(spark):
     assert ngram_join.similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     got = ngram_join.similar_documents(spark.createDataFrame([(1, None), (2, ""), (3, " \n")], SCHEMA)).collect()
@@ -56,18 +60,24 @@ def test_stored_tables_leave_no_shuffle_files(spark):
 
 
 def test_only_the_result_of_similar_documents_stays_stored(spark):
-    folder = Path(shared_root(spark).removeprefix("file://"), "corpus")
-
-    def tables() -> set[str]:
-        return {p.name for p in folder.glob("*")}
-
-    before = tables()
+    before = stored_tables(spark)
     docs = spark.createDataFrame([(1, "a b c d e f"), (2, "A b c d e f"), (3, "x y z")], SCHEMA)
     got = ngram_join.similar_documents(docs)
-    assert len(tables() - before) == 1
+    assert len(stored_tables(spark) - before) == 1
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got.collect()} == {(1, 2, 1), (2, 2, 1), (3, 1, 3)}
 
 
+def test_texts_of_all_shares_have_their_passages_and_only_these_stay_stored(spark):
+    # Made-up texts: some words of their own, then the same 30 words.
+    passage = [f"w{i}" for i in range(30)]
+    docs = [(i, " ".join([f"x{i}-{k}" for k in range(i)] + passage)) for i in range(12)]
+    before = stored_tables(spark)
+    got = passage_dedup.repeated_passages(spark.createDataFrame(docs, SCHEMA))
+    assert len(stored_tables(spark) - before) == 1
+    # The words of x1-0 are two.
+    assert {(r.doc_id, r.first_word, r.n_words, r.documents, r.removed) for r in got.collect()} == {(i, 2 * i, 30, 12, i > 0) for i in range(12)}
+
+
 def test_near_copies_that_seldom_link_become_few_pairs(spark, monkeypatch):
     # Made-up copies of one text, most with too many changed words to link with another.
     rng = random.Random(8)
