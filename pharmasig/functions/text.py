@@ -26,9 +26,8 @@ MISSING_TOKENS = ("NAN",)
 def normalize_name(col: "Column | str") -> Column:
     """Upper-case, collapse white space to one space, trim; 'NAN' becomes null.
 
-    Each step takes the previous one once, so the expression tree does not
-    repeat the input: a filter on the result (which has no subexpression
-    elimination) evaluates the translation once per row.  translate() maps
+    To pick rows by whether a name is null, ask ``has_name`` of the text as submitted: a filter on
+    the result would normalise every name once more, below the projection.  translate() maps
     every white-space character to a blank by table lookup before one regex
     collapses blank runs.
     """
@@ -37,6 +36,12 @@ def normalize_name(col: "Column | str") -> Column:
     return F.nullif(F.regexp_replace(spaced, " {2,}", " "), F.lit(MISSING_TOKENS[0]))
 
 
+def has_name(col: "Column | str") -> Column:
+    """Whether ``normalize_name`` gives a value for the text, blank or not; told without normalising it."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c.isNotNull() & ~F.upper(F.btrim(c, F.lit(WHITESPACE_CHARS))).isin(*MISSING_TOKENS)
+
+
 def blank_to_null(col: "Column | str") -> Column:
     """Null for the empty string; other values unchanged."""
     c = F.col(col) if isinstance(col, str) else col

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pharmasig.functions.dates import parse_report_date, quarter_label
 from pharmasig.functions.labels import SERIOUS_OUTCOMES, age_band_from_code, outcome_code, outcome_label
 from pharmasig.functions.numeric import nan_to_null
-from pharmasig.functions.text import blank_to_null, contains_any, normalize_name, strip_all
+from pharmasig.functions.text import blank_to_null, contains_any, has_name, normalize_name, strip_all
 from pharmasig.options import Preset, preset
 
 TRIPLE = ("report_id", "drug", "reaction")
@@ -147,8 +147,13 @@ def deduplicate(df: DataFrame, keys: Sequence[str] = TRIPLE, order_by: str = "li
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str] = ("drug", "reaction")) -> DataFrame:
-    """Drop rows with a null in any of ``cols``."""
-    return df.dropna(subset=list(cols))
+    """Drop rows in which any of ``cols`` is null or would be once normalised.
+
+    Meant for names as submitted: the filter then runs in the scan, before names are normalised.
+    """
+    for c in cols:
+        df = df.filter(has_name(c))
+    return df
 
 
 def serious_subset(df: DataFrame) -> DataFrame:
@@ -161,15 +166,18 @@ def _ensure_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.withColumns(missing) if missing else df
 
 
-def prepare_reports(raw: DataFrame, keywords: Sequence[str], p: "Preset | str | None" = None) -> DataFrame:
+def prepare_reports(raw: DataFrame, keywords: Sequence[str], p: "Preset | str | None" = None,
+                    complete_only: bool = False) -> DataFrame:
     """Every row-level cleaning step, before deduplication.
 
     Output has the canonical columns plus the raw ``receive_date``; one input
-    row gives one output row.
+    row gives one output row, or none with ``complete_only`` if it lacks a drug or reaction.
     """
     p = preset(p)
     df = canonical_columns(raw, p)
     df = _ensure_columns(df, ("drug", "reaction", "receive_date") + _OPTIONAL_TEXT)
+    if complete_only:
+        df = drop_incomplete(df)
     df = normalize_text(df, ("drug", "reaction") + p.extra_text_columns, p.blank_is_null_before_dedup)
     df = add_report_dates(df, "receive_date")
     if p.layout == "mentions":
@@ -187,11 +195,9 @@ def prepare_reports(raw: DataFrame, keywords: Sequence[str], p: "Preset | str |
 
 
 def finish_clean(deduped: DataFrame, p: "Preset | str | None" = None) -> DataFrame:
-    """Steps after deduplication: null drop, late blank-to-null, final projection."""
+    """Steps after deduplication: late blank-to-null, final projection."""
     p = preset(p)
     df = deduped
-    if p.drop_incomplete:
-        df = drop_incomplete(df)
     if not p.blank_is_null_before_dedup:
         df = df.withColumns({"drug": blank_to_null("drug"), "reaction": blank_to_null("reaction")})
     return df.select(*clean_columns(p))
@@ -201,7 +207,8 @@ def clean_reports(raw: DataFrame, keywords: Sequence[str], p: "Preset | str | No
     """The whole cleaning job: prepare rows, keep the first row per triple, finish.
 
     A serious follow-up of a triple whose first row is not serious is lost here,
-    on purpose: deduplication precedes the serious filter.
+    on purpose: deduplication precedes the serious filter.  Rows without a drug or reaction
+    share their triple with no other rows, so they can go first.
     """
     p = preset(p)
-    return finish_clean(deduplicate(prepare_reports(raw, keywords, p)), p)
+    return finish_clean(deduplicate(prepare_reports(raw, keywords, p, complete_only=p.drop_incomplete)), p)

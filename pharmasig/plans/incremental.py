@@ -14,15 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pharmasig.operators.cleaning import (
-    clean_columns,
-    clean_reports,
-    deduplicate,
-    drop_incomplete,
-    finish_clean,
-    prepare_reports,
-    serious_subset,
-)
+from pharmasig.operators.cleaning import clean_columns, clean_reports, serious_subset
 from pharmasig.options import NOTEBOOK, Preset, preset
 from pharmasig.plans.inputs import keywords_for, raw_reports, workspace
 from pharmasig.sources.stored import read_table, write_table
@@ -52,11 +44,7 @@ def _without(df: DataFrame, lines: DataFrame, max_broadcast: int) -> DataFrame:
 
 def clean_batch(raw_batch: DataFrame, keywords, p: "Preset | str | None" = None) -> DataFrame:
     """Clean one batch on its own (the rows it would contribute to a full run)."""
-    p = preset(p)
-    prepared = prepare_reports(raw_batch, keywords, p)
-    if p.drop_incomplete:
-        prepared = drop_incomplete(prepared)
-    return finish_clean(deduplicate(prepared), p)
+    return clean_reports(raw_batch, keywords, p)
 
 
 def merge_clean(stored: DataFrame, raw_batch: DataFrame, keywords, p: "Preset | str | None" = None,

@@ -160,6 +160,12 @@ def test_followups_are_compared_in_parts_of_a_bounded_size(spark, small_dir, mon
     assert "hashpartitioning(report_id" in plan and "drug" not in "".join(re.findall(r"hashpartitioning\([^)]*\)", plan))
 
 
+def test_rows_without_a_name_go_before_names_are_normalised(spark, small_dir):
+    filters = [n.condition().toString() for n in _nodes(cleaning.clean_view(spark, small_dir)) if n.nodeName() == "Filter"]
+    assert any("suspect_drug" in f for f in filters), filters
+    assert not any("translate(" in f for f in filters), filters
+
+
 def test_merge_of_many_reports_moves_only_keys_and_line_numbers(spark, small_dir, scratch_dir):
     from pyspark.sql import functions as F
 

@@ -4,6 +4,7 @@ import pytest
 
 from pharmasig.functions.dates import parse_report_date
 from pharmasig.functions.labels import age_band_from_code
+from pharmasig.functions.text import WHITESPACE_CHARS, has_name, normalize_name
 from pharmasig.operators.review import dataset_headline
 from pharmasig.plans import trends
 
@@ -36,3 +37,11 @@ def test_headline_leaves_out_numbers_beyond_a_whole_number_column(spark):
     assert dataset_headline(df).first().serious_total == 3
     many = spark.createDataFrame([("9e18",)] * 3, "serious string").selectExpr("serious", "true AS is_serious", "'x' AS drug", "'y' AS reaction")
     assert dataset_headline(many).first().serious_total is None
+
+
+def test_a_name_is_missing_as_submitted_if_it_is_once_normalised(spark):
+    texts = [None, "", " ", "nan", "NaN", "\tnan\u00a0", WHITESPACE_CHARS + "nAn" + WHITESPACE_CHARS, "na n", "nan nan", "banana", "\u00f1an", "nan\u200b"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", has_name("t").alias("has"), normalize_name("t").isNotNull().alias("normalised")).collect()
+    assert [r.has for r in rows] == [r.normalised for r in rows]
+    assert [r.t for r in rows if not r.has] == [None, "nan", "NaN", *texts[5:7]]
