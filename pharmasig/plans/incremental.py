@@ -62,7 +62,7 @@ def merge_clean(stored: DataFrame, raw_batch: DataFrame, keywords, p: "Preset |
     incoming = stored_once(clean_batch(raw_batch, keywords, p))
     current = stored.select(*clean_columns(p))
     known = _lines(current, "stored_line")
-    reports = incoming.select(F.col("report_id").alias("_batch_report")).distinct()
+    reports = checkpointed(incoming.select(F.col("report_id").alias("_batch_report")).distinct())
     if reports.count() <= max_broadcast_reports:
         known = known.join(F.broadcast(reports), F.col("_k_report").eqNullSafe(F.col("_batch_report")), "left_semi")
     both = known.unionByName(_lines(incoming, "batch_line"), allowMissingColumns=True)

@@ -185,6 +185,15 @@ def test_merge_of_many_reports_moves_only_keys_and_line_numbers(spark, small_dir
     assert "Window" not in plan and "hashpartitioning" not in plan, plan
 
 
+def test_merge_finds_the_reports_of_a_batch_once(spark, small_dir, monkeypatch):
+    from pharmasig.plans import incremental
+
+    kept, checkpointed = [], incremental.checkpointed
+    monkeypatch.setattr(incremental, "checkpointed", lambda df: kept.append(df.columns) or checkpointed(df))
+    incremental.append_clean_batch(spark, small_dir)
+    assert ["_batch_report"] in kept
+
+
 @pytest.mark.parametrize("job", [trends.rolling_cases, trends.series_peak, trends.pair_series])
 def test_series_read_the_quarterly_counts_not_the_rows(spark, small_dir, job):
     # Detection and the series share one checkpointed (drug, reaction, quarter)
