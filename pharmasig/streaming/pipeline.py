@@ -24,7 +24,7 @@ are compacted from the log on demand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -35,7 +35,6 @@ from pharmasig.operators.cleaning import (
     CLEAN_COLUMNS_MENTIONS,
     TRIPLE,
     deduplicate,
-    drop_incomplete,
     prepare_reports,
     serious_subset,
 )
@@ -134,10 +133,11 @@ def _read_log(spark: SparkSession, tables: StreamTables) -> DataFrame:
 def apply_changes(rows: DataFrame, batch_id: int, tables: StreamTables, p=NOTEBOOK) -> None:
     """The sink of one micro-batch of cleaned rows (idempotent for a given ``batch_id``)."""
     spark = rows.sparkSession
-    write_table(rows, f"{tables.changes}/batch_id={batch_id}")
+    written = Observation()
+    write_table(rows.observe(written, F.count(F.lit(1)).alias("n")), f"{tables.changes}/batch_id={batch_id}")
     log = _read_log(spark, tables).filter(F.col("batch_id") <= batch_id)
     batch = log.filter(F.col("batch_id") == batch_id)
-    if batch.count() <= FEW_ROWS:
+    if written.get["n"] <= FEW_ROWS:
         reports = F.broadcast(batch.select(F.col("report_id").alias("_batch_report")).distinct())
         log = log.join(reports, F.col("report_id").eqNullSafe(F.col("_batch_report")), "left_semi")
     changes = checkpointed(count_changes(log, batch_id))
@@ -167,7 +167,7 @@ def start_mentions_stream(spark: SparkSession, source: str, keywords, tables: St
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(source)
-    prepared = drop_incomplete(prepare_reports(raw, keywords, NOTEBOOK)).select(*CLEAN_COLUMNS_MENTIONS)
+    prepared = prepare_reports(raw, keywords, NOTEBOOK, complete_only=True).select(*CLEAN_COLUMNS_MENTIONS)
     writer = (
         prepared.writeStream.option("checkpointLocation", tables.checkpoint)
         .foreachBatch(lambda df, batch_id: apply_changes(df, batch_id, tables))

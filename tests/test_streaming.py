@@ -167,3 +167,18 @@ def test_checkpoint_keeps_progress_but_no_state_of_each_triple(spark, scratch_di
     _run(spark, os.path.join(landing, "*"), tables)
     assert os.path.isdir(os.path.join(tables.checkpoint, "offsets"))
     assert not os.path.exists(os.path.join(tables.checkpoint, "state"))
+
+
+def test_rows_without_a_name_never_reach_the_log(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    tables = StreamTables(os.path.join(scratch_dir, "stream"))
+    # Made-up rows: names that are null or stand for none, and an empty one, which is kept as blank.
+    rows = [_row(1, 1, None, "RASH", 1), _row(2, 2, "ALPHA", "\tNaN ", 1), _row(3, 3, "", "RASH", 1), _row(4, 4, "ALPHA", "RASH", 0)]
+    _land(spark, landing, 0, rows)
+    query = start_mentions_stream(spark, os.path.join(landing, "*"), ["ZZZ"], tables)
+    query.awaitTermination()
+    assert sorted(r.line_no for r in spark.read.parquet(tables.changes).collect()) == [3, 4]
+    assert _sorted(compact_clean(spark, tables)) == _sorted(_expected(spark, rows))
+    plan = query._jsq.explainInternal(False)
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("translate(" in line for line in filters), plan
