stream_outcome_by_quarter: compare a large batch only with rows of its own reports

Symptom: Shuffle grew 13-fold when the input grew tenfold.
Evidence: A batch of over 100,000 rows shuffled the names and line numbers of the whole log, though about 5 % of its reports had earlier rows.
Fix: A count over report ids tells which reports came before, and only their earlier rows are moved with the batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2402 -> 1706 s, shuffle 4.99 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 7.53 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 419 -> 210 MB; at 6 GB of input CPU 10349 -> 7346 s, shuffle 26.94 -> 28.07 GB, spill 0.00 -> 0.00 GB, read 42.21 -> 43.40 GB, longest task 123 -> 52 s, peak JVM execution memory of a task 436 -> 570 MB; with hot keys, at 1 GB of input CPU 2399 -> 1600 s, shuffle 5.03 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 7.51 GB, longest task 44 -> 11 s, peak JVM execution memory of a task 654 -> 419 MB.

@@ -13,8 +13,9 @@ message bus works the same way).  Per micro-batch:
    quarter and into the quarter-outcome counts; the pair counts, the signal
    table and the quarterly series of the tracked pairs are then rewritten from them.
 
-A batch of few rows reads the log but moves only rows of its own reports; a
-larger one moves the deciding columns of the whole log.  The count tables are bounded by
+A batch reads the log but moves only rows of its own reports.  If it has many, their
+ids aren't sent to the tasks that read the log, only those of reports that earlier batches
+have too.  The count tables are bounded by
 the drug x reaction x quarter and quarter x outcome vocabularies.  Every sink output of
 batch ``n`` is written as version ``n`` from versions before ``n``, so a batch
 replayed after a restart overwrites its own output rather than counting
@@ -50,6 +51,8 @@ from pharmasig.sources.workspace import checkpointed
 
 # Most rows of a batch whose report ids are broadcast to pick their rows from the log.
 FEW_ROWS = 100_000
+# Most reports shared with earlier batches that are broadcast likewise (about 40 MB once hashed).
+FEW_SHARED = 500_000
 
 LOG_SCHEMA = T.StructType(MENTIONS_CLEAN_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 PAIR_SCHEMA = T.StructType(
@@ -109,6 +112,26 @@ def count_changes(log: DataFrame, batch_id: int) -> DataFrame:
     return counts.agg(F.sum("n").alias("n")).filter("n != 0").select("drug", "reaction", *_of_cell("cell"), "n")
 
 
+def rows_to_compare(log: DataFrame, batch_id: int, few_rows: bool, few_shared: int = FEW_SHARED) -> DataFrame:
+    """The rows of a batch and the earlier rows of its reports, on which alone its changes depend.
+
+    Most reports of a large batch are new.  One count over the report ids of the log tells those
+    that are not.  More than ``few_shared`` of them are not picked out: the whole log is returned.
+    """
+    if batch_id == 0:
+        return log
+    batch = log.filter(F.col("batch_id") == batch_id)
+    if few_rows:
+        reports = batch.select(F.col("report_id").alias("_report")).distinct()
+    else:
+        seen = log.groupBy(F.col("report_id").alias("_report")).agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
+        reports = checkpointed(seen.filter((F.col("first") < batch_id) & (F.col("last") == batch_id)).select("_report"))
+        if reports.count() > few_shared:
+            return log
+    earlier = log.filter(F.col("batch_id") < batch_id)
+    return batch.unionByName(earlier.join(F.broadcast(reports), F.col("report_id").eqNullSafe(F.col("_report")), "left_semi"))
+
+
 def _previous(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
     n = latest_version(spark, path, before=batch_id)
     if n is None:
@@ -136,11 +159,8 @@ def apply_changes(rows: DataFrame, batch_id: int, tables: StreamTables, p=NOTEBO
     written = Observation()
     write_table(rows.observe(written, F.count(F.lit(1)).alias("n")), f"{tables.changes}/batch_id={batch_id}")
     log = _read_log(spark, tables).filter(F.col("batch_id") <= batch_id)
-    batch = log.filter(F.col("batch_id") == batch_id)
-    if written.get["n"] <= FEW_ROWS:
-        reports = F.broadcast(batch.select(F.col("report_id").alias("_batch_report")).distinct())
-        log = log.join(reports, F.col("report_id").eqNullSafe(F.col("_batch_report")), "left_semi")
-    changes = checkpointed(count_changes(log, batch_id))
+    rows = rows_to_compare(log, batch_id, written.get["n"] <= FEW_ROWS)
+    changes = checkpointed(count_changes(rows, batch_id))
 
     serious = changes.filter(F.col("outcome") != "OT").select(*CASE_SCHEMA.names)
     dated = changes.filter(F.col("quarter").isNotNull()).select(*QUARTER_SCHEMA.names)

@@ -182,3 +182,22 @@ def test_rows_without_a_name_never_reach_the_log(spark, scratch_dir):
     plan = query._jsq.explainInternal(False)
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("translate(" in line for line in filters), plan
+
+
+def test_a_batch_is_compared_with_earlier_rows_of_its_reports_only(spark, scratch_dir):
+    from pharmasig.streaming.pipeline import LOG_SCHEMA, count_changes, rows_to_compare
+
+    # Made-up rows: reports 1 and null come again in the last batch, reports 2 and 3 don't.
+    batches = [[_row(12, 1, "ALPHA", "RASH", 1), _row(13, 2, "ALPHA", "RASH", 1), _row(14, None, "BETA", "RASH", 1)],
+               [_row(15, 1, "BETA", "RASH", 1), _row(16, 3, "BETA", "RASH", 1)],
+               [_row(11, 1, "ALPHA", "RASH", 0), _row(10, None, "BETA", "RASH", 0), _row(17, 4, "ALPHA", "RASH", 1), _row(17, 4, "ALPHA", "RASH", 1)]]
+    for i, rows in enumerate(batches):
+        _expected(spark, rows).write.parquet(os.path.join(scratch_dir, f"batch_id={i}"))
+    log = spark.read.schema(LOG_SCHEMA).parquet(scratch_dir)
+    want = _sorted(count_changes(log, 2))
+    for few_rows in (True, False):
+        rows = rows_to_compare(log, 2, few_rows)
+        assert sorted(r.line_no for r in rows.collect()) == [10, 11, 12, 14, 15, 17]
+        assert _sorted(count_changes(rows, 2)) == want
+    # With more shared reports than allowed the whole log is compared.
+    assert rows_to_compare(log, 2, False, few_shared=1).count() == log.count()
